@@ -84,8 +84,30 @@ def quarantined_pages(parsed: DataFrame) -> DataFrame:
 # Table access helpers (SQL snippets over the ``fitted`` column)
 
 
+TABLE_IDS = ("scoring", "game_info", "team_stats", "home_drives", "vis_drives",
+             "home_starters", "vis_starters")
+
+
 def _cells(table_id: str) -> str:
-    return f"get(filter(fitted, t -> t.table_id = '{table_id}'), 0).cells"
+    """The staged column holding the named rows of one table (null if absent)."""
+    return f"_t_{table_id}"
+
+
+def prepare(fitted: DataFrame) -> DataFrame:
+    """Stages the rows of each used table, the usable team-stat rows and the
+    numbered starters as columns, so later expressions read them once."""
+    if "_t_scoring" in fitted.columns:
+        return fitted
+    staged = fitted.withColumns({
+        f"_t_{t}": F.expr(f"get(filter(fitted, t -> t.table_id = '{t}'), 0).cells") for t in TABLE_IDS
+    })
+    staged = staged.withColumn("_stat_rows", F.expr(_STAT_ROWS_EXPR))
+    for side in ("home", "vis"):
+        staged = staged.withColumn(f"_st_{side}", F.expr(_starter_rows_expr(side)))
+    for side in ("home", "vis"):
+        staged = staged.withColumn(f"_slots_{side}", F.expr(_numbered_expr(side)))
+    staged = staged.withColumn("_slots", F.expr("concat(_slots_home, _slots_vis)"))
+    return staged
 
 
 def _has(table_id: str):
@@ -123,12 +145,14 @@ def betting_cols():
 
 def game_info(fitted: DataFrame) -> DataFrame:
     """Roof, surface and attendance of every page with a game-info table."""
+    fitted = prepare(fitted)
     cols = game_info_cols()
     return fitted.where(_has("game_info")).select("page_url", *[v.alias(k) for k, v in cols.items()])
 
 
 def betting_lines(fitted: DataFrame) -> DataFrame:
     """Favourite, spread and points total of every page with a game-info table."""
+    fitted = prepare(fitted)
     cols = betting_cols()
     return fitted.where(_has("game_info")).select("page_url", *[v.alias(k) for k, v in cols.items()])
 
@@ -157,10 +181,11 @@ _CLOCK = r"^\s*([0-9]+):([0-9]+)\s*$"
 SIDES = {"home": "home_stat", "away": "vis_stat"}
 
 # Rows of the team-stats table with a label and both values non-empty.
-_STAT_ROWS = (
-    f"filter({_cells('team_stats')}, r -> coalesce(r['stat'], '') <> '' "
+_STAT_ROWS_EXPR = (
+    "filter(_t_team_stats, r -> coalesce(r['stat'], '') <> '' "
     "and coalesce(r['vis_stat'], '') <> '' and coalesce(r['home_stat'], '') <> '')"
 )
+_STAT_ROWS = "_stat_rows"
 
 
 def _last_valid(label: str, cell: str, pattern: str):
@@ -212,6 +237,7 @@ def team_stat_names():
 
 def team_stats(fitted: DataFrame) -> DataFrame:
     """The 21 team measures of both sides, one wide row per page with a team-stats table."""
+    fitted = prepare(fitted)
     cols = team_stat_cols()
     return fitted.where(_has("team_stats")).select(
         "page_url", *[cols[n].alias(n) for n in team_stat_names()]
@@ -219,6 +245,8 @@ def team_stats(fitted: DataFrame) -> DataFrame:
 
 
 def possession_share(fitted: DataFrame) -> DataFrame:
+    """Each side's share of possession time, rounded to two places."""
+    fitted = prepare(fitted)
     cols = team_stat_cols()
     return fitted.where(_has("team_stats")).select(
         "page_url",
@@ -233,6 +261,7 @@ def stat_values(fitted: DataFrame) -> DataFrame:
     A row exists for every measure of every label present on the page; a
     value that does not parse is null for its own side only.
     """
+    fitted = prepare(fitted)
     cols = team_stat_cols()
     present = F.expr(f"array_distinct(transform({_STAT_ROWS}, r -> r['stat']))")
     entries = []
@@ -265,6 +294,7 @@ def score_cols():
 
 def final_scores(fitted: DataFrame) -> DataFrame:
     """Scores from the last row of the scoring table."""
+    fitted = prepare(fitted)
     cols = score_cols()
     return fitted.where(_has("scoring")).select("page_url", *[v.alias(k) for k, v in cols.items()])
 
@@ -294,6 +324,7 @@ def drive_cols():
 
 def drive_summary(fitted: DataFrame) -> DataFrame:
     """Drive counts per side for every page with a valid table (0 when absent)."""
+    fitted = prepare(fitted)
     cols = drive_cols()
     return fitted.where(F.size("fitted") > 0).select("page_url", *[v.alias(k) for k, v in cols.items()])
 
@@ -301,34 +332,40 @@ def drive_summary(fitted: DataFrame) -> DataFrame:
 OL_POSITIONS = ("OL", "T", "OT", "G", "OG", "C")
 
 
-def starter_entries():
-    """Array of (slot, player) per page, both sides, in row order."""
+def _starter_rows_expr(side: str) -> str:
+    return (
+        f"filter(transform(coalesce(_t_{side}_starters, array()), r -> struct("
+        "upper(trim(r['pos'])) as pos, trim(r['player']) as player)), "
+        "x -> x.pos is not null and x.player is not null)"
+    )
+
+
+def _numbered_expr(side: str) -> str:
+    """Slots of one side: offensive linemen share the counter ol1, ol2, ...;
+    any other position is bare on first use and numbered from its second."""
     ol = ", ".join(f"'{p}'" for p in OL_POSITIONS)
-    parts = []
-    for side, table in (("home", "home_starters"), ("vis", "vis_starters")):
-        rows = (
-            f"filter(transform(coalesce({_cells(table)}, array()), r -> struct("
-            f"upper(trim(r['pos'])) as pos, trim(r['player']) as player)), x -> x.pos is not null and x.player is not null)"
-        )
-        grp = "if(x.pos in ({ol}), 'OL', x.pos)".format(ol=ol)
-        grp_y = "if(y.pos in ({ol}), 'OL', y.pos)".format(ol=ol)
-        numbered = (
-            f"transform({rows}, (x, i) -> struct("
-            f"concat('{side}_', if({grp} = 'OL', concat('ol', cast(size(filter(slice({rows}, 1, i + 1), y -> {grp_y} = 'OL')) as string)), "
-            f"if(size(filter(slice({rows}, 1, i + 1), y -> {grp_y} = {grp})) = 1, lower(x.pos), "
-            f"concat(lower(x.pos), cast(size(filter(slice({rows}, 1, i + 1), y -> {grp_y} = {grp})) as string))))) as slot, "
-            f"x.player as player))"
-        )
-        parts.append(numbered)
-    both = f"concat({parts[0]}, {parts[1]})"
-    # A slot seen twice keeps its last player.
+    rows = f"_st_{side}"
+    grp_x = f"if(x.pos in ({ol}), 'OL', x.pos)"
+    grp_y = f"if(y.pos in ({ol}), 'OL', y.pos)"
+    count = f"size(filter(slice({rows}, 1, i + 1), y -> {grp_y} = {grp_x}))"
+    label = (
+        f"if({grp_x} = 'OL', concat('ol', cast({count} as string)), "
+        f"if({count} = 1, lower(x.pos), concat(lower(x.pos), cast({count} as string))))"
+    )
+    return f"transform({rows}, (x, i) -> struct(concat('{side}_', {label}) as slot, x.player as player))"
+
+
+def starter_entries():
+    """Array of (slot, player) per page, both sides, in row order; a slot seen
+    twice keeps its last player."""
     return F.expr(
-        f"filter({both}, (e, i) -> not exists(slice({both}, i + 2, size({both})), o -> o.slot = e.slot))"
+        "filter(_slots, (e, i) -> not exists(slice(_slots, i + 2, size(_slots)), o -> o.slot = e.slot))"
     )
 
 
 def starter_slots(fitted: DataFrame) -> DataFrame:
     """One row per page and numbered starter slot."""
+    fitted = prepare(fitted)
     return (
         fitted.select("page_url", F.explode(starter_entries()).alias("e"))
         .select("page_url", "e.slot", "e.player")
@@ -361,6 +398,7 @@ def game_records(fitted: DataFrame) -> DataFrame:
 
     A part whose table is missing leaves its columns null (drive counts 0).
     """
+    fitted = prepare(fitted)
     has = {
         "scoring": _has("scoring"), "game_info": _has("game_info"), "team_stats": _has("team_stats"),
     }

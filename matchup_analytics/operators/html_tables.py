@@ -280,5 +280,18 @@ def parse_pages(pages: DataFrame, mode: str = "stats") -> DataFrame:
     One row per page: page_url, fetch_id (as text), n_tables (table elements
     seen), error (why the page could not be read, else null) and tables.
     """
-    src = pages.select("page_url", pages["fetch_id"].cast("string").alias("fetch_id"), "html")
+    src = spread(pages.select("page_url", pages["fetch_id"].cast("string").alias("fetch_id"), "html"))
     return src.mapInArrow(lambda it: _parse_batches(it, mode), PARSED_SCHEMA)
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound, so pages must reach every core.
+
+    A large input already arrives in many scan splits; a small one (one file,
+    one row group) would be parsed by a single task, so it is hash-spread by
+    URL over the cluster's default parallelism first.
+    """
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= parallelism:
+        return pages
+    return pages.repartition(parallelism, "page_url")

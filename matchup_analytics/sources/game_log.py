@@ -18,7 +18,7 @@ def clean_game_rows(df: DataFrame) -> DataFrame:
         if isinstance(field.dataType, (DoubleType, FloatType)):
             cols.append(nan_to_null(field.name).alias(field.name))
         elif field.name == "date" and field.dataType.simpleString() == "string":
-            cols.append(F.try_to_date(F.col("date"), F.lit("yyyy-MM-dd")).alias("date"))
+            cols.append(F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("date"))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)
