@@ -233,7 +233,7 @@ def extract_tables(html: str, mode: str = "stats"):
     return collector.count, list(out.values())
 
 
-def _parse_batches(batches, mode):
+def _parse_batches(batches, mode, carry=()):
     arrow_schema = pa.schema([
         ("page_url", pa.string()),
         ("fetch_id", pa.string()),
@@ -262,26 +262,33 @@ def _parse_batches(batches, mode):
                 n_tables.append(None)
                 errors.append(f"{type(exc).__name__}: {exc}"[:500])
                 tables.append([])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(urls, pa.string()),
-                pa.array([None if i is None else str(i) for i in ids], pa.string()),
-                pa.array(n_tables, pa.int32()),
-                pa.array(errors, pa.string()),
-                pa.array(tables, arrow_schema.field("tables").type),
-            ],
-            schema=arrow_schema,
-        )
-
-
-def parse_pages(pages: DataFrame, mode: str = "stats") -> DataFrame:
+        arrays = [
+            pa.array(urls, pa.string()),
+            pa.array([None if i is None else str(i) for i in ids], pa.string()),
+            pa.array(n_tables, pa.int32()),
+            pa.array(errors, pa.string()),
+            pa.array(tables, arrow_schema.field("tables").type),
+        ]
+        names = list(arrow_schema.names)
+        for name in carry:
+            arrays.append(batch.column(name))
+            names.append(name)
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+
+def parse_pages(pages: DataFrame, mode: str = "stats", carry=()) -> DataFrame:
     """Tables of every page in ``pages(page_url, fetch_id, html)``.
 
     One row per page: page_url, fetch_id (as text), n_tables (table elements
-    seen), error (why the page could not be read, else null) and tables.
+    seen), error (why the page could not be read, else null), tables, and the
+    ``carry`` columns of the input unchanged.
     """
-    src = spread(pages.select("page_url", pages["fetch_id"].cast("string").alias("fetch_id"), "html"))
-    return src.mapInArrow(lambda it: _parse_batches(it, mode), PARSED_SCHEMA)
+    carry = list(carry)
+    src = pages.select("page_url", pages["fetch_id"].cast("string").alias("fetch_id"), "html", *carry)
+    if not pages.isStreaming:
+        src = spread(src)
+    schema = StructType(PARSED_SCHEMA.fields + [pages.schema[c] for c in carry])
+    return src.mapInArrow(lambda it: _parse_batches(it, mode, carry), schema)
 
 
 def spread(pages: DataFrame) -> DataFrame:

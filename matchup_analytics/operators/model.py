@@ -155,7 +155,7 @@ def gram_by(df: DataFrame, key: str, feature_cols=FEATURES):
     return {r[key]: _unpack(r, p) for r in rows}
 
 
-def _combine(parts):
+def combine_stats(parts):
     out = {"n": 0.0, "sy": 0.0, "syy": 0.0}
     for s in parts:
         for k in ("n", "sy", "syy"):
@@ -179,7 +179,7 @@ def score_with(df: DataFrame, key: str, coefs: dict, feature_cols=FEATURES) -> D
 def cross_validate(folded: DataFrame, alpha: float = RIDGE_ALPHA, feature_cols=FEATURES, k: int = N_FOLDS) -> DataFrame:
     """Per-fold ridge metrics (fit on the other folds) and their unweighted means (fold -1)."""
     stats = gram_by(folded, "fold", feature_cols)
-    total = _combine(stats.values())
+    total = combine_stats(stats.values())
     coefs = {}
     for f in range(k):
         if f not in stats:

@@ -148,12 +148,14 @@ GAME_FEATURE_COLUMNS = [
 ]
 
 
-def game_features_from(games: DataFrame, n: int = N_GAMES) -> DataFrame:
+def game_features_from(games: DataFrame, n: int = N_GAMES, extra=()) -> DataFrame:
     """The full feature table: history cascade, then the per-game ratios.
 
-    Keeps ``row_key`` so repeated game rows stay distinguishable downstream.
+    Keeps ``row_key`` (so repeated game rows stay distinguishable downstream)
+    and any ``extra`` game columns.
     """
-    return feat.per_game_features(hist.history_cascade(games, n)).select(*GAME_FEATURE_COLUMNS, "row_key")
+    return feat.per_game_features(hist.history_cascade(games, n)).select(
+        *GAME_FEATURE_COLUMNS, "row_key", *extra)
 
 
 def game_features(spark: SparkSession, data_dir: str, n: int = N_GAMES) -> DataFrame:
