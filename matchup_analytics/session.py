@@ -34,6 +34,7 @@ def local_session(cores: int = 8, app: str = "matchup_analytics") -> SparkSessio
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
