@@ -63,7 +63,8 @@ def team_games(games: DataFrame, extra: dict[str, tuple[str, str]] | None = None
         for name, (h, a) in (extra or {}).items():
             cols[name] = F.col(h if side == "home" else a)
         views.append(F.struct(*[c.alias(k) for k, c in cols.items()]))
-    out = games.select("game_url", "row_key", "date", F.inline(F.array(*views)))
+    carried = [c for c in ("game_url", "row_key", "date", "season") if c in games.columns]
+    out = games.select(*carried, F.inline(F.array(*views)))
     win = F.coalesce((F.col("points_for") > F.col("points_against")).cast("int"), F.lit(0))
     return out.withColumn("win", win)
 

@@ -47,8 +47,17 @@ def form_view(games: DataFrame) -> DataFrame:
 
 
 def recent_games(tg: DataFrame, n: int = N_GAMES) -> DataFrame:
-    """Each team's latest n games (date, then game_url, descending) with position 1..n."""
-    w = Window.partitionBy("team").orderBy(F.col("date").desc(), F.col("game_url").desc())
+    """Each team's latest n games (date, then game_url, descending) with position 1..n.
+
+    Copies of one game that differ in content are ordered by season and
+    scores, then by their content hash, so the cut at n never depends on how
+    rows arrive.
+    """
+    order = [F.col("date").desc(), F.col("game_url").desc()]
+    for c in ("season", "points_for", "points_against", "row_key"):
+        if c in tg.columns:
+            order.append(F.col(c).desc_nulls_last())
+    w = Window.partitionBy("team").orderBy(*order)
     return tg.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= n)
 
 

@@ -39,7 +39,8 @@ def game_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_log_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.game_log_conflicts(inputs.game_log(spark, data_dir))
+    """Copies are compared as stored, so a NaN and a null are different values."""
+    return rep.game_log_conflicts(read_table(spark, data_dir, "game_log"))
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
