@@ -1,41 +1,51 @@
-"""Trailing team history: each team's last n earlier games, as Spark windows.
+"""Trailing team history: each team's last n earlier games, as Spark jobs.
 
 A game row is seen from both sides (``team_games``, two rows per game).  A
 team's history going into a game is its last <= n games with a strictly
-earlier date, home and away together, across seasons.  That is a row frame
-``rowsBetween(-n, -1)`` over the team's games ordered by date; games of one
-team on one date must not see each other, so every row of a (team, date)
-group takes the values of the group's first row, whose frame holds only
-earlier dates.  Both windows share one shuffle: rows clustered by team are
-also clustered by (team, date).
+earlier date, home and away together, across seasons, in the order (date,
+game_url, row_key).
+
+Because only strictly earlier dates count, every row of one (team, date) gets
+the same history, so history is computed per (team, date) and joined back to
+the game rows.  The plan is built so that no single team, date or repeated
+game can pile up in one task:
+
+1. Only the last n rows of a (team, date) group can ever be part of a later
+   history (n rows of the same date follow every other row).  A
+   ``row_number() <= n`` filter per (team, date) keeps them; Spark applies
+   it as a group limit on both sides of the shuffle, so a group of a million
+   copies of one game ships at most n rows per input partition.
+2. The trailing row frame ``rowsBetween(-n, -1)`` then runs per team over
+   these tails, whose size is bounded by n times the number of dates the team
+   played, not by the number of stored rows.
+3. The per-(team, date) values join back to the game rows on (team, date)
+   for the home and the away side.  That side is small (teams x dates), so
+   adaptive execution broadcasts it once measured, or splits skewed keys.
 
 Game rows carry no identifier and may repeat, so each row gets ``row_key``,
 a hash of its content.  Exact copies share a key and therefore share all
-derived values, which is what they would get anyway; different rows of the
-same game_url get different keys.  Results go back to game rows by the
-(game_url, row_key) pair, keeping every input row.
+derived values; different rows of the same game_url get different keys.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from ..config import N_GAMES
 
-KEY = ["game_url", "row_key"]
+ORDER = ["date", "game_url", "row_key"]
 
 
 def with_row_key(games: DataFrame) -> DataFrame:
     """Adds ``row_key``: a 64-bit hash of the row's content (maps excluded)."""
+    if "row_key" in games.columns:
+        return games
     cols = [f.name for f in games.schema.fields if not isinstance(f.dataType, MapType)]
     return games.withColumn("row_key", F.xxhash64(*cols))
 
 
-# Measures carried into the team view: name -> (home expression, away expression)
 def _view(side: str, other: str) -> dict[str, Column]:
     return {
         "team": F.col(f"{side}_team"),
@@ -52,11 +62,10 @@ def team_games(games: DataFrame, extra: dict[str, tuple[str, str]] | None = None
     """Two rows per game row, one from each team's side.
 
     ``extra`` maps further view columns to (home-side column, away-side column).
-    Columns: game_url, row_key, date, team, opponent, is_home, points_for,
-    points_against, win, sacks_made, sacks_allowed (+ extra).
+    Columns: game_url, row_key, date, season (if present), team, opponent,
+    is_home, points_for, points_against, sacks_made, sacks_allowed (+ extra), win.
     """
-    if "row_key" not in games.columns:
-        games = with_row_key(games)
+    games = with_row_key(games)
     views = []
     for side, other in (("home", "away"), ("away", "home")):
         cols = _view(side, other)
@@ -69,48 +78,64 @@ def team_games(games: DataFrame, extra: dict[str, tuple[str, str]] | None = None
     return out.withColumn("win", win)
 
 
+# ---------------------------------------------------------------------------
+# History per (team, date)
+
+
 def history_window(n: int) -> Window:
-    return Window.partitionBy("team").orderBy("date", "game_url", "row_key").rowsBetween(-n, -1)
+    """The n tail rows before a row, in (date, position within the date) order."""
+    return Window.partitionBy("team").orderBy("date", "_pos").rowsBetween(-n, -1)
 
 
-def same_day_window() -> Window:
-    return Window.partitionBy("team", "date").orderBy("game_url", "row_key")
+def day_tails(tg: DataFrame, n: int, cols: list[str]) -> DataFrame:
+    """The last n rows of every (team, date) group: the only rows a later
+    history can contain.  Rows without a date belong to no history.
 
+    ``_pos`` numbers the kept rows of a date in (game_url, row_key) order,
+    from -n to -1; exact copies of a row get distinct positions, which makes
+    the order total.
+    """
+    w = Window.partitionBy("team", "date").orderBy(F.col("game_url").desc(), F.col("row_key").desc())
+    return (
+        tg.where(F.col("date").isNotNull())
+        .select("team", *ORDER, *cols)
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") <= n)
+        .withColumn("_pos", -F.col("_rank"))
+        .drop("_rank")
+    )
 
-def trailing(tg: DataFrame, n: int, values: dict[str, Column]) -> DataFrame:
-    """Adds window values over each row's last n earlier-dated games.
 
-    ``values`` maps output names to window expressions built on
-    ``history_window(n)``.  Rows of one team on one date all take the first
-    row's values, so none sees another game of the same date.
+def history_by_day(tails: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Window values over the history of every (team, date).
+
+    ``values`` maps names to window expressions over ``history_window``.  The
+    first tail row of a date has only earlier dates in its frame, so its
+    values are those of the whole (team, date) group.
     """
-    tg = tg.withColumns(values)
-    return tg.withColumns({k: F.first(k).over(same_day_window()) for k in values})
+    computed = tails.withColumns(values)
+    return computed.groupBy("team", "date").agg(
+        *[F.min_by(F.col(k), F.col("_pos")).alias(k) for k in values]
+    )
 
 
-def complete(col: str, w: Window) -> Column:
-    """True when no value of ``col`` inside the frame is null."""
-    return F.count(col).over(w) == F.count(F.lit(1)).over(w)
+def has_history(n: int) -> Column:
+    return F.count(F.lit(1)).over(history_window(n)) > 0
 
 
-def gate(tg: DataFrame, cols: list[str]) -> DataFrame:
-    """Keeps the team rows of games where both sides have all ``cols``."""
-    ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]).cast("int")
-    return (
-        tg.withColumn("_ok", F.min(ok).over(Window.partitionBy(*KEY)))
-        .where(F.col("_ok") == 1)
-        .drop("_ok")
-    )
+def complete(col: str, n: int) -> Column:
+    """True when no value of ``col`` inside the history frame is null."""
+    w = history_window(n)
+    return F.count(col).over(w) == F.count(F.lit(1)).over(w)
 
 
 def win_pct_values(n: int) -> dict[str, Column]:
-    w = history_window(n)
-    return {"historical_win_pct": F.avg("win").over(w)}
+    return {"historical_win_pct": F.when(has_history(n), F.avg("win").over(history_window(n)))}
 
 
 def scoring_values(n: int) -> dict[str, Column]:
     w = history_window(n)
-    ok = complete("points_for", w) & complete("points_against", w)
+    ok = has_history(n) & complete("points_for", n) & complete("points_against", n)
     return {
         "historical_points_for": F.when(ok, F.avg("points_for").over(w)),
         "historical_points_against": F.when(ok, F.avg("points_against").over(w)),
@@ -119,7 +144,7 @@ def scoring_values(n: int) -> dict[str, Column]:
 
 def sack_values(n: int) -> dict[str, Column]:
     w = history_window(n)
-    ok = complete("sacks_made", w) & complete("sacks_allowed", w) & (F.count(F.lit(1)).over(w) > 0)
+    ok = has_history(n) & complete("sacks_made", n) & complete("sacks_allowed", n)
     made = F.sum(F.col("sacks_made").cast("bigint")).over(w)
     allowed = F.sum(F.col("sacks_allowed").cast("bigint")).over(w)
     return {
@@ -129,6 +154,18 @@ def sack_values(n: int) -> dict[str, Column]:
     }
 
 
+def strength_values(n: int) -> dict[str, Column]:
+    w = history_window(n)
+    return {
+        "strength_of_schedule": F.when(has_history(n), F.avg("opp_win_pct").over(w)),
+        "_has_history": F.when(has_history(n), F.lit(True)),
+    }
+
+
+# ---------------------------------------------------------------------------
+# Opponent records
+
+
 def team_records(tg: DataFrame) -> DataFrame:
     """Each team's games, wins and win share over all rows of ``tg``."""
     return tg.groupBy("team").agg(
@@ -139,51 +176,70 @@ def team_records(tg: DataFrame) -> DataFrame:
 
 
 def with_opponent_record(tg: DataFrame, records: DataFrame) -> DataFrame:
-    """Adds the opponent's whole-table win share (a small per-team dimension)."""
+    """Adds the opponent's whole-table win share (one row per team)."""
     opp = records.select(F.col("team").alias("opponent"), F.col("win_pct").alias("opp_win_pct"))
     return tg.join(opp, "opponent", "left")
 
 
-def strength_values(n: int) -> dict[str, Column]:
-    w = history_window(n)
-    return {
-        "strength_of_schedule": F.when(F.count(F.lit(1)).over(w) > 0, F.avg("opp_win_pct").over(w)),
-    }
-
-
 def point_in_time_records(tg: DataFrame) -> DataFrame:
-    """Each team's win share over all its games strictly before each of its dates."""
-    day = F.unix_date("date")
-    w = Window.partitionBy("team").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        tg.select("team", "date", "win")
-        .withColumn("rec", F.sum("win").over(w) / F.count(F.lit(1)).over(w))
-        .groupBy("team", "date")
-        .agg(F.first("rec").alias("rec"))
-    )
+    """Each team's win share over all its games strictly before each of its dates.
+
+    Wins and games are first summed per (team, date), so the running window
+    works on one row per date the team played.
+    """
+    per_day = tg.where(F.col("date").isNotNull()).groupBy("team", "date").agg(
+        F.count(F.lit(1)).alias("_g"), F.sum("win").alias("_w"))
+    w = Window.partitionBy("team").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    return per_day.select(
+        "team", "date", F.try_divide(F.sum("_w").over(w), F.sum("_g").over(w)).alias("rec"))
 
 
 def with_point_in_time_opponent_record(tg: DataFrame) -> DataFrame:
     recs = point_in_time_records(tg).select(
-        F.col("team").alias("opponent"), "date", F.col("rec").alias("opp_win_pct")
-    )
+        F.col("team").alias("opponent"), "date", F.col("rec").alias("opp_win_pct"))
     return tg.join(recs, ["opponent", "date"], "left")
 
 
-def to_game_rows(tg: DataFrame, cols: list[str]) -> DataFrame:
-    """Pivots per-team values back to one row per game key: home_<c>, away_<c>."""
-    aggs = []
-    for c in cols:
-        aggs.append(F.max(F.when(F.col("is_home"), F.col(c))).alias(f"home_{c}"))
-        aggs.append(F.max(F.when(~F.col("is_home"), F.col(c))).alias(f"away_{c}"))
-    return tg.groupBy(*KEY).agg(*aggs)
+# ---------------------------------------------------------------------------
+# Back to game rows
+
+
+def attach(games: DataFrame, per_day: DataFrame, cols: list[str], required: list[str] | None = None) -> DataFrame:
+    """Game rows (every copy) with home_/away_ values of ``cols``.
+
+    Keeps a row only when both teams have every column of ``required``
+    (default: all of ``cols``) non-null.
+    """
+    required = cols if required is None else required
+    picked = cols + [c for c in required if c not in cols]
+    # Both sides join the very same frame, so Spark computes and ships it once
+    # (the second join reuses the first one's exchange).
+    values = per_day.select("team", "date", *picked)
+    g, h, a = games.alias("_g"), values.alias("_h"), values.alias("_a")
+    joined = (
+        g.join(h, (F.col("_g.home_team") == F.col("_h.team")) & (F.col("_g.date") == F.col("_h.date")))
+        .join(a, (F.col("_g.away_team") == F.col("_a.team")) & (F.col("_g.date") == F.col("_a.date")))
+    )
+    keep = F.lit(True)
+    for c in required:
+        keep = keep & F.col(f"_h.{c}").isNotNull() & F.col(f"_a.{c}").isNotNull()
+    return joined.where(keep).select(
+        "_g.*",
+        *[F.col(f"_h.{c}").alias(f"home_{c}") for c in cols],
+        *[F.col(f"_a.{c}").alias(f"away_{c}") for c in cols],
+    )
 
 
-def attach(games: DataFrame, tg: DataFrame, cols: list[str]) -> DataFrame:
-    """Surviving game rows (every copy) with home_/away_ values of ``cols``."""
-    if "row_key" not in games.columns:
-        games = with_row_key(games)
-    return games.join(to_game_rows(tg, cols), KEY, "inner")
+def _stage(games: DataFrame, n: int, values, tail_cols, prepare=None) -> DataFrame:
+    """History values per (team, date) of one stage over ``games``."""
+    tg = team_games(games)
+    if prepare is not None:
+        tg = prepare(tg)
+    return history_by_day(day_tails(tg, n, tail_cols), values)
+
+
+def _whole_table_records(tg: DataFrame) -> DataFrame:
+    return with_opponent_record(tg, team_records(tg))
 
 
 # ---------------------------------------------------------------------------
@@ -191,20 +247,23 @@ def attach(games: DataFrame, tg: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def historical_win_pct(games: DataFrame, n: int = N_GAMES) -> DataFrame:
-    tg = gate(trailing(team_games(games), n, win_pct_values(n)), ["historical_win_pct"])
-    return attach(games, tg, ["historical_win_pct"])
+    games = with_row_key(games)
+    per_day = _stage(games, n, win_pct_values(n), ["win"])
+    return attach(games, per_day, ["historical_win_pct"])
 
 
 def historical_scoring(games: DataFrame, n: int = N_GAMES) -> DataFrame:
+    games = with_row_key(games)
     cols = ["historical_points_for", "historical_points_against"]
-    tg = gate(trailing(team_games(games), n, scoring_values(n)), cols)
-    return attach(games, tg, cols)
+    per_day = _stage(games, n, scoring_values(n), ["points_for", "points_against"])
+    return attach(games, per_day, cols)
 
 
 def historical_sacks(games: DataFrame, n: int = N_GAMES) -> DataFrame:
+    games = with_row_key(games)
     cols = ["sacks_per_game", "sacks_against_per_game", "sack_differential"]
-    tg = gate(trailing(team_games(games), n, sack_values(n)), cols)
-    return attach(games, tg, cols)
+    per_day = _stage(games, n, sack_values(n), ["sacks_made", "sacks_allowed"])
+    return attach(games, per_day, cols)
 
 
 def strength_of_schedule(games: DataFrame, n: int = N_GAMES, point_in_time: bool = False) -> DataFrame:
@@ -212,33 +271,22 @@ def strength_of_schedule(games: DataFrame, n: int = N_GAMES, point_in_time: bool
 
     By default an opponent's record covers the whole table, future games
     included; ``point_in_time=True`` uses only the opponent's games before
-    the meeting.
+    the meeting (null if it had none; such opponents are skipped in the mean).
     """
-    tg = team_games(games)
-    if point_in_time:
-        tg = with_point_in_time_opponent_record(tg)
-    else:
-        tg = with_opponent_record(tg, team_records(tg))
-    w = history_window(n)
-    tg = trailing(tg, n, {
-        "strength_of_schedule": F.avg("opp_win_pct").over(w),
-        "_history": F.count(F.lit(1)).over(w),
-    })
-    tg = tg.withColumn("_history", F.when(F.col("_history") > 0, F.lit(1)))
-    tg = gate(tg, ["_history"])
-    return attach(games, tg, ["strength_of_schedule"])
+    games = with_row_key(games)
+    prepare = with_point_in_time_opponent_record if point_in_time else _whole_table_records
+    per_day = _stage(games, n, strength_values(n), ["opp_win_pct"], prepare)
+    return attach(games, per_day, ["strength_of_schedule"], required=["_has_history"])
 
 
 def interaction_terms(games: DataFrame, n: int = N_GAMES) -> DataFrame:
     """Win share times strength of schedule, per side, both over all rows."""
-    tg = team_games(games)
-    tg = with_opponent_record(tg, team_records(tg))
+    games = with_row_key(games)
     values = dict(win_pct_values(n))
     values.update(strength_values(n))
-    tg = trailing(tg, n, values)
-    tg = gate(tg, ["historical_win_pct", "strength_of_schedule"])
-    tg = tg.withColumn("interaction_term", F.col("historical_win_pct") * F.col("strength_of_schedule"))
-    return attach(games, tg, ["interaction_term"])
+    per_day = _stage(games, n, values, ["win", "opp_win_pct"], _whole_table_records)
+    per_day = per_day.withColumn("interaction_term", F.col("historical_win_pct") * F.col("strength_of_schedule"))
+    return attach(games, per_day, ["interaction_term"], required=["historical_win_pct", "_has_history"])
 
 
 # ---------------------------------------------------------------------------
@@ -251,21 +299,39 @@ HISTORY_COLUMNS = [
 ]
 
 
-def history_cascade(games: DataFrame, n: int = N_GAMES) -> DataFrame:
+def _keep(df: DataFrame) -> DataFrame:
+    return df
+
+
+def history_cascade(games: DataFrame, n: int = N_GAMES, materialize=_keep) -> DataFrame:
     """History features with the drops cascade.
 
     Stages run in order (win share, scoring, strength of schedule, sacks);
     each drops games where either team lacks values, and the next stage
     computes its history from the surviving rows only, including the
     opponents' records used by strength of schedule.
+
+    Every stage reads the surviving rows twice (the rows themselves and their
+    team view), so a lazy chain would replay the first stage 2^3 times.
+    ``materialize`` is applied to each stage's survivors and to its small
+    per-(team, date) history table; pass a function that writes them out
+    (``session.stage_table``) to make each stage read stored tables instead.
     """
-    tg = team_games(games)
-    tg = gate(trailing(tg, n, win_pct_values(n)), ["historical_win_pct"])
-    tg = gate(trailing(tg, n, scoring_values(n)),
-              ["historical_points_for", "historical_points_against"])
-    tg = with_opponent_record(tg, team_records(tg))
-    tg = gate(trailing(tg, n, strength_values(n)), ["strength_of_schedule"])
-    tg = tg.withColumn("interaction_term", F.col("historical_win_pct") * F.col("strength_of_schedule"))
-    tg = gate(trailing(tg, n, sack_values(n)),
-              ["sacks_per_game", "sacks_against_per_game", "sack_differential"])
-    return attach(games, tg, HISTORY_COLUMNS)
+    g0 = with_row_key(games)
+
+    def stage(g, values, tail_cols, cols, required=None, prepare=None):
+        per_day = materialize(_stage(g, n, values, tail_cols, prepare))
+        return attach(g, per_day, cols, required)
+
+    g1 = materialize(stage(g0, win_pct_values(n), ["win"], ["historical_win_pct"]))
+    g2 = materialize(stage(g1, scoring_values(n), ["points_for", "points_against"],
+                           ["historical_points_for", "historical_points_against"]))
+    g3 = stage(g2, strength_values(n), ["opp_win_pct"], ["strength_of_schedule"],
+               required=["_has_history"], prepare=_whole_table_records)
+    g3 = materialize(g3.withColumns({
+        f"{s}_interaction_term": F.col(f"{s}_historical_win_pct") * F.col(f"{s}_strength_of_schedule")
+        for s in ("home", "away")
+    }))
+    g4 = stage(g3, sack_values(n), ["sacks_made", "sacks_allowed"],
+               ["sacks_per_game", "sacks_against_per_game", "sack_differential"])
+    return g4

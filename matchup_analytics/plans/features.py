@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..config import N_GAMES
 from ..operators import features as feat
 from ..operators import history as hist
-from ..session import scratch_path
+from ..session import scratch_path, stage_table
 from ..sources import game_log as log_io
 from ..sources.tables import read_table
 from . import inputs
@@ -154,8 +154,8 @@ def game_features_from(games: DataFrame, n: int = N_GAMES, extra=()) -> DataFram
     Keeps ``row_key`` (so repeated game rows stay distinguishable downstream)
     and any ``extra`` game columns.
     """
-    return feat.per_game_features(hist.history_cascade(games, n)).select(
-        *GAME_FEATURE_COLUMNS, "row_key", *extra)
+    cascade = hist.history_cascade(games, n, materialize=lambda df: stage_table(df, "feature_stage"))
+    return feat.per_game_features(cascade).select(*GAME_FEATURE_COLUMNS, "row_key", *extra)
 
 
 def game_features(spark: SparkSession, data_dir: str, n: int = N_GAMES) -> DataFrame:

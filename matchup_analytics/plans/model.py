@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..config import FEATURES, FOLD_SEED, N_FOLDS, N_GAMES, RIDGE_ALPHA
 from ..operators import model as mdl
-from ..session import checkpoint_root, scratch_path
+from ..session import scratch_path, stage_table
 from . import inputs
 from .features import game_features_from
 
@@ -27,10 +27,9 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    """Cuts the lineage of a frame that several fits read: a reliable
-    checkpoint in the shared checkpoint folder, which survives lost executors."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cuts the lineage of a frame that several fits read: a table written to
+    the shared checkpoint folder, which survives lost executors."""
+    return stage_table(df, "training_rows")
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage_table(df, name: str):
+    """Writes ``df`` as Parquet to a new folder under the shared checkpoint
+    folder and returns the table read back.
+
+    This cuts the lineage of a frame that later steps read more than once, in
+    one pass over the data (``DataFrame.checkpoint`` computes it twice unless
+    cached), and the written table outlives lost executors.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
