@@ -36,6 +36,7 @@ def page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen box-score copies the HTML stage could not read, with the error."""
     return box_scores.quarantined_pages(inputs.parsed_pages(spark, data_dir))
 
 
@@ -110,6 +111,11 @@ def schedule_drops(rows_with_urls: DataFrame) -> DataFrame:
     ).select("page_url", "row_idx", "season", "week_label", "date_text", "home_team", "away_team", "reason")
 
 
+def schedule_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixture rows of the latest season pages that the schedule leaves out, with the reason."""
+    return schedule_drops(inputs.fixture_rows_with_urls(spark, data_dir))
+
+
 def run_season_schedule(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Writes the schedule partitioned by season (only the seasons present are
     replaced) and the dropped rows with reasons.  Returns the written paths."""
