@@ -204,8 +204,8 @@ def test_final_scores_drives_and_starters(spark, game_page):
     assert (d["vis_drives"], d["vis_total_plays"], d["vis_punts"], d["vis_touchdowns"]) == (0, 0, 0, 0)
     slots = {r.slot: r.player for r in box_scores.starter_slots(f).collect()}
     assert slots == {
-        "home_qb": "Jo Ann's", "home_ol1": "B", "home_ol2": "C", "home_ol3": "D",
-        "home_wr": "E", "home_wr2": "F", "home_ol4": "G", "vis_qb": "V1", "vis_wr": "V2",
+        "home_qb": "Jo Ann's", "home_lt": "B", "home_ol1": "C", "home_ol2": "D",
+        "home_wr": "E", "home_wr2": "F", "home_ol3": "G", "vis_qb": "V1", "vis_wr": "V2",
     }
 
 
