@@ -1,8 +1,9 @@
 """The spread model: training rows, folds, ridge and least-squares fits, metrics.
 
-Fits are MLlib ``LinearRegression`` with the normal-equation solver, which
-makes one distributed pass to build the small Gram matrix and solves it on
-the driver.  Cross-validation goes further: one aggregation pass builds the
+The saved ridge model is an MLlib ``LinearRegression`` with the
+normal-equation solver, which makes one distributed pass to build the small
+Gram matrix and solves it on the driver; the least-squares report solves the
+same kind of Gram matrix directly, at any rank.  Cross-validation goes further: one aggregation pass builds the
 Gram matrix of every fold at once (``groupBy(fold)``), each fold's training
 system is the total minus that fold, and one more pass scores all folds —
 two passes over the data however many folds there are.
@@ -10,6 +11,8 @@ two passes over the data however many folds there are.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -17,7 +20,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import FEATURE_TWINS, FEATURES, FOLD_SEED, N_FOLDS, RIDGE_ALPHA
+from ..config import FEATURES, FOLD_SEED, N_FOLDS, RIDGE_ALPHA
+from ..functions.stats import t_two_sided_p
 
 LABEL = "label"
 # Buckets used to give every row an exact position in a seeded random order.
@@ -201,34 +205,60 @@ def cross_validate(folded: DataFrame, alpha: float = RIDGE_ALPHA, feature_cols=F
 # Least squares with p-values
 
 
-def ols_inference(spark, training: DataFrame, feature_cols=FEATURES, twins=FEATURE_TWINS) -> DataFrame:
+def least_squares(stats, rel_tol: float = 1e-10):
+    """Minimum-norm least squares with an intercept, from summed statistics.
+
+    Works on the centred system C w = c (C = X'X - n m m'), solved with the
+    pseudo-inverse from its eigendecomposition; eigenvalues below
+    ``rel_tol`` times the largest count as zero, so exactly collinear
+    features (twins) share their coefficient equally.  Returns the
+    coefficients, the intercept, their standard errors and the residual
+    degrees of freedom (rows - rank).
+    """
+    n = stats["n"]
+    mx = stats["sx"] / n
+    my = stats["sy"] / n
+    c_mat = stats["sxx"] - n * np.outer(mx, mx)
+    c_vec = stats["sxy"] - n * mx * my
+    vals, vecs = np.linalg.eigh(c_mat)
+    keep = vals > rel_tol * max(float(vals.max()), 0.0) if len(vals) else vals > 0
+    inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T
+    w = inv @ c_vec
+    b = float(my - mx @ w)
+    syy_c = stats["syy"] - n * my * my
+    rss = max(float(syy_c - 2.0 * w @ c_vec + w @ c_mat @ w), 0.0)
+    rank = int(keep.sum()) + 1
+    dof = n - rank
+    sigma2 = rss / dof if dof > 0 else float("nan")
+    se_w = np.sqrt(np.maximum(np.diag(inv), 0.0) * sigma2)
+    se_b = math.sqrt(max(sigma2 * (1.0 / n + float(mx @ inv @ mx)), 0.0)) if dof > 0 else float("nan")
+    return w, b, se_w, se_b, dof
+
+
+def ols_inference(spark, training: DataFrame, feature_cols=FEATURES) -> DataFrame:
     """Unpenalised least squares with intercept: coefficients and two-sided p-values.
 
-    The feature design is singular by construction (see ``FEATURE_TWINS``).
-    The fit uses the independent columns only; each twin then gets half of
-    the shared coefficient (negated for a negated twin), which is the
-    minimum-norm solution, and both share the p-value.
+    One aggregation pass builds the Gram matrix; the driver solves the small
+    system.  The feature design is singular by construction (a side's
+    defensive yards per play is the other side's yards per play, and the two
+    turnover differentials are negatives of each other), so the minimum-norm
+    solution is reported: twins get equal coefficients (negated for a negated
+    twin) and share their p-value.  Degrees of freedom are rows - rank.
     """
-    twin_of = {t: (base, sign) for t, (base, sign) in twins.items() if t in feature_cols and base in feature_cols}
-    independent = [c for c in feature_cols if c not in twin_of]
-    assembler = VectorAssembler(inputCols=independent, outputCol="features", handleInvalid="skip")
-    lr = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0,
-                          standardization=False, fitIntercept=True, solver="normal")
-    fitted = lr.fit(assembler.transform(training))
-    coef = dict(zip(independent, fitted.coefficients.toArray()))
-    pvals = fitted.summary.pValues
-    pval = dict(zip(independent, pvals[: len(independent)]))
-    shared = {base for base, _ in twin_of.values()}
-    rows = []
-    for c in feature_cols:
-        if c in twin_of:
-            base, sign = twin_of[c]
-            rows.append((c, float(sign * coef[base] / 2.0), float(pval[base])))
-        elif c in shared:
-            rows.append((c, float(coef[c] / 2.0), float(pval[c])))
-        else:
-            rows.append((c, float(coef[c]), float(pval[c])))
-    rows.append(("intercept", float(fitted.intercept), float(pvals[-1])))
+    feature_cols = list(feature_cols)
+    row = training.agg(*_gram_aggs(feature_cols)).first()
+    if not row["n"]:
+        raise ValueError("no training rows")
+    w, b, se_w, se_b, dof = least_squares(_unpack(row, len(feature_cols)))
+
+    def p_value(coef, se):
+        if not se or math.isnan(se):
+            return None
+        p = t_two_sided_p(float(coef) / float(se), dof)
+        return None if p is None else float(p)
+
+    rows = [(f, float(c), p_value(c, s)) for f, c, s in zip(feature_cols, w, se_w)]
+    rows.append(("intercept", b, p_value(b, se_b)))
     return spark.createDataFrame(rows, "feature string, coef double, p_value double")
 
 
