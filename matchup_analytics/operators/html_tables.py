@@ -19,10 +19,12 @@ Two reading modes:
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     IntegerType,
@@ -233,7 +235,26 @@ def extract_tables(html: str, mode: str = "stats"):
     return collector.count, list(out.values())
 
 
-def _parse_batches(batches, mode, carry=()):
+def _survives(table) -> bool:
+    """A table keeps its rows when none is longer than the first."""
+    rows = table["rows"]
+    return bool(rows) and all(len(r) <= len(rows[0]) for r in rows)
+
+
+def _parse_one(body, cut, mode, whole_if_none=True):
+    """Tables of one page.  With ``cut`` (the markup of the wanted tables
+    only), the whole page is parsed only when no wanted table survives (and
+    ``whole_if_none``), so a page whose only valid tables are other ones is
+    still seen to have one."""
+    if cut is None:
+        return extract_tables(body or "", mode)
+    n, found = extract_tables(cut, mode)
+    if not whole_if_none or any(_survives(t) for t in found) or "<table" not in (body or "").lower():
+        return n, found
+    return extract_tables(body, mode)
+
+
+def _parse_batches(batches, mode, carry=(), whole_if_none=True):
     arrow_schema = pa.schema([
         ("page_url", pa.string()),
         ("fetch_id", pa.string()),
@@ -251,10 +272,12 @@ def _parse_batches(batches, mode, carry=()):
         urls = batch.column("page_url").to_pylist()
         ids = batch.column("fetch_id").to_pylist()
         bodies = batch.column("html").to_pylist()
+        names_in = batch.schema.names
+        cuts = batch.column("_cut").to_pylist() if "_cut" in names_in else [None] * len(bodies)
         n_tables, errors, tables = [], [], []
-        for body in bodies:
+        for body, cut in zip(bodies, cuts):
             try:
-                n, found = extract_tables(body or "", mode)
+                n, found = _parse_one(body, cut, mode, whole_if_none)
                 n_tables.append(n)
                 errors.append(None)
                 tables.append(found)
@@ -276,29 +299,38 @@ def _parse_batches(batches, mode, carry=()):
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def parse_pages(pages: DataFrame, mode: str = "stats", carry=()) -> DataFrame:
+def table_markup(html, table_ids) -> Column:
+    """Only the markup of the tables whose id is in ``table_ids``, in page order.
+
+    A JVM regular expression cuts each ``<table id=...>...</table>`` element
+    out of the page before the Python stage, so a job that reads one table
+    does not ship and parse the whole page.  Tables must not nest (box-score
+    tables do not).
+    """
+    ids = "|".join(re.escape(t) for t in table_ids)
+    pattern = (r"(?is)<table\b(?=[^>]*\bid\s*=\s*[\"']?(?:" + ids + r")[\"'\s/>])[^>]*>.*?</table\s*>")
+    col = F.col(html) if isinstance(html, str) else html
+    return F.array_join(F.regexp_extract_all(col, F.lit(pattern), 0), "")
+
+
+def parse_pages(pages: DataFrame, mode: str = "stats", carry=(), only_tables=None,
+                whole_if_none: bool = True) -> DataFrame:
     """Tables of every page in ``pages(page_url, fetch_id, html)``.
 
     One row per page: page_url, fetch_id (as text), n_tables (table elements
     seen), error (why the page could not be read, else null), tables, and the
     ``carry`` columns of the input unchanged.
+
+    With ``only_tables`` the pages are first cut down to the tables with those
+    ids (see ``table_markup``) and only those are parsed; a page where none of
+    them survives is parsed whole (unless ``whole_if_none`` is False), so
+    ``tables`` then lists all its tables: either way a page has a surviving
+    table exactly when its full parse has one.
     """
     carry = list(carry)
-    src = pages.select("page_url", pages["fetch_id"].cast("string").alias("fetch_id"), "html", *carry)
-    if not pages.isStreaming:
-        src = spread(src)
+    cols = ["page_url", pages["fetch_id"].cast("string").alias("fetch_id"), "html"]
+    if only_tables:
+        cols.append(table_markup("html", only_tables).alias("_cut"))
+    src = pages.select(*cols, *carry)
     schema = StructType(PARSED_SCHEMA.fields + [pages.schema[c] for c in carry])
-    return src.mapInArrow(lambda it: _parse_batches(it, mode, carry), schema)
-
-
-def spread(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound, so pages must reach every core.
-
-    A large input already arrives in many scan splits; a small one (one file,
-    one row group) would be parsed by a single task, so it is hash-spread by
-    URL over the cluster's default parallelism first.
-    """
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= parallelism:
-        return pages
-    return pages.repartition(parallelism, "page_url")
+    return src.mapInArrow(lambda it: _parse_batches(it, mode, carry, whole_if_none), schema)

@@ -41,7 +41,7 @@ def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return box_scores.page_rows(inputs.fitted_pages(spark, data_dir))
+    return box_scores.page_rows(box_scores.fit_tables(inputs.parsed_pages(spark, data_dir)))
 
 
 def game_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def run_build_games(spark: SparkSession, data_dir: str, out_dir: str,
     # Only pages of scheduled games are parsed (a semi-join before the Python stage).
     wanted = sched.select(F.col("game_url").alias("page_url"))
     pages = latest_good_pages(game_pages).join(wanted, "page_url", "left_semi")
-    fitted = box_scores.fit_tables(parse_pages(pages))
+    fitted = box_scores.fit_tables(parse_pages(pages, only_tables=box_scores.TABLE_IDS))
     games = build_games_from(sched, fitted)
     games_path = os.path.join(out_dir, "games")
     write_games(games, games_path)

@@ -23,7 +23,10 @@ def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return box_scores.fit_tables(parsed_pages(spark, data_dir))
+    """Fitted tables of the chosen copies, reading only the tables game
+    records use (plus every table of a page where none of those survives)."""
+    pages = latest_good_pages(read_table(spark, data_dir, "game_pages"))
+    return box_scores.fit_tables(parse_pages(pages, only_tables=box_scores.TABLE_IDS))
 
 
 def fixture_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,21 @@ from pyspark.sql import functions as F
 TABLE_TAG = r"(?i)<table[\s>/]"
 
 
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Parsing pages is CPU-bound, so the bodies must reach every core.
+
+    ``scan`` must be a plain scan of the fetch table (no shuffle below it), so
+    counting its partitions runs nothing.  A large table already arrives in
+    many splits and is left as it is; a small one (a single row group) is
+    spread by the unique fetch id over the default parallelism, which keeps a
+    URL with many copies from landing in one task.
+    """
+    parallelism = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= parallelism:
+        return scan
+    return scan.repartition(parallelism, "fetch_id")
+
+
 def good_fetch(df: DataFrame) -> DataFrame:
     return df.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
@@ -43,7 +58,7 @@ def latest_good_pages(game_pages: DataFrame) -> DataFrame:
         F.col("html").isNotNull().alias("has_html"),
     ).where((F.col("http_status") == 200) & F.col("has_html"))
     chosen = _pick_latest(narrow).select(F.col("pick.fetch_id").alias("fetch_id"))
-    bodies = good_fetch(game_pages).select("fetch_id", "page_url", "fetched_at", "html")
+    bodies = spread_scan(good_fetch(game_pages).select("fetch_id", "page_url", "fetched_at", "html"))
     return bodies.join(chosen, "fetch_id", "left_semi")
 
 
@@ -73,6 +88,5 @@ def latest_season_pages(season_pages: DataFrame) -> DataFrame:
     """The latest copy of each season schedule page (ties to the larger fetch_id)."""
     picks = _pick_latest(season_pages.select("page_url", "fetched_at", "fetch_id"))
     chosen = picks.select(F.col("pick.fetch_id").alias("fetch_id"))
-    return season_pages.select("fetch_id", "page_url", "fetched_at", "html").join(
-        chosen, "fetch_id", "left_semi"
-    )
+    bodies = spread_scan(season_pages.select("fetch_id", "page_url", "fetched_at", "html"))
+    return bodies.join(chosen, "fetch_id", "left_semi")

@@ -221,6 +221,25 @@ def test_game_records_merge_parts(spark, game_page):
     assert (o["home_score"], o["roof"], o["home_total_yds"], o["home_drives"]) == (3, None, None, 0)
 
 
+def test_records_read_only_their_tables_but_keep_pages_with_other_valid_tables(spark, game_page):
+    bad_scoring = "<table id='scoring'><thead><tr><th data-stat='a'>A</th></tr></thead><tbody><tr><td>1</td></tr><tr><td>1</td><td>2</td></tr></tbody></table>"
+    pages = {
+        "g": game_page + table("pbp", ["quarter", "detail"], [["1", "kick"]]),
+        "pbp_only": page(bad_scoring, table("pbp", ["quarter", "detail"], [["1", "kick"]])),
+        "nothing_valid": page(bad_scoring),
+    }
+    df = spark.createDataFrame([(u, i, h) for i, (u, h) in enumerate(pages.items())],
+                               "page_url string, fetch_id bigint, html string")
+    cut = box_scores.fit_tables(parse_pages(df, only_tables=box_scores.TABLE_IDS))
+    whole = box_scores.fit_tables(parse_pages(df))
+    cols = ["page_url", "home_score", "away_score", "roof", "home_pass_yards", "home_drives", "vis_drives"]
+    assert sorted(box_scores.game_records(cut).select(*cols).collect()) == \
+        sorted(box_scores.game_records(whole).select(*cols).collect())
+    assert {r.page_url for r in box_scores.game_records(cut).collect()} == {"g", "pbp_only"}
+    tables_of_g = {r.table_id for r in box_scores.page_tables(parse_pages(df, only_tables=["scoring"])).collect() if r.page_url == "g"}
+    assert tables_of_g == {"scoring"}
+
+
 # ---------------------------------------------------------------------------
 # Schedule pages
 
