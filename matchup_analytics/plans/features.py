@@ -16,9 +16,14 @@ from ..sources.tables import read_table
 from . import inputs
 
 
+LOG_SHOWN = ["game_url", "season", "date", "home_team", "spread", "home_possession_pct"]
+
+
 def read_game_log(spark: SparkSession, data_dir: str, first_season: int = 2010,
                   last_season: int = 2024) -> DataFrame:
-    return log_io.read_game_log(read_table(spark, data_dir, "game_log"), first_season, last_season)
+    """Stored rows of a season range with NaN as null and dates as DATE (all columns)."""
+    df = log_io.read_game_log(read_table(spark, data_dir, "game_log"), first_season, last_season)
+    return df.select(*LOG_SHOWN, *[c for c in df.columns if c not in LOG_SHOWN])
 
 
 def available_seasons(spark: SparkSession, data_dir: str, start: int = 2010, end: int = 2024) -> DataFrame:
@@ -134,16 +139,16 @@ def interaction_terms(spark: SparkSession, data_dir: str, n: int = N_GAMES) -> D
 
 GAME_FEATURE_COLUMNS = [
     "game_url", "point_differential",
-    "home_ypp", "away_ypp", "home_completion_pct", "away_completion_pct",
+    "home_historical_win_pct", "away_historical_points_for", "home_strength_of_schedule",
+    "away_sack_differential", "home_ypp", "away_interaction_term",
+    "away_ypp", "home_completion_pct", "away_completion_pct",
     "home_critical_down_rate", "away_critical_down_rate",
     "home_turnover_differential", "away_turnover_differential",
-    "home_historical_win_pct", "away_historical_win_pct",
-    "home_historical_points_for", "home_historical_points_against",
-    "away_historical_points_for", "away_historical_points_against",
-    "home_strength_of_schedule", "away_strength_of_schedule",
-    "home_interaction_term", "away_interaction_term",
+    "away_historical_win_pct",
+    "home_historical_points_for", "home_historical_points_against", "away_historical_points_against",
+    "away_strength_of_schedule", "home_interaction_term",
     "home_sacks_per_game", "home_sacks_against_per_game", "home_sack_differential",
-    "away_sacks_per_game", "away_sacks_against_per_game", "away_sack_differential",
+    "away_sacks_per_game", "away_sacks_against_per_game",
     "home_defense_ypp", "away_defense_ypp",
 ]
 

@@ -60,8 +60,14 @@ def possession_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_scores.possession_share(inputs.fitted_pages(spark, data_dir))
 
 
+def _shown_first(df: DataFrame, shown) -> DataFrame:
+    return df.select(*shown, *[c for c in df.columns if c not in shown])
+
+
 def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return box_scores.team_stats(inputs.fitted_pages(spark, data_dir))
+    return _shown_first(box_scores.team_stats(inputs.fitted_pages(spark, data_dir)), [
+        "page_url", "home_rush_attempts", "away_rush_attempts", "home_pass_yards", "away_pass_yards",
+        "home_third_down_attempts", "away_sacked", "home_turnovers"])
 
 
 def final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +83,8 @@ def starter_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return box_scores.game_records(inputs.fitted_pages(spark, data_dir))
+    return _shown_first(box_scores.game_records(inputs.fitted_pages(spark, data_dir)), [
+        "page_url", "home_score", "away_score", "roof", "spread", "home_total_yds", "vis_drives", "starters"])
 
 
 # ---------------------------------------------------------------------------
@@ -197,10 +204,16 @@ def build_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_games(spark, paths["games"])
 
 
+GAME_SHOWN = [
+    "game_url", "season", "week", "date", "home_team", "away_team", "home_score", "away_score", "roof",
+    "surface", "spread", "favored_team", "vegas_total", "attendance", "home_possession_pct",
+    "away_possession_pct", "home_rush_yards", "away_rush_yards", "home_pass_attempts", "away_pass_attempts",
+    "home_drives", "vis_drives",
+]
+
+
 def read_games(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    order = ["game_url", *SCHEDULE_FIELDS]
-    return df.select(*order, *[c for c in df.columns if c not in order])
+    return _shown_first(spark.read.parquet(path), GAME_SHOWN)
 
 
 def built_games(spark: SparkSession, data_dir: str) -> DataFrame:

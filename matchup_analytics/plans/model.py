@@ -22,8 +22,13 @@ def training_rows(spark: SparkSession, data_dir: str, n: int = N_GAMES,
     return mdl.training_set(game_features_from(games, n))
 
 
+TRAINING_SHOWN = ["game_url", "home_ypp", "away_defense_ypp", "home_sack_differential", "label"]
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_rows(spark, data_dir).drop("row_key")
+    """The 18 features as doubles and the label, complete rows only."""
+    df = training_rows(spark, data_dir).drop("row_key")
+    return df.select(*TRAINING_SHOWN, *[c for c in df.columns if c not in TRAINING_SHOWN])
 
 
 def _stable(df: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -44,10 +42,11 @@ def available_seasons(game_log: DataFrame, start: int = 2010, end: int = 2024) -
 
 
 def week_range_path(root: str, start_week: int | None, end_week: int | None) -> str:
-    """Week-range writes go to their own folder, never over the season table."""
+    """Week-range writes go to their own folder beside the season table (never
+    inside it, where partition discovery would read it as part of the table)."""
     lo = start_week or 0
     hi = end_week or 0
-    return os.path.join(root, f"weeks_{lo}-{hi}")
+    return f"{root.rstrip('/')}_weeks_{lo}-{hi}"
 
 
 def write_games(

@@ -76,7 +76,13 @@ def latest_page_copy(game_pages: DataFrame) -> DataFrame:
         F.col("pick.fetch_id").alias("fetch_id"),
         F.col("pick.fetched_at").alias("fetched_at"),
     )
-    tables = good_fetch(game_pages).select("fetch_id", has_table().alias("has_tables"))
+    # The table test reads whole bodies, so it runs on the chosen copies only:
+    # the semi-join filters the bodies before the expression is evaluated.
+    tables = (
+        good_fetch(game_pages).select("fetch_id", "html")
+        .join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+        .select("fetch_id", has_table().alias("has_tables"))
+    )
     return (
         chosen.join(tables, "fetch_id", "inner")
         .join(counts, "page_url", "inner")
