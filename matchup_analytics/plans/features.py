@@ -12,6 +12,7 @@ from ..operators import features as feat
 from ..operators import history as hist
 from ..session import scratch_path, stage_table
 from ..sources import game_log as log_io
+from ..sources.csv_files import read_games_csv, write_csv
 from ..sources.tables import read_table
 from . import inputs
 
@@ -45,6 +46,16 @@ def write_games(spark: SparkSession, data_dir: str, first_season: int = 2012,
     return spark.read.parquet(root).groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def game_log_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the stored rows as CSV (one folder per season) and reads them
+    back, typed like the stored table: the interchange path for game files."""
+    rows = read_game_log(spark, data_dir)
+    root = os.path.join(scratch_path(spark, "game_log_csv"), "games")
+    write_csv(rows, root)
+    back = read_games_csv(spark, root, typed_like=rows)
+    return back.select(*rows.columns)
+
+
 # ---------------------------------------------------------------------------
 # Per-game projections
 
