@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stage_table
+
 URL_CODE = r"/boxscores/[0-9]{8}0([A-Za-z0-9]+)\.htm$"
 
 
@@ -59,66 +59,78 @@ def renamed_team_links(games: DataFrame, team_codes: DataFrame) -> DataFrame:
     )
 
 
-def connected_groups(games: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Teams labelled by the connected group of clubs they play (a league).
-
-    Minimum-label propagation over the team graph, one join per round until
-    no label changes; the graph has one edge per pair of teams that met.
-    """
-    edges = games.select(F.col("home_team").alias("a"), F.col("away_team").alias("b")).distinct()
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = edges.select(F.col("a").alias("team")).distinct().withColumn("group", F.col("team"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        proposals = edges.join(labels.withColumnRenamed("team", "b"), "b").groupBy("a").agg(
-            F.min("group").alias("g"))
-        updated = labels.join(proposals.withColumnRenamed("a", "team"), "team", "left").select(
-            "team", F.least("group", F.coalesce("g", "group")).alias("group"))
-        changed = updated.join(labels.withColumnRenamed("group", "old"), "team").where(
-            F.col("group") != F.col("old")).limit(1).count()
-        labels = updated.checkpoint(eager=True)
-        if changed == 0:
-            break
-    return labels
-
-
-RATING_SCHEMA = (
-    "team string, date date, game_url string, rating_before double, rating_after double, games bigint"
-)
-
-
-def _elo_group(k: float, home_edge: float, start: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["date", "game_url", "row_key"], kind="mergesort")
-        ratings: dict[str, float] = {}
-        counts: dict[str, int] = {}
-        out = []
-        for row in pdf.itertuples(index=False):
-            h, a = row.home_team, row.away_team
-            rh, ra = ratings.get(h, start), ratings.get(a, start)
-            if pd.isna(row.home_score) or pd.isna(row.away_score):
-                continue
-            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh - home_edge) / 400.0))
-            result = 1.0 if row.home_score > row.away_score else (0.5 if row.home_score == row.away_score else 0.0)
-            delta = k * (result - expected)
-            ratings[h], ratings[a] = rh + delta, ra - delta
-            counts[h] = counts.get(h, 0) + 1
-            counts[a] = counts.get(a, 0) + 1
-            out.append((h, row.date, row.game_url, rh, rh + delta, counts[h]))
-            out.append((a, row.date, row.game_url, ra, ra - delta, counts[a]))
-        return pd.DataFrame(out, columns=["team", "date", "game_url", "rating_before", "rating_after", "games"]) \
-            .astype({"rating_before": np.float64, "rating_after": np.float64, "games": np.int64})
-    return run
-
-
-def team_rating_history(games: DataFrame, groups: DataFrame, k: float = 20.0,
-                        home_edge: float = 50.0, start: float = 1500.0) -> DataFrame:
-    """Elo ratings per team and game, updated game by game in date order.
-
-    Ratings are sequential only within a group of clubs that play each other,
-    so each group is one ``applyInPandas`` task and groups run in parallel.
+RATING_COLUMNS = ["team", "season", "date", "game_url", "opponent", "rating_before", "rating_after", "games"]
+
+
+def _rating_views(games: DataFrame) -> DataFrame:
+    """Both teams' view of every scored game: result 1, 0.5 or 0, and the
+    home-field side."""
+    scored = games.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+                         & F.col("date").isNotNull())
+    res = F.when(F.col("home_score") > F.col("away_score"), 1.0).when(
+        F.col("home_score") == F.col("away_score"), 0.5).otherwise(0.0)
+    views = []
+    for side, other, result, home in (("home", "away", res, 1.0), ("away", "home", 1.0 - res, -1.0)):
+        views.append(F.struct(
+            F.col(f"{side}_team").alias("team"), F.col(f"{other}_team").alias("opponent"),
+            result.alias("result"), F.lit(home).alias("home_side"),
+        ))
+    return scored.select("season", "date", "game_url", F.inline(F.array(*views)))
+
+
+def _store_ratings(df: DataFrame) -> DataFrame:
+    return stage_table(df, "ratings")
+
+
+def team_rating_history(games: DataFrame, k: float = 20.0, home_edge: float = 50.0, start: float = 1500.0,
+                        carry: float = 0.75, materialize=None) -> DataFrame:
+    """Elo ratings per team and game, with each season as a rating period.
+
+    ``games`` holds one row per game.  Within a season a team's rating moves
+    after every game by k * (result - expected), where the expected result
+    comes from both teams' ratings at the start of the season plus
+    ``home_edge`` points for the home side; the rating path is a running sum
+    per team, so a season is one window job however many teams play.  Between
+    seasons ratings regress toward ``start`` by the factor ``carry``.  Only
+    the season loop runs on the driver (one job per season, bounded by the
+    calendar).  Each season's results and the carried ratings are written to
+    the checkpoint folder (``materialize``, by default ``stage_table``), so the
+    plan of a season never contains the seasons before it.
+    A team is its exact name, so a renamed club starts afresh.
     """
-    g = groups.select(F.col("team").alias("home_team"), "group")
-    rows = games.select("game_url", "row_key", "date", "home_team", "away_team", "home_score", "away_score") \
-        .join(g, "home_team", "inner")
-    return rows.groupBy("group").applyInPandas(_elo_group(k, home_edge, start), RATING_SCHEMA)
+    materialize = materialize or _store_ratings
+    views = _rating_views(games)
+    seasons = [r.season for r in views.select("season").distinct().orderBy("season").collect()]
+    spark = games.sparkSession
+    ratings = spark.createDataFrame([], "team string, rating double")
+    per_season = []
+    for season in seasons:
+        rows = views.where(F.col("season") == season)
+        own = ratings.select("team", F.col("rating").alias("r_team"))
+        opp = ratings.select(F.col("team").alias("opponent"), F.col("rating").alias("r_opp"))
+        rows = rows.join(own, "team", "left").join(opp, "opponent", "left").withColumns({
+            "r_team": F.coalesce("r_team", F.lit(start)),
+            "r_opp": F.coalesce("r_opp", F.lit(start)),
+        })
+        diff = F.col("r_team") - F.col("r_opp") + F.col("home_side") * F.lit(home_edge)
+        expected = 1.0 / (1.0 + F.pow(F.lit(10.0), -diff / 400.0))
+        rows = rows.withColumn("delta", F.lit(k) * (F.col("result") - expected))
+        path = Window.partitionBy("team").orderBy("date", "game_url").rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumns({
+            "rating_after": F.col("r_team") + F.sum("delta").over(path),
+            "games": F.count(F.lit(1)).over(path),
+        }).withColumn("rating_before", F.col("rating_after") - F.col("delta"))
+        done = materialize(rows.select(*RATING_COLUMNS))
+        per_season.append(done)
+        ends = done.groupBy("team").agg(
+            F.max_by("rating_after", F.struct("date", "game_url")).alias("end"))
+        regressed = ends.select("team", (F.lit(start) + F.lit(carry) * (F.col("end") - F.lit(start))).alias("rating"))
+        ratings = materialize(
+            ratings.join(regressed.select("team"), "team", "left_anti").unionByName(regressed))
+    if not per_season:
+        return spark.createDataFrame([], "team string, season int, date date, game_url string, opponent string, "
+                                         "rating_before double, rating_after double, games bigint")
+    out = per_season[0]
+    for df in per_season[1:]:
+        out = out.unionByName(df)
+    return out

@@ -7,10 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import history as hist
 from ..operators import reports as rep
 from ..operators import teams
-from ..session import checkpoint_root, scratch_path
+from ..session import scratch_path, stage_table
 from ..sources.game_log import write_games
 from ..sources.tables import read_table
 from . import inputs
@@ -67,11 +66,10 @@ def renamed_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elo ratings per team and game over the deduplicated game log."""
-    checkpoint_root(spark)
-    games = hist.with_row_key(rep.one_row_per_game(inputs.game_log(spark, data_dir)))
-    groups = teams.connected_groups(games)
-    return teams.team_rating_history(games, groups)
+    """Elo ratings per team and game over the deduplicated game log, one
+    rating period per season."""
+    games = stage_table(rep.one_row_per_game(inputs.game_log(spark, data_dir)), "rating_games")
+    return teams.team_rating_history(games)
 
 
 # ---------------------------------------------------------------------------
