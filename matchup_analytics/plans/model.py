@@ -6,7 +6,7 @@ import json
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import FEATURES, FOLD_SEED, N_FOLDS, N_GAMES, RIDGE_ALPHA
@@ -85,6 +85,28 @@ def load_model(spark: SparkSession, path: str):
     return pipeline, meta["features"], int(meta["n_games"])
 
 
+def _training_with_drop_count(spark: SparkSession, data_dir: str, n: int):
+    """Stored training rows of seasons 2010-2024 and the number of feature
+    rows dropped for missing values, counted while the rows are written."""
+    games = inputs.game_log(spark, data_dir).where(F.col("season").between(2010, 2024))
+    seen = Observation("feature_rows")
+    feats = game_features_from(games, n).observe(seen, F.count(F.lit(1)).alias("rows"))
+    train = _stable(mdl.training_set(feats))
+    kept = train.count()
+    return train, int(seen.get["rows"]) - kept
+
+
+def run_fit_model(spark: SparkSession, data_dir: str, out_dir: str, n: int = N_GAMES,
+                  alpha: float = RIDGE_ALPHA, train: DataFrame | None = None) -> str:
+    """Fits the ridge model on all training rows and saves it with its
+    feature order and n; returns the model folder."""
+    if train is None:
+        train, _ = _training_with_drop_count(spark, data_dir, n)
+    path = os.path.join(out_dir, "model")
+    save_model(mdl.fit_ridge(train, FEATURES, alpha), path, FEATURES, n, alpha)
+    return path
+
+
 def run_train_spread_model(spark: SparkSession, data_dir: str, out_dir: str, n: int = N_GAMES,
                            alpha: float = RIDGE_ALPHA, k: int = N_FOLDS, seed: int = FOLD_SEED) -> dict:
     """The training job.
@@ -93,18 +115,12 @@ def run_train_spread_model(spark: SparkSession, data_dir: str, out_dir: str, n:
     is recorded), seeded five-fold cross-validation, a ridge fit on all rows,
     the least-squares report and the saved model.
     """
-    games = inputs.game_log(spark, data_dir)
-    feats = game_features_from(games, n)
-    train = _stable(mdl.training_set(feats))
+    train, dropped = _training_with_drop_count(spark, data_dir, n)
     folded = _stable(mdl.kfold_assign(train, k, seed))
-    metrics = mdl.cross_validate(folded, alpha, k=k)
-    model = mdl.fit_ridge(train, FEATURES, alpha)
-    ols = mdl.feature_importance(mdl.ols_inference(spark, train))
-    paths = {name: os.path.join(out_dir, name) for name in ("model", "cv_metrics", "coefficients", "report")}
-    save_model(model, paths["model"], FEATURES, n, alpha)
-    metrics.write.mode("overwrite").parquet(paths["cv_metrics"])
-    ols.write.mode("overwrite").parquet(paths["coefficients"])
-    dropped = feats.count() - train.count()
+    paths = {name: os.path.join(out_dir, name) for name in ("cv_metrics", "coefficients", "report")}
+    mdl.cross_validate(folded, alpha, k=k).write.mode("overwrite").parquet(paths["cv_metrics"])
+    paths["model"] = run_fit_model(spark, data_dir, out_dir, n, alpha, train=train)
+    mdl.feature_importance(mdl.ols_inference(spark, train)).write.mode("overwrite").parquet(paths["coefficients"])
     spark.createDataFrame([(int(train.count()), int(dropped))], "rows bigint, dropped_for_missing bigint") \
         .write.mode("overwrite").parquet(paths["report"])
     return paths

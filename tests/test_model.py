@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import numpy as np
 import pytest
 
 from matchup_analytics.config import FEATURE_TWINS, FEATURES
 from matchup_analytics.operators import model as mdl
+from matchup_analytics.plans import features
 from matchup_analytics.plans import model as plans
 
 
@@ -116,3 +118,16 @@ def test_saved_model_predicts_the_same(spark, sf_dir):
     assert rows
     assert all(r.prediction == pytest.approx(r.reloaded_prediction, abs=1e-9) for r in rows)
     assert {r.n_games for r in rows} == {10}
+
+
+def test_training_job_writes_every_output(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="train-")
+    paths = plans.run_train_spread_model(spark, sf_dir, out)
+    report = spark.read.parquet(paths["report"]).first()
+    feature_rows = features.game_features(spark, sf_dir).count()
+    assert report.rows == plans.training_set(spark, sf_dir).count()
+    assert report.dropped_for_missing == feature_rows - report.rows
+    assert spark.read.parquet(paths["cv_metrics"]).count() == 6
+    assert spark.read.parquet(paths["coefficients"]).count() == len(FEATURES) + 1
+    pipeline, names, n = plans.load_model(spark, paths["model"])
+    assert names == FEATURES and n == 10
