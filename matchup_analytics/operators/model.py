@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 from ..config import FEATURES, FOLD_SEED, N_FOLDS, RIDGE_ALPHA
 from ..functions.stats import t_two_sided_p
+from ..session import stage_table
 
 LABEL = "label"
-# Buckets used to give every row an exact position in a seeded random order.
+# Buckets used to give every row an exact position in a seeded random order:
+# at least this many, and enough that a bucket holds at most ROWS_PER_BUCKET rows.
 ORDER_BUCKETS = 256
+ROWS_PER_BUCKET = 1_000_000
 
 
 def training_set(features: DataFrame, feature_cols=FEATURES, label_col: str = "point_differential",
@@ -42,27 +45,57 @@ def dropped_rows(features: DataFrame, training: DataFrame) -> int:
     return features.count() - training.count()
 
 
-def kfold_assign(training: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED) -> DataFrame:
+def kfold_assign(training: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED, buckets: int | None = None) -> DataFrame:
     """Each row gets one fold in 0..k-1; fold sizes differ by at most one.
 
-    Rows are put in a seeded random order (a hash of seed and row content) and
-    dealt round-robin.  The order is built without a global sort: rows are
-    spread over hash buckets, numbered inside their bucket, and offset by the
-    sizes of the earlier buckets (a table of ``ORDER_BUCKETS`` counts).
+    Rows are put in a seeded random order (a hash of seed and row content)
+    and dealt round-robin, copies of one row on consecutive positions.  No
+    step sorts or numbers a large group in one task:
+
+    * copies are counted per content hash first (map-side partial
+      aggregation, so a row stored a million times becomes one count);
+    * distinct hashes are ordered inside hash buckets (as many as needed for
+      at most ``ROWS_PER_BUCKET`` each) and offset by the sizes of the earlier
+      buckets, a table with one row per bucket;
+    * each copy's index among its copies comes from per-(hash, input
+      partition) counts plus a row number inside one input partition.
+
+    Copies are identical, so which copy gets which of its folds does not
+    matter; the multiset of (row, fold) pairs is fixed by the seed.  The
+    rows, with their input partition and row ids, are written once to the
+    checkpoint folder so that every branch of the plan sees the same ids.
     """
     key_cols = [c for c in ("game_url", "row_key") if c in training.columns]
     h = F.xxhash64(F.lit(seed), *key_cols, *[F.col(c) for c in FEATURES if c in training.columns])
-    ranked = training.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(ORDER_BUCKETS)))
-    ranked = ranked.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_b").orderBy("_h")) - 1
-    )
-    sizes = ranked.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    rows = stage_table(
+        training.withColumns({"_h": h, "_pid": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
+        "fold_rows")
+    if buckets is None:
+        buckets = max(ORDER_BUCKETS, -(-rows.count() // ROWS_PER_BUCKET))
+    # Start of every distinct content in the seeded order.
+    copies = rows.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    within = Window.partitionBy("_b").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    copies = copies.withColumn("_in_b", F.coalesce(F.sum("_c").over(within), F.lit(0)))
+    sizes = copies.groupBy("_b").agg(F.sum("_c").alias("_n"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_b", "_off")
-    # The offsets table has at most ORDER_BUCKETS rows, so broadcasting it is safe.
-    out = ranked.join(F.broadcast(offsets), "_b")
-    return out.withColumn("fold", F.pmod(F.col("_off") + F.col("_r"), F.lit(k)).cast("int")).drop("_h", "_b", "_r", "_off")
+    # The offsets table has one row per bucket (bounded above), so broadcasting it is safe.
+    starts = copies.join(F.broadcast(offsets), "_b").select("_h", (F.col("_off") + F.col("_in_b")).alias("_start"))
+    # Index of each copy among the copies of its content.
+    per_part = rows.groupBy("_h", "_pid").agg(F.count(F.lit(1)).alias("_pc"))
+    before = Window.partitionBy("_h").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.withColumn("_pbefore", F.coalesce(F.sum("_pc").over(before), F.lit(0))).drop("_pc")
+    local = Window.partitionBy("_h", "_pid").orderBy("_id")
+    out = (
+        rows.withColumn("_local", F.row_number().over(local) - 1)
+        .join(per_part, ["_h", "_pid"])
+        .join(starts, "_h")
+    )
+    position = F.col("_start") + F.col("_pbefore") + F.col("_local")
+    return out.withColumn("fold", F.pmod(position, F.lit(k)).cast("int")).drop(
+        "_h", "_pid", "_id", "_local", "_pbefore", "_start")
 
 
 def ridge_reg_param(training: DataFrame, alpha: float = RIDGE_ALPHA, label: str = LABEL) -> float:

@@ -7,6 +7,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matchup_analytics.config import FEATURE_TWINS, FEATURES
 from matchup_analytics.operators import model as mdl
@@ -131,3 +132,15 @@ def test_training_job_writes_every_output(spark, sf_dir):
     assert spark.read.parquet(paths["coefficients"]).count() == len(FEATURES) + 1
     pipeline, names, n = plans.load_model(spark, paths["model"])
     assert names == FEATURES and n == 10
+
+
+def test_folds_spread_many_copies_of_one_row(training):
+    hot = training.limit(1).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(600)))).drop("_copy")
+    folded = mdl.kfold_assign(training.unionByName(hot))
+    sizes = [r["count"] for r in folded.groupBy("fold").count().collect()]
+    assert sum(sizes) == training.count() + 600 and max(sizes) - min(sizes) <= 1
+    first = hot.first()
+    per_fold = folded.where((F.col("game_url") == first.game_url) & (F.col("row_key") == first.row_key)) \
+        .groupBy("fold").count().collect()
+    counts = sorted(r["count"] for r in per_fold)
+    assert len(counts) == 5 and counts[-1] - counts[0] <= 1
