@@ -37,8 +37,10 @@ def test_html_stage_is_the_only_python_in_ingest(spark, sf_dir):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_history_uses_group_limit_before_the_shuffle(spark, sf_dir):
-    text = plan_text(features.historical_win_pct(spark, sf_dir))
+@pytest.mark.parametrize("query", [features.historical_win_pct, predict.recent_games, predict.team_form],
+                         ids=lambda f: f.__name__)
+def test_latest_rows_use_a_group_limit_before_the_shuffle(spark, sf_dir, query):
+    text = plan_text(query(spark, sf_dir))
     assert "WindowGroupLimit" in text
 
 
