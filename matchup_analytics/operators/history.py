@@ -292,6 +292,10 @@ def interaction_terms(games: DataFrame, n: int = N_GAMES) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The cascade of the feature table
 
+# Game columns the history stages read.
+HISTORY_INPUTS = ["game_url", "row_key", "date", "season", "home_team", "away_team",
+                  "home_score", "away_score", "home_sacked", "away_sacked"]
+
 HISTORY_COLUMNS = [
     "historical_win_pct", "historical_points_for", "historical_points_against",
     "strength_of_schedule", "interaction_term",
@@ -316,8 +320,14 @@ def history_cascade(games: DataFrame, n: int = N_GAMES, materialize=_keep) -> Da
     ``materialize`` is applied to each stage's survivors and to its small
     per-(team, date) history table; pass a function that writes them out
     (``session.stage_table``) to make each stage read stored tables instead.
+
+    The stages carry only the columns history needs; the values go back to
+    the full game rows at the end, joined on (game_url, row_key) from one row
+    per key (copies of a row share their values), so each stored row is
+    joined once.
     """
-    g0 = with_row_key(games)
+    full = with_row_key(games)
+    g0 = full.select(*[c for c in HISTORY_INPUTS if c in full.columns])
 
     def stage(g, values, tail_cols, cols, required=None, prepare=None):
         per_day = materialize(_stage(g, n, values, tail_cols, prepare))
@@ -334,4 +344,6 @@ def history_cascade(games: DataFrame, n: int = N_GAMES, materialize=_keep) -> Da
     }))
     g4 = stage(g3, sack_values(n), ["sacks_made", "sacks_allowed"],
                ["sacks_per_game", "sacks_against_per_game", "sack_differential"])
-    return g4
+    values = [f"{s}_{c}" for c in HISTORY_COLUMNS for s in ("home", "away")]
+    per_key = g4.groupBy("game_url", "row_key").agg(*[F.first(c).alias(c) for c in values])
+    return full.join(per_key, ["game_url", "row_key"], "inner")
