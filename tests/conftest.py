@@ -78,10 +78,10 @@ def _norm(v):
         v = v.to_pydatetime()
     if isinstance(v, datetime.datetime):
         return v.date() if v.time() == datetime.time(0) else v
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
