@@ -31,7 +31,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*TRAINING_SHOWN, *[c for c in df.columns if c not in TRAINING_SHOWN])
 
 
-def _stable(df: DataFrame) -> DataFrame:
+def store_rows(df: DataFrame) -> DataFrame:
     """Cuts the lineage of a frame that several fits read: a table written to
     the shared checkpoint folder, which survives lost executors."""
     return stage_table(df, "training_rows")
@@ -46,13 +46,13 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _stable(training_rows(spark, data_dir))
+    train = store_rows(training_rows(spark, data_dir))
     model = mdl.fit_ridge(train)
     return mdl.regression_metrics(model.transform(train)).select("rows", "mse", "mae", "r2")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    folded = _stable(mdl.kfold_assign(training_rows(spark, data_dir)))
+    folded = store_rows(mdl.kfold_assign(training_rows(spark, data_dir)))
     return mdl.cross_validate(folded)
 
 
@@ -91,7 +91,7 @@ def _training_with_drop_count(spark: SparkSession, data_dir: str, n: int):
     games = inputs.game_log(spark, data_dir).where(F.col("season").between(2010, 2024))
     seen = Observation("feature_rows")
     feats = game_features_from(games, n).observe(seen, F.count(F.lit(1)).alias("rows"))
-    train = _stable(mdl.training_set(feats))
+    train = store_rows(mdl.training_set(feats))
     kept = train.count()
     return train, int(seen.get["rows"]) - kept
 
@@ -116,7 +116,7 @@ def run_train_spread_model(spark: SparkSession, data_dir: str, out_dir: str, n:
     the least-squares report and the saved model.
     """
     train, dropped = _training_with_drop_count(spark, data_dir, n)
-    folded = _stable(mdl.kfold_assign(train, k, seed))
+    folded = store_rows(mdl.kfold_assign(train, k, seed))
     paths = {name: os.path.join(out_dir, name) for name in ("cv_metrics", "coefficients", "report")}
     mdl.cross_validate(folded, alpha, k=k).write.mode("overwrite").parquet(paths["cv_metrics"])
     paths["model"] = run_fit_model(spark, data_dir, out_dir, n, alpha, train=train)
@@ -137,7 +137,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows: game_url, prediction (in-memory model), reloaded_prediction, n_games.
     """
-    train = _stable(training_rows(spark, data_dir))
+    train = store_rows(training_rows(spark, data_dir))
     model = mdl.fit_ridge(train)
     path = scratch_path(spark, "model_roundtrip")
     save_model(model, path)
@@ -159,7 +159,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, n: int = N_GAMES,
     """
     games = inputs.game_log(spark, data_dir)
     feats = game_features_from(games, n, extra=("season",))
-    train = _stable(mdl.training_set(feats, keep=("game_url", "row_key", "season")))
+    train = store_rows(mdl.training_set(feats, keep=("game_url", "row_key", "season")))
     stats = mdl.gram_by(train, "season")
     seasons = sorted(stats)
     coefs, train_rows = {}, {}

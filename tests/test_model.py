@@ -18,7 +18,7 @@ from matchup_analytics.plans import model as plans
 @pytest.fixture(scope="module")
 def training(spark, sf_dir):
     rows = plans.training_rows(spark, sf_dir)
-    return plans._stable(rows)
+    return plans.store_rows(rows)
 
 
 @pytest.fixture(scope="module")
