@@ -57,9 +57,9 @@ def _set_key(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))]))[0].astype(np.int64))
 
 
-def _bitmap(tokens: np.ndarray) -> bytes:
-    """One bit per shingle, in a power of two of at least 64 bits and as many as there are shingles."""
-    bits = np.zeros(max(64, 1 << (len(tokens) - 1).bit_length()), dtype=bool)
+def _bitmap(tokens: np.ndarray, room: int = 1) -> bytes:
+    """One bit per shingle, in a power of two of at least 64 bits and ``room`` for each shingle."""
+    bits = np.zeros(room * max(64, 1 << (len(tokens) - 1).bit_length()), dtype=bool)
     bits[(tokens >> np.uint64(20)) & np.uint64(len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -189,8 +189,8 @@ class Signatures:
         return counts
 
 
-def _may_link(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
-    """Marks the sets of a group that may link with another one of it."""
+def _may_link(sizes: np.ndarray, bitmaps: list[bytes], parts: np.ndarray, percent: int) -> np.ndarray:
+    """Marks the sets of a group that may link with one of another part."""
     order = np.argsort(sizes, kind="stable")
     marked = np.zeros(len(sizes), dtype=bool)
     widths = np.array([len(b) // 8 for b in bitmaps])[order]
@@ -199,43 +199,52 @@ def _may_link(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarr
         own = order[(widths == width) | (widths == 2 * width)]
         if len(own) > 1:
             bits = np.concatenate([_fold(np.frombuffer(bitmaps[i], np.uint64)[None, :], width) for i in own])
-            for side in Signatures(sizes[own], bits).pairs(percent):
-                marked[own[side]] = True
+            a, b = Signatures(sizes[own], bits).pairs(percent)
+            apart = parts[own[a]] != parts[own[b]]
+            marked[own[a[apart]]] = marked[own[b[apart]]] = True
     return marked
 
 
-def _meetings(sets: DataFrame, percent: int) -> DataFrame:
-    """token, set_key and members: groups of sets that share a first shingle and may link."""
-    postings = sets.select(F.explode("firsts").alias("token"), "set_key")
-
-    def distinct_groups(rows: DataFrame) -> DataFrame:
-        """Of groups with the same members, one token stays."""
-        groups = rows.groupBy("token").agg(
-            F.count("*").alias("members"), F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).alias("key")
-        )
-        groups = groups.where("members > 1").groupBy("members", "key").agg(F.min("token").alias("token"))
-        return groups.select("token", "members")
-
-    groups = stage_table(distinct_groups(postings), "shingle-groups")
-    members = postings.join(groups, "token")
-    # Large groups are copies of one text for the most part, and go on as they are.
-    large = members.where(F.col("members") > GROUP_SIZE).select("token", "set_key")
-    members = members.where(F.col("members") <= GROUP_SIZE).join(sets.select("set_key", "size", "bitmap"), "set_key")
+def _near_members(members: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``members`` whose set may link with one of another part in its bucket.
+
+    ``members`` has bucket, set_key, part, size and bitmap; the last two are dropped.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "token"):
-            tokens, sizes = table["token"].to_numpy(), table["size"].to_numpy()
+        for table in _whole_groups(batches, "bucket"):
+            buckets, parts, sizes = (table[c].to_numpy() for c in ("bucket", "part", "size"))
             bitmaps = table["bitmap"].to_pylist()
-            starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-            marked = np.zeros(len(tokens), dtype=bool)
-            for a, b in zip(starts, [*starts[1:], len(tokens)]):
-                marked[a:b] = _may_link(sizes[a:b], bitmaps[a:b], percent)
-            yield from table.select(["token", "set_key"]).filter(pa.array(marked)).to_batches()
+            starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
+            marked = np.zeros(len(buckets), dtype=bool)
+            for a, b in zip(starts, [*starts[1:], len(buckets)]):
+                marked[a:b] = _may_link(sizes[a:b], bitmaps[a:b], parts[a:b], percent)
+            yield from table.select(["bucket", "set_key", "part"]).filter(pa.array(marked)).to_batches()
 
-    near = members.select("token", "set_key", "size", "bitmap").repartition("token").sortWithinPartitions("token")
-    near = near.mapInArrow(run, "token long, set_key long").unionByName(large)
-    near = stage_table(near, "near-sets")
-    return stage_table(near.join(distinct_groups(near), "token"), "near-groups")
+    rows = members.select("bucket", "set_key", "part", "size", "bitmap")
+    rows = rows.repartition("bucket").sortWithinPartitions("bucket")
+    return rows.mapInArrow(run, "bucket long, set_key long, part long")
+
+
+def _distinct_groups(members: DataFrame) -> DataFrame:
+    """bucket and members (their number): of groups with the same members, one stays."""
+    groups = members.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).alias("key")
+    )
+    groups = groups.where("members > 1").groupBy("members", "key").agg(F.min("bucket").alias("bucket"))
+    return groups.select("bucket", "members")
+
+
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """bucket, set_key, part and members: sets that share a first shingle and may link."""
+    postings = sets.select(F.explode("firsts").alias("bucket"), "set_key", F.col("set_key").alias("part"))
+    groups = stage_table(_distinct_groups(postings), "shingle-groups")
+    members = postings.join(groups, "bucket")
+    # Large groups are copies of one text for the most part, and go on as they are.
+    large = members.where(F.col("members") > GROUP_SIZE).select("bucket", "set_key", "part")
+    small = members.where(F.col("members") <= GROUP_SIZE).join(sets.select("set_key", "size", "bitmap"), "set_key")
+    near = stage_table(_near_members(small, percent).unionByName(large), "near-sets")
+    return stage_table(near.join(_distinct_groups(near), "bucket"), "near-groups")
 
 
 def _links_in_group(keys: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -280,24 +289,29 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             columns = [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
-    rows = members.join(sets, "set_key").select("bucket", "set_key", "part", "shingles")
+    rows = members.join(sets.select("set_key", "shingles"), "set_key").select("bucket", "set_key", "part", "shingles")
     return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "a long, b long")
 
 
 def _near_sets(docs: DataFrame, sketches: DataFrame, near: DataFrame, n: int) -> DataFrame:
-    """The shingles of the sets that may link, each computed from one text."""
+    """Shingles, and bitmaps with more room, of the sets that may link, each computed from one text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = list(_shingle_sets(part.column("text"), n))
-                columns = [pa.array([_set_key(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["set_key", "shingles"])
+                columns = [
+                    pa.array([_set_key(s) for s in sets], pa.int64()),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([_bitmap(s, room=8) if len(s) else b"" for s in sets], pa.binary()),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["set_key", "size", "bitmap", "shingles"])
 
     wanted = sketches.join(near.select("set_key").distinct(), "set_key", "left_semi")
     first = wanted.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(first.select("doc_id").distinct(), "doc_id", "left_semi")
-    shingles = texts.select("text").mapInArrow(run, "set_key long, shingles array<long>")
+    shingles = texts.select("text").mapInArrow(run, "set_key long, size long, bitmap binary, shingles array<long>")
     # An id may stand for several texts; one row for each wanted set stays.
     found = shingles.join(first.select("set_key"), "set_key", "left_semi")
     return stage_table(found.dropDuplicates(["set_key"]), "near-shingles")
@@ -321,23 +335,27 @@ def link_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     # First every set meets the others of its largest group only.  Large groups are
     # dealt out, with one common member that can tie the shares together.
-    main = near.groupBy("set_key").agg(F.max(F.struct("members", "token")).alias("g")).select("set_key", "g.*")
-    common = main.groupBy("token").agg(F.min("set_key").alias("common"))
+    main = near.groupBy("set_key").agg(F.max(F.struct("members", "bucket")).alias("g")).select("set_key", "g.*")
+    common = main.groupBy("bucket").agg(F.min("set_key").alias("common"))
     shares = F.ceil(F.col("members") / GROUP_SIZE).cast("int")
     own = F.array(F.pmod(F.xxhash64("set_key"), shares.cast("long")).cast("int"))
     share = F.when(F.col("set_key") == F.col("common"), F.sequence(F.lit(0), shares - 1)).otherwise(own)
-    first = main.join(common, "token").select("token", "set_key", F.explode(share).alias("share"))
-    first = first.select(F.xxhash64("token", "share").alias("bucket"), "set_key", F.col("set_key").alias("part"))
+    first = main.join(common, "bucket").select("bucket", "set_key", F.explode(share).alias("share"))
+    first = first.select(F.xxhash64("bucket", "share").alias("bucket"), "set_key", F.col("set_key").alias("part"))
     links = stage_table(_links(first, shingles, percent), "links")
     known = stage_table(connected_components(links), "parts")
 
-    # Then all groups whose members aren't yet in one part, share against share.
-    part = F.coalesce("component", "set_key")
-    members = near.join(known.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("part", part)
-    divided = members.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    # Then all groups whose members aren't yet in one part, share against share.  The
+    # larger bitmaps rule out most sets that are similar, but not enough.
+    members = near.drop("part").join(known.withColumnRenamed("node", "set_key"), "set_key", "left")
+    members = members.withColumn("part", F.coalesce("component", "set_key"))
+    divided = members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
     mine = F.pmod(F.xxhash64("set_key"), shares.cast("long")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), shares - 1), lambda k: F.xxhash64("token", F.least(mine, k), F.greatest(mine, k)))
-    second = members.join(divided.select("token"), "token").select(F.explode(meets).alias("bucket"), "set_key", "part")
+    meets = F.transform(F.sequence(F.lit(0), shares - 1), lambda k: F.xxhash64("bucket", F.least(mine, k), F.greatest(mine, k)))
+    second = members.join(divided.select("bucket"), "bucket").select(F.explode(meets).alias("bucket"), "set_key", "part")
+    second = _near_members(second.join(shingles.select("set_key", "size", "bitmap"), "set_key"), percent)
+    second = stage_table(second, "near-sets")
+    second = second.join(_distinct_groups(second).select("bucket"), "bucket")
     more = _links(second, shingles, percent).unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
     parts = connected_components(more)
 
