@@ -26,8 +26,8 @@ from matchup_analytics.llm.text_arrays import mix, slices, texts_of
 from matchup_analytics.session import stage_table
 from matchup_analytics.sources.tables import read_table
 
-#: A shingle is frequent if it makes up this share of all; so there are a million at most.
-FREQUENT_SHARE = 1e-6
+#: A shingle is frequent if it makes up this share of all; so there are five million at most.
+FREQUENT_SHARE = 2e-7
 FREQUENT_LEAST = 20
 #: Groups above this size are dealt out over several tasks.
 GROUP_SIZE = 2000
@@ -91,8 +91,8 @@ def _frequent(docs: DataFrame, n: int) -> DataFrame:
 
 def _sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """doc_id, set_key, size, bitmap and first shingles (in the common order) of each text."""
-    rows = _frequent(docs, n).collect()  # bounded by 1 / FREQUENT_SHARE
-    frequent = docs.sparkSession.sparkContext.broadcast(np.sort(np.array([r.token for r in rows], dtype=np.int64).view(np.uint64)))
+    found = _frequent(docs, n).toArrow()["token"].to_numpy()  # 8 bytes each, at most 1 / FREQUENT_SHARE
+    frequent = docs.sparkSession.sparkContext.broadcast(np.sort(found.view(np.uint64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
