@@ -23,15 +23,16 @@ from ..functions.columns import parse_int, parse_number, round_half_even_exact
 
 def _fit_expr() -> str:
     """Headers fitted to the width of the first row: extra names are cut,
-    missing ones are Column_<i>; repeated names get suffixes _2, _3 in order."""
+    missing ones are Column_<i>; repeated names get the next free suffix from _2 on."""
     raw = (
         "transform(sequence(0, size(t.rows[0]) - 1), "
         "i -> coalesce(get(t.headers, i), concat('Column_', cast(i as string))))"
     )
     suffixed = (
-        f"transform({raw}, (h, i) -> if(i = 0, h, "
-        f"if(size(filter(slice({raw}, 1, i), x -> x = h)) = 0, h, "
-        f"concat(h, '_', cast(size(filter(slice({raw}, 1, i), x -> x = h)) + 1 as string)))))"
+        f"aggregate({raw}, cast(array() as array<string>), (names, h) -> concat(names, array("
+        f"if(not array_contains(names, h), h, element_at(filter("
+        f"transform(sequence(2, size(t.headers) + size(t.rows[0]) + 2), k -> concat(h, '_', cast(k as string))), "
+        f"c -> not array_contains(names, c) and not array_contains({raw}, c)), 1)))))"
     )
     return suffixed
 
@@ -51,8 +52,7 @@ def fit_tables(parsed: DataFrame) -> DataFrame:
           t -> struct(
             t.table_id as table_id,
             transform(t.rows, r -> map_from_arrays(
-              if(size(array_distinct(t.hdr)) = size(t.hdr), t.hdr,
-                 transform(t.hdr, (h, j) -> concat(h, '#', cast(j as string)))),
+              t.hdr,
               transform(t.hdr, (h, j) -> get(r, j)))) as cells))
         """
     )
@@ -206,8 +206,8 @@ def team_stat_cols():
     # Possession: the last row where both clocks read MM:SS and the total is positive.
     pat = _CLOCK.replace("\\", "\\\\")
     secs = (
-        "(cast(regexp_extract(r['{c}'], '{p}', 1) as bigint) * 60 + "
-        "cast(regexp_extract(r['{c}'], '{p}', 2) as bigint))"
+        "(try_cast(regexp_extract(r['{c}'], '{p}', 1) as bigint) * 60 + "
+        "try_cast(regexp_extract(r['{c}'], '{p}', 2) as bigint))"
     )
     home_s = secs.format(c="home_stat", p=pat)
     away_s = secs.format(c="vis_stat", p=pat)
@@ -312,7 +312,7 @@ def drive_cols():
         values = {
             "drives": F.expr(f"size({d})"),
             "total_plays": F.expr(
-                f"aggregate({d}, 0L, (acc, r) -> acc + cast(trim(r['play_count_tip']) as bigint))"
+                f"aggregate({d}, 0L, (acc, r) -> acc + coalesce(try_cast(trim(r['play_count_tip']) as bigint), 0L))"
             ).cast("int"),
         }
         for name, event in DRIVE_EVENTS.items():

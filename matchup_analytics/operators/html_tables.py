@@ -241,20 +241,18 @@ def _survives(table) -> bool:
     return bool(rows) and all(len(r) <= len(rows[0]) for r in rows)
 
 
-def _parse_one(body, cut, mode, whole_if_none=True):
-    """Tables of one page.  With ``cut`` (the markup of the wanted tables
-    only), the whole page is parsed only when no wanted table survives (and
-    ``whole_if_none``), so a page whose only valid tables are other ones is
-    still seen to have one."""
-    if cut is None:
-        return extract_tables(body or "", mode)
-    n, found = extract_tables(cut, mode)
-    if not whole_if_none or any(_survives(t) for t in found) or "<table" not in (body or "").lower():
+def _parse_one(body, mode, wanted=None, whole_if_none=True):
+    """Tables of one page.  With ``wanted`` ids, other tables are left out unless
+    no wanted table survives (and ``whole_if_none``), so a page whose only valid
+    tables are other ones is still seen to have one."""
+    n, found = extract_tables(body or "", mode)
+    if not wanted:
         return n, found
-    return extract_tables(body, mode)
+    kept = [t for t in found if t["table_id"] in wanted]
+    return n, kept if not whole_if_none or any(_survives(t) for t in kept) else found
 
 
-def _parse_batches(batches, mode, carry=(), whole_if_none=True):
+def _parse_batches(batches, mode, carry=(), wanted=None, whole_if_none=True):
     arrow_schema = pa.schema([
         ("page_url", pa.string()),
         ("fetch_id", pa.string()),
@@ -272,18 +270,16 @@ def _parse_batches(batches, mode, carry=(), whole_if_none=True):
         urls = batch.column("page_url").to_pylist()
         ids = batch.column("fetch_id").to_pylist()
         bodies = batch.column("html").to_pylist()
-        names_in = batch.schema.names
-        cuts = batch.column("_cut").to_pylist() if "_cut" in names_in else [None] * len(bodies)
         n_tables, errors, tables = [], [], []
-        for body, cut in zip(bodies, cuts):
+        for body in bodies:
             try:
-                n, found = _parse_one(body, cut, mode, whole_if_none)
+                n, found = _parse_one(body, mode, wanted, whole_if_none)
                 n_tables.append(n)
                 errors.append(None)
                 tables.append(found)
             except Exception as exc:  # a page that cannot be read is quarantined
                 n_tables.append(None)
-                errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                errors.append(f"{type(exc).__name__}: {exc}")
                 tables.append([])
         arrays = [
             pa.array(urls, pa.string()),
@@ -299,20 +295,6 @@ def _parse_batches(batches, mode, carry=(), whole_if_none=True):
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def table_markup(html, table_ids) -> Column:
-    """Only the markup of the tables whose id is in ``table_ids``, in page order.
-
-    A JVM regular expression cuts each ``<table id=...>...</table>`` element
-    out of the page before the Python stage, so a job that reads one table
-    does not ship and parse the whole page.  Tables must not nest (box-score
-    tables do not).
-    """
-    ids = "|".join(re.escape(t) for t in table_ids)
-    pattern = (r"(?is)<table\b(?=[^>]*\bid\s*=\s*[\"']?(?:" + ids + r")[\"'\s/>])[^>]*>.*?</table\s*>")
-    col = F.col(html) if isinstance(html, str) else html
-    return F.array_join(F.regexp_extract_all(col, F.lit(pattern), 0), "")
-
-
 def parse_pages(pages: DataFrame, mode: str = "stats", carry=(), only_tables=None,
                 whole_if_none: bool = True) -> DataFrame:
     """Tables of every page in ``pages(page_url, fetch_id, html)``.
@@ -321,16 +303,13 @@ def parse_pages(pages: DataFrame, mode: str = "stats", carry=(), only_tables=Non
     seen), error (why the page could not be read, else null), tables, and the
     ``carry`` columns of the input unchanged.
 
-    With ``only_tables`` the pages are first cut down to the tables with those
-    ids (see ``table_markup``) and only those are parsed; a page where none of
-    them survives is parsed whole (unless ``whole_if_none`` is False), so
-    ``tables`` then lists all its tables: either way a page has a surviving
-    table exactly when its full parse has one.
+    With ``only_tables`` the other tables are left out, except on a page where
+    none of these survives (unless ``whole_if_none`` is False): so a page has a
+    surviving table exactly when its full parse has one.
     """
     carry = list(carry)
     cols = ["page_url", pages["fetch_id"].cast("string").alias("fetch_id"), "html"]
-    if only_tables:
-        cols.append(table_markup("html", only_tables).alias("_cut"))
+    wanted = frozenset(only_tables or ())
     src = pages.select(*cols, *carry)
     schema = StructType(PARSED_SCHEMA.fields + [pages.schema[c] for c in carry])
-    return src.mapInArrow(lambda it: _parse_batches(it, mode, carry, whole_if_none), schema)
+    return src.mapInArrow(lambda it: _parse_batches(it, mode, carry, wanted, whole_if_none), schema)

@@ -36,7 +36,7 @@ def write_games(spark: SparkSession, data_dir: str, first_season: int = 2012,
     """Replaces a season range of a season-partitioned table and reads it back.
 
     The table first holds every stored season; the second write covers only
-    ``first_season..last_season`` (here the distinct rows of those seasons),
+    ``first_season..last_season`` (here the stored rows of those seasons),
     and dynamic partition overwrite leaves all other seasons untouched.
     """
     root = os.path.join(scratch_path(spark, "write_games"), "games")
@@ -49,7 +49,7 @@ def write_games(spark: SparkSession, data_dir: str, first_season: int = 2012,
 def game_log_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the stored rows as CSV (one folder per season) and reads them
     back, typed like the stored table: the interchange path for game files."""
-    rows = read_game_log(spark, data_dir)
+    rows = read_game_log(spark, data_dir, 0, 9999)
     root = os.path.join(scratch_path(spark, "game_log_csv"), "games")
     write_csv(rows, root)
     back = read_games_csv(spark, root, typed_like=rows)

@@ -176,7 +176,7 @@ def run_build_games(spark: SparkSession, data_dir: str, out_dir: str,
 
     Games are written partitioned by season with dynamic overwrite, so a run
     replaces only the seasons it processed and a rerun after a stop writes the
-    same table.  Rejected games are written beside them with reasons.
+    same table.  The outcome of every scheduled game is written beside them.
     """
     sched = inputs.schedule(spark, data_dir)
     if first_season is not None or last_season is not None:
@@ -193,9 +193,12 @@ def run_build_games(spark: SparkSession, data_dir: str, out_dir: str,
     if first_season is not None or last_season is not None:
         written = written.where(F.col("season").between(first_season or 0, last_season or 9999))
     rejected = rejected_from(sched, game_pages, written)
-    rejected_path = os.path.join(out_dir, "rejected_games")
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(rejected_path)
-    return {"games": games_path, "rejected": rejected_path}
+    # One row per scheduled game, so a rerun replaces every season it processed, even
+    # one without rejects; ``reason`` is null for a game that was built.
+    outcomes = sched.select("game_url", "season").join(rejected.drop("season"), "game_url", "left")
+    outcomes_path = os.path.join(out_dir, "game_outcomes")
+    outcomes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(outcomes_path)
+    return {"games": games_path, "outcomes": outcomes_path}
 
 
 def build_games(spark: SparkSession, data_dir: str) -> DataFrame:

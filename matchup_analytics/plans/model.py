@@ -17,8 +17,13 @@ from .features import game_features_from
 
 
 def training_rows(spark: SparkSession, data_dir: str, n: int = N_GAMES,
-                  first_season: int = 2010, last_season: int = 2024) -> DataFrame:
-    games = inputs.game_log(spark, data_dir).where(F.col("season").between(first_season, last_season))
+                  first_season: int | None = None, last_season: int | None = None) -> DataFrame:
+    """Training rows of all stored seasons, or of an inclusive range."""
+    games = inputs.game_log(spark, data_dir)
+    if first_season is not None:
+        games = games.where(F.col("season") >= first_season)
+    if last_season is not None:
+        games = games.where(F.col("season") <= last_season)
     return mdl.training_set(game_features_from(games, n))
 
 
@@ -153,7 +158,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, n: int = N_GAMES,
                           alpha: float = RIDGE_ALPHA) -> DataFrame:
     """Season by season: fit ridge on all earlier seasons, score the next season.
 
-    Features come from the whole log (history windows only look back).  One
+    Features come from the whole log; opponents' records in them cover all seasons.  One
     aggregation pass builds a Gram matrix per season; the cumulative sums give
     every training window, and one more pass scores all test seasons.
     """

@@ -65,7 +65,7 @@ def write_games(
     if start_week or end_week:
         path = week_range_path(root, start_week, end_week)
     (
-        games.repartition("season")
+        games.hint("rebalance", "season")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("season")
