@@ -15,6 +15,7 @@ from ..operators.schedule import (
     schedule_drop_reason,
     select_schedule as select_fixtures,
 )
+from ..sources.csv_files import SCHEDULE_CSV_COLUMNS, read_schedule_csv, write_schedule_csv
 from ..session import scratch_path
 from ..sources.game_log import write_games
 from ..sources.pages import good_fetch, has_table, latest_good_pages, latest_page_copy as pick_page_copies
@@ -141,6 +142,13 @@ def season_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["schedule"]).select(*SCHEDULE_COLUMNS)
 
 
+def read_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schedule written as CSV, its interchange form, and read back."""
+    path = scratch_path(spark, "schedule_csv")
+    write_schedule_csv(combine_fixtures(inputs.fixture_rows_with_urls(spark, data_dir)), path)
+    return read_schedule_csv(spark, path).select(*SCHEDULE_CSV_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Games
 

@@ -31,7 +31,9 @@ def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
     A week that is not a whole number (a named knockout round) becomes null
     and the row stays, with the label kept in ``week_label``.
     """
-    raw = spark.read.option("header", True).schema(_all_text(SCHEDULE_CSV_COLUMNS)).csv(path)
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"')
+    # Without a schema all columns are text, found by their names in the header.
+    raw = reader.csv(path).select(*SCHEDULE_CSV_COLUMNS)
     return raw.select(
         parse_int("season").alias("season"),
         F.col("week").alias("week_label"),
@@ -41,6 +43,13 @@ def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_schedule_csv(schedule: DataFrame, path: str) -> None:
+    """Fixtures as CSV, with the week's label as ``week``; text is quoted, so it comes back unchanged."""
+    rows = schedule.withColumn("week", F.col("week_label")).select(*SCHEDULE_CSV_COLUMNS)
+    rows.write.options(header=True, quote='"', escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False,
+                       ignoreTrailingWhiteSpace=False, emptyValue="").csv(path)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: str | None = "season") -> None:
     """Writes a table as CSV with a header, one folder per season."""
     writer = df.write.mode("overwrite").option("header", True).option("nullValue", "")
