@@ -23,7 +23,7 @@ from matchup_analytics.sources.tables import read_table
 #: Words on either side of a protected value that may disclose it.
 NEIGHBOURS = 4
 CONTEXT_CHARS = 120
-MIN_CONTEXTS = 3
+MIN_CONTEXTS = 5
 #: Share of a term's texts with the value, and of distinct contexts among them (copies share one).
 MIN_SHARE = 0.5
 MIN_BITS = 5.0
