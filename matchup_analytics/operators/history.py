@@ -194,10 +194,11 @@ def point_in_time_records(tg: DataFrame) -> DataFrame:
         "team", "date", F.try_divide(F.sum("_w").over(w), F.sum("_g").over(w)).alias("rec"))
 
 
-def with_point_in_time_opponent_record(tg: DataFrame) -> DataFrame:
+def with_point_in_time_opponent_record(rows: DataFrame, tg: DataFrame) -> DataFrame:
+    """Adds to ``rows`` the opponent's win share over its games in ``tg`` before the row's date."""
     recs = point_in_time_records(tg).select(
         F.col("team").alias("opponent"), "date", F.col("rec").alias("opp_win_pct"))
-    return tg.join(recs, ["opponent", "date"], "left")
+    return rows.join(recs, ["opponent", "date"], "left")
 
 
 # ---------------------------------------------------------------------------
@@ -230,16 +231,20 @@ def attach(games: DataFrame, per_day: DataFrame, cols: list[str], required: list
     )
 
 
-def _stage(games: DataFrame, n: int, values, tail_cols, prepare=None) -> DataFrame:
-    """History values per (team, date) of one stage over ``games``."""
+def _stage(games: DataFrame, n: int, values, tail_cols, opponents=None) -> DataFrame:
+    """History values per (team, date) of one stage over ``games``.
+
+    ``opponents(tails, team games)`` adds the opponents' records, to the tails only.
+    """
     tg = team_games(games)
-    if prepare is not None:
-        tg = prepare(tg)
-    return history_by_day(day_tails(tg, n, tail_cols), values)
+    tails = day_tails(tg, n, tail_cols)
+    if opponents is not None:
+        tails = opponents(tails, tg)
+    return history_by_day(tails, values)
 
 
-def _whole_table_records(tg: DataFrame) -> DataFrame:
-    return with_opponent_record(tg, team_records(tg))
+def _whole_table_records(tails: DataFrame, tg: DataFrame) -> DataFrame:
+    return with_opponent_record(tails, team_records(tg))
 
 
 # ---------------------------------------------------------------------------
@@ -274,8 +279,8 @@ def strength_of_schedule(games: DataFrame, n: int = N_GAMES, point_in_time: bool
     the meeting (null if it had none; such opponents are skipped in the mean).
     """
     games = with_row_key(games)
-    prepare = with_point_in_time_opponent_record if point_in_time else _whole_table_records
-    per_day = _stage(games, n, strength_values(n), ["opp_win_pct"], prepare)
+    opponents = with_point_in_time_opponent_record if point_in_time else _whole_table_records
+    per_day = _stage(games, n, strength_values(n), ["opponent"], opponents)
     return attach(games, per_day, ["strength_of_schedule"], required=["_has_history"])
 
 
@@ -284,7 +289,7 @@ def interaction_terms(games: DataFrame, n: int = N_GAMES) -> DataFrame:
     games = with_row_key(games)
     values = dict(win_pct_values(n))
     values.update(strength_values(n))
-    per_day = _stage(games, n, values, ["win", "opp_win_pct"], _whole_table_records)
+    per_day = _stage(games, n, values, ["win", "opponent"], _whole_table_records)
     per_day = per_day.withColumn("interaction_term", F.col("historical_win_pct") * F.col("strength_of_schedule"))
     return attach(games, per_day, ["interaction_term"], required=["historical_win_pct", "_has_history"])
 
@@ -329,15 +334,15 @@ def history_cascade(games: DataFrame, n: int = N_GAMES, materialize=_keep) -> Da
     full = with_row_key(games)
     g0 = full.select(*[c for c in HISTORY_INPUTS if c in full.columns])
 
-    def stage(g, values, tail_cols, cols, required=None, prepare=None):
-        per_day = materialize(_stage(g, n, values, tail_cols, prepare))
+    def stage(g, values, tail_cols, cols, required=None, opponents=None):
+        per_day = materialize(_stage(g, n, values, tail_cols, opponents))
         return attach(g, per_day, cols, required)
 
     g1 = materialize(stage(g0, win_pct_values(n), ["win"], ["historical_win_pct"]))
     g2 = materialize(stage(g1, scoring_values(n), ["points_for", "points_against"],
                            ["historical_points_for", "historical_points_against"]))
-    g3 = stage(g2, strength_values(n), ["opp_win_pct"], ["strength_of_schedule"],
-               required=["_has_history"], prepare=_whole_table_records)
+    g3 = stage(g2, strength_values(n), ["opponent"], ["strength_of_schedule"],
+               required=["_has_history"], opponents=_whole_table_records)
     g3 = materialize(g3.withColumns({
         f"{s}_interaction_term": F.col(f"{s}_historical_win_pct") * F.col(f"{s}_strength_of_schedule")
         for s in ("home", "away")

@@ -149,6 +149,31 @@ def regression_metrics(predictions: DataFrame, label: str = LABEL, prediction: s
     return grouped.withColumn("r2", 1 - F.try_divide(F.col("mse"), F.col("_var"))).drop("_var")
 
 
+def line_metrics(predictions: DataFrame) -> DataFrame:
+    """Per season: predicted and real margins of the favourite against the betting line.
+
+    ``predictions`` has season, home_team, away_team, spread, favored_team, and
+    label and prediction as away minus home margins.
+    """
+    at_home = F.col("favored_team") == F.col("home_team")
+    lined = predictions.where(F.col("spread").isNotNull() & (at_home | (F.col("favored_team") == F.col("away_team"))))
+    sign = F.when(at_home, -1.0).otherwise(1.0)
+    margins = lined.select(
+        "season", (-F.col("spread")).alias("line"),
+        (sign * F.col(LABEL)).alias("actual"), (sign * F.col("prediction")).alias("predicted"))
+    over = (F.col("predicted") > F.col("line")) & (F.col("actual") > F.col("line"))
+    under = (F.col("predicted") < F.col("line")) & (F.col("actual") < F.col("line"))
+    totals = margins.groupBy(F.col("season").cast("int").alias("season")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("actual") == F.col("line")).alias("pushes"),
+        F.count_if(over | under).alias("correct"),
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("model_mae"),
+        F.avg(F.abs(F.col("line") - F.col("actual"))).alias("line_mae"),
+    )
+    hit_rate = F.try_divide(F.col("correct"), F.col("games") - F.col("pushes"))
+    return totals.select("season", "games", "pushes", "correct", hit_rate.alias("hit_rate"), "model_mae", "line_mae")
+
+
 # ---------------------------------------------------------------------------
 # Cross-validation from per-fold Gram matrices
 

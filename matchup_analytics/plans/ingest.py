@@ -16,8 +16,8 @@ from ..operators.schedule import (
     select_schedule as select_fixtures,
 )
 from ..sources.csv_files import SCHEDULE_CSV_COLUMNS, read_schedule_csv, write_schedule_csv
-from ..session import scratch_path
-from ..sources.game_log import write_games
+from ..session import scratch_path, stage_table
+from ..sources.game_log import replace_seasons, write_games
 from ..sources.pages import good_fetch, has_table, latest_good_pages, latest_page_copy as pick_page_copies
 from ..sources.tables import read_table
 from . import inputs
@@ -179,34 +179,35 @@ def rejected_from(schedule: DataFrame, game_pages: DataFrame, built: DataFrame)
 
 
 def run_build_games(spark: SparkSession, data_dir: str, out_dir: str,
-                    first_season: int | None = None, last_season: int | None = None) -> dict:
-    """The ingest job.
-
-    Games are written partitioned by season with dynamic overwrite, so a run
-    replaces only the seasons it processed and a rerun after a stop writes the
-    same table.  The outcome of every scheduled game is written beside them.
+                    first_season: int | None = None, last_season: int | None = None,
+                    start_week: int = 0, end_week: int = 0) -> dict:
+    """The ingest job, for all seasons or an inclusive range of seasons and weeks.
+
+    Games are written partitioned by season, and a run replaces exactly the
+    seasons it processed, also those that no longer have a game.  The outcome
+    of every scheduled game is written beside them: ``reason`` is null for a
+    game that was built.  A run over weeks has its own folder, named after its
+    range, and leaves the season tables as they are.
     """
     sched = inputs.schedule(spark, data_dir)
-    if first_season is not None or last_season is not None:
-        sched = sched.where(F.col("season").between(first_season or 0, last_season or 9999))
+    if start_week or end_week:
+        out_dir = os.path.join(out_dir, f"weeks_{first_season}-{last_season}_{start_week}-{end_week}")
+    if first_season is not None or last_season is not None or start_week or end_week:
+        sched = select_fixtures(sched, first_season or 0, last_season or 9999, start_week, end_week)
+    sched = stage_table(sched, "schedule")
     game_pages = read_table(spark, data_dir, "game_pages")
     # Only pages of scheduled games are parsed (a semi-join before the Python stage).
     wanted = sched.select(F.col("game_url").alias("page_url"))
     pages = latest_good_pages(game_pages).join(wanted, "page_url", "left_semi")
     fitted = box_scores.fit_tables(parse_pages(pages, only_tables=box_scores.TABLE_IDS))
-    games = build_games_from(sched, fitted)
-    games_path = os.path.join(out_dir, "games")
-    write_games(games, games_path)
-    written = spark.read.parquet(games_path)
-    if first_season is not None or last_season is not None:
-        written = written.where(F.col("season").between(first_season or 0, last_season or 9999))
-    rejected = rejected_from(sched, game_pages, written)
-    # One row per scheduled game, so a rerun replaces every season it processed, even
-    # one without rejects; ``reason`` is null for a game that was built.
+    games = stage_table(build_games_from(sched, fitted), "built_games")
+    rejected = rejected_from(sched, game_pages, games)
     outcomes = sched.select("game_url", "season").join(rejected.drop("season"), "game_url", "left")
-    outcomes_path = os.path.join(out_dir, "game_outcomes")
-    outcomes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(outcomes_path)
-    return {"games": games_path, "outcomes": outcomes_path}
+    seasons = {r["season"] for r in sched.select("season").distinct().collect()}
+    paths = {"games": os.path.join(out_dir, "games"), "outcomes": os.path.join(out_dir, "game_outcomes")}
+    replace_seasons(games, paths["games"], seasons)
+    write_games(outcomes, paths["outcomes"])
+    return paths
 
 
 def build_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +216,16 @@ def build_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_games(spark, paths["games"])
 
 
+def weekly_game_ingest(spark: SparkSession, data_dir: str, first_season: int = 2020, last_season: int = 2024,
+                       start_week: int = 5, end_week: int = 8) -> DataFrame:
+    """The ingest job for a range of weeks, written to its own folder and read back."""
+    paths = run_build_games(spark, data_dir, scratch_path(spark, "weekly_games"),
+                            first_season, last_season, start_week, end_week)
+    return _shown_first(spark.read.parquet(paths["games"]), [
+        "game_url", "season", "week", "date", "home_team", "away_team", "home_score", "away_score",
+        "home_total_yds", "away_total_yds"])
+
+
 GAME_SHOWN = [
     "game_url", "season", "week", "date", "home_team", "away_team", "home_score", "away_score", "roof",
     "surface", "spread", "favored_team", "vegas_total", "attendance", "home_possession_pct",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..config import FEATURES, FOLD_SEED, N_FOLDS, N_GAMES, RIDGE_ALPHA
 from ..operators import model as mdl
+from ..operators.pregame import pregame_features
 from ..session import scratch_path, stage_table
 from . import inputs
 from .features import game_features_from
@@ -154,30 +155,51 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "game_url", "prediction", "reloaded_prediction", F.lit(n).alias("n_games"))
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, n: int = N_GAMES,
-                          alpha: float = RIDGE_ALPHA) -> DataFrame:
-    """Season by season: fit ridge on all earlier seasons, score the next season.
+# ---------------------------------------------------------------------------
+# Backtests
+
 
-    Features come from the whole log; opponents' records in them cover all seasons.  One
-    aggregation pass builds a Gram matrix per season; the cumulative sums give
-    every training window, and one more pass scores all test seasons.
+def _season_ahead_predictions(spark: SparkSession, data_dir: str, n: int, alpha: float):
+    """Games with the prediction of a model fitted on all earlier seasons, and each model's row count.
+
+    Features hold only what was known before each game.  One aggregation pass
+    builds a Gram matrix per season; their running sums give every training
+    window, and one more pass scores all seasons.
     """
-    games = inputs.game_log(spark, data_dir)
-    feats = game_features_from(games, n, extra=("season",))
-    train = store_rows(mdl.training_set(feats, keep=("game_url", "row_key", "season")))
-    stats = mdl.gram_by(train, "season")
-    seasons = sorted(stats)
+    games = inputs.game_log(spark, data_dir).where(F.col("season").isNotNull())
+    keep = ("game_url", "row_key", "season", "home_team", "away_team", "spread", "favored_team")
+    rows = store_rows(mdl.training_set(pregame_features(games, n), keep=keep))
+    stats = mdl.gram_by(rows, "season")
     coefs, train_rows = {}, {}
     running = None
-    for s in seasons:
+    for season in sorted(stats):
         if running is not None and running["n"] > len(FEATURES):
-            coefs[s] = mdl.solve_ridge(running, alpha)
-            train_rows[s] = int(running["n"])
-        running = stats[s] if running is None else mdl.combine_stats([running, stats[s]])
+            coefs[season] = mdl.solve_ridge(running, alpha)
+            train_rows[season] = int(running["n"])
+        running = stats[season] if running is None else mdl.combine_stats([running, stats[season]])
+    rows = rows.where(F.col("season").isin(list(coefs)))
     if not coefs:
-        return spark.createDataFrame([], "season int, train_rows bigint, rows bigint, mse double, mae double, r2 double")
-    scored = mdl.score_with(train.where(F.col("season").isin(list(coefs))), "season", coefs)
+        return rows.withColumn("prediction", F.lit(None).cast("double")), train_rows
+    return mdl.score_with(rows, "season", coefs), train_rows
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, n: int = N_GAMES,
+                          alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """Season by season: fit ridge on all earlier seasons, score the next season."""
+    scored, train_rows = _season_ahead_predictions(spark, data_dir, n, alpha)
     metrics = mdl.regression_metrics(scored, group_by=["season"])
     sizes = spark.createDataFrame(list(train_rows.items()), "season int, train_rows bigint")
     return metrics.join(sizes, "season").select(
         F.col("season").cast("int"), "train_rows", F.col("rows").cast("bigint"), "mse", "mae", "r2")
+
+
+def betting_line_backtest(spark: SparkSession, data_dir: str, n: int = N_GAMES,
+                          alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """Per season: how often the model picks the side that covers the betting line.
+
+    Uses the predictions of ``walk_forward_backtest``.  Margins are the
+    favourite's; games without a line, or whose favourite is neither club, are
+    left out.  A game that ends on the line is a push.
+    """
+    scored, _ = _season_ahead_predictions(spark, data_dir, n, alpha)
+    return mdl.line_metrics(scored)

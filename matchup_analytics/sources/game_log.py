@@ -72,3 +72,13 @@ def write_games(
         .parquet(path)
     )
     return path
+
+
+def replace_seasons(games: DataFrame, root: str, seasons: set[int]) -> str:
+    """``write_games``, which also empties those of ``seasons`` that no longer have a game."""
+    write_games(games, root)
+    stored = games.sparkSession.read.schema(games.schema).parquet(root)
+    held, new = ({r["season"] for r in df.select("season").distinct().collect()} for df in (stored, games))
+    for season in sorted((held & seasons) - new):
+        games.drop("season").limit(0).write.mode("overwrite").parquet(f"{root}/season={season}")
+    return root
