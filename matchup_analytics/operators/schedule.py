@@ -45,6 +45,8 @@ def schedule_rows(latest_season_pages: DataFrame) -> DataFrame:
         F.get(cells, 3).alias("time"),
         F.when(away_won, winner).otherwise(loser).alias("away_team"),
         F.when(away_won, loser).otherwise(winner).alias("home_team"),
+        parse_int(F.when(away_won, F.get(cells, 8)).otherwise(F.get(cells, 9))).alias("away_points"),
+        parse_int(F.when(away_won, F.get(cells, 9)).otherwise(F.get(cells, 8))).alias("home_points"),
     )
 
 
@@ -120,6 +122,18 @@ def combine_schedules(rows_with_urls: DataFrame) -> DataFrame:
     )
 
 
+def played_games(rows_with_urls: DataFrame) -> DataFrame:
+    """game_url, season, home_points and away_points of fixtures with a result.
+
+    Of several results for one game, the greatest (home, away) counts.
+    """
+    points = F.struct("home_points", "away_points")
+    known = F.col("home_points").isNotNull() & F.col("away_points").isNotNull()
+    kept = rows_with_urls.where((F.coalesce(F.col("week_label"), F.lit("")) != "") & F.col("game_url").isNotNull())
+    games = kept.groupBy("game_url").agg(F.max("season").alias("season"), F.max(F.when(known, points)).alias("p"))
+    return games.where(F.col("p").isNotNull()).select("game_url", "season", "p.*")
+
+
 def select_schedule(schedule: DataFrame, first_season: int, last_season: int,
                     start_week: int = 0, end_week: int = 0) -> DataFrame:
     """Fixtures of an inclusive season range and optional inclusive week bounds.

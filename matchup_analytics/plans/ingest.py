@@ -93,7 +93,7 @@ def game_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.fixture_rows(spark, data_dir)
+    return inputs.fixture_rows(spark, data_dir).drop("home_points", "away_points")
 
 
 def game_urls(spark: SparkSession, data_dir: str) -> DataFrame:

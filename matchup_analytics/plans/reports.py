@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as rep
 from ..operators import teams
+from ..operators.schedule import played_games
 from ..session import scratch_path, stage_table
 from ..sources.game_log import write_games
 from ..sources.tables import read_table
@@ -22,7 +23,7 @@ def run_game_history(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Merges the stored log and newly built games into one table keyed by game,
     written by season; stored games with conflicting copies are written apart."""
     log_rows = inputs.game_log(spark, data_dir)
-    merged = rep.merge_history(log_rows, built_games(spark, data_dir))
+    merged = rep.merge_history(log_rows, stage_table(built_games(spark, data_dir), "built_games"))
     conflicts = rep.game_log_conflicts(log_rows).where(F.col("conflict"))
     quarantine = log_rows.join(conflicts.select("game_url"), "game_url", "left_semi")
     paths = {"history": os.path.join(out_dir, "history"), "conflicts": os.path.join(out_dir, "conflicts")}
@@ -37,6 +38,13 @@ def game_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*HISTORY_SHOWN, *[c for c in df.columns if c not in HISTORY_SHOWN])
 
 
+def games_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog for the next crawl: played games missing from the history or stored with another result."""
+    built = built_games(spark, data_dir).select("game_url", "home_score", "away_score")
+    history = rep.merge_history(inputs.game_log(spark, data_dir), stage_table(built, "built_scores"))
+    return rep.refetch_backlog(played_games(inputs.fixture_rows_with_urls(spark, data_dir)), history)
+
+
 def game_log_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies are compared as stored, so a NaN and a null are different values."""
     return rep.game_log_conflicts(read_table(spark, data_dir, "game_log"))

@@ -14,6 +14,8 @@ from matchup_analytics.config import FEATURES
 from matchup_analytics.operators import reports as rep
 from matchup_analytics.plans import features, ingest, inputs, model, predict, reports
 from matchup_analytics.sources import game_log as log_io
+from matchup_analytics.operators.reports import refetch_backlog
+from matchup_analytics.operators.schedule import played_games
 
 
 def test_dynamic_overwrite_replaces_only_written_seasons(spark, sf_dir):
@@ -102,3 +104,16 @@ def test_predicted_spreads_apply_the_ridge_fit_to_matchup_features(spark, sf_dir
     for r in scored.itertuples():
         assert r.favorite == (r.home_team if r.predicted_spread < 0 else r.away_team)
         assert r.margin == pytest.approx(round(abs(r.predicted_spread), 1))
+
+
+def test_refetch_backlog_gives_the_first_reason(spark):
+    # Games made up for the test.
+    fixtures = spark.createDataFrame(
+        [("a", "1", 2020, 10, 7), ("a", "1", 2020, 10, 3), ("b", "1", 2020, 10, 7), ("c", "1", 2020, 10, 7),
+         ("d", "1", 2020, 10, 7), ("e", "1", 2020, None, None), ("f", "", 2020, 1, 2), (None, "1", 2020, 1, 2)],
+        "game_url string, week_label string, season int, home_points int, away_points int")
+    stored = spark.createDataFrame(
+        [("a", 10, 7), ("b", 7, 10), ("c", None, 7), ("z", 1, 2)], "game_url string, home_score int, away_score int")
+    got = sorted(map(tuple, refetch_backlog(played_games(fixtures), stored).collect()))
+    assert got == [("b", 2020, "score differs", 10, 7, 7, 10), ("c", 2020, "no score", 10, 7, None, 7),
+                   ("d", 2020, "missing", 10, 7, None, None)]
