@@ -352,3 +352,33 @@ def history_cascade(games: DataFrame, n: int = N_GAMES, materialize=_keep) -> Da
     values = [f"{s}_{c}" for c in HISTORY_COLUMNS for s in ("home", "away")]
     per_key = g4.groupBy("game_url", "row_key").agg(*[F.first(c).alias(c) for c in values])
     return full.join(per_key, ["game_url", "row_key"], "inner")
+
+
+def cascade_drops(games: DataFrame, n: int = N_GAMES, materialize=_keep) -> list[tuple]:
+    """What each stage of the cascade drops: (stage, name, rows_in, no_history, missing_value, rows_out).
+
+    A row lacks history if either team has no earlier game among the rows that
+    enter the stage; it misses a value if a history holds a null score or sack
+    count.  Copies of a game that differ are ordered by all their columns, so
+    which of them a history ends with never depends on how rows arrive.
+    """
+    content = F.struct(*games.columns)
+    left = games.select(*[c for c in HISTORY_INPUTS if c in games.columns], content.alias("row_key"))
+    stages = [
+        ("win_pct", win_pct_values(n), ["win"], None),
+        ("scoring", scoring_values(n), ["points_for", "points_against"], None),
+        ("strength_of_schedule", strength_values(n), ["opponent"], _whole_table_records),
+        ("sacks", sack_values(n), ["sacks_made", "sacks_allowed"], None),
+    ]
+    found, rows_in = [], left.count()
+    for number, (name, values, tail_cols, opponents) in enumerate(stages, start=1):
+        kept = left.columns
+        values = values | {"_has_history": F.when(has_history(n), F.lit(True))}
+        cols = [c for c in values if c != "_has_history"]
+        per_day = materialize(_stage(left, n, values, tail_cols, opponents))
+        known = materialize(attach(left, per_day, cols, required=["_has_history"]))
+        left = known.dropna(subset=[f"{s}_{c}" for s in ("home", "away") for c in cols]).select(*kept)
+        with_history, rows_out = known.count(), left.count()
+        found.append((number, name, rows_in, rows_in - with_history, with_history - rows_out, rows_out))
+        rows_in = rows_out
+    return found

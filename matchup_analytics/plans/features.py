@@ -176,3 +176,10 @@ def game_features_from(games: DataFrame, n: int = N_GAMES, extra=()) -> DataFram
 
 def game_features(spark: SparkSession, data_dir: str, n: int = N_GAMES) -> DataFrame:
     return game_features_from(inputs.game_log(spark, data_dir), n).select(*GAME_FEATURE_COLUMNS)
+
+
+def game_feature_drops(spark: SparkSession, data_dir: str, n: int = N_GAMES) -> DataFrame:
+    """Per history stage of the feature table: game rows that enter, are dropped (by reason) and stay."""
+    drops = hist.cascade_drops(inputs.game_log(spark, data_dir), n, lambda df: stage_table(df, "drop_stage"))
+    return spark.createDataFrame(
+        drops, "stage int, name string, rows_in bigint, no_history bigint, missing_value bigint, rows_out bigint")
