@@ -33,6 +33,8 @@ FREQUENT_LEAST = 20
 GROUP_SIZE = 2000
 #: Sets below one leaf of a signature tree, and nodes below an inner node.
 FAN = 16
+#: Bits of a membership filter: 8 MB, whatever the number of keys.
+FILTER_BITS = 1 << 26
 
 
 def _shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -114,6 +116,26 @@ def _sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return stage_table(docs.select("doc_id", "text").mapInArrow(run, schema), "shingle-sketches")
 
 
+class KeyFilter:
+    """Tells which 64-bit keys may be among those of a table, to leave out others before a shuffle.
+
+    Never wrong about a member.  The more keys the table has, the more others
+    pass too, so an exact join has to follow.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        place = F.col(keys.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1))
+        bits = keys.select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+        words = bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+        table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+        table[words["word"].to_numpy()] = words["bits"].to_numpy()
+        self._table = keys.sparkSession.sparkContext.broadcast(table)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        place = keys & (FILTER_BITS - 1)
+        return (self._table.value[place >> 6] >> (place & 63)) & 1 == 1
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows sorted by ``key``, cut so that no group is divided."""
     rest: list[pa.RecordBatch] = []
@@ -235,11 +257,25 @@ def _distinct_groups(members: DataFrame) -> DataFrame:
     return groups.select("bucket", "members")
 
 
+def _postings(sets: DataFrame, buckets: KeyFilter) -> DataFrame:
+    """bucket, set_key and part for each first shingle that may be in ``buckets``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = batch.column("firsts")
+            found = firsts.flatten().to_numpy()
+            keys = np.repeat(batch.column("set_key").to_numpy(), np.diff(firsts.offsets.to_numpy()))
+            kept = buckets.may_hold(found)
+            columns = [pa.array(c[kept]) for c in (found, keys, keys)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "set_key", "part"])
+
+    return sets.select("set_key", "firsts").mapInArrow(run, "bucket long, set_key long, part long")
+
+
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     """bucket, set_key, part and members: sets that share a first shingle and may link."""
-    postings = sets.select(F.explode("firsts").alias("bucket"), "set_key", F.col("set_key").alias("part"))
-    groups = stage_table(_distinct_groups(postings), "shingle-groups")
-    members = postings.join(groups, "bucket")
+    groups = stage_table(_distinct_groups(sets.select(F.explode("firsts").alias("bucket"), "set_key")), "shingle-groups")
+    members = _postings(sets, KeyFilter(groups.select("bucket"))).join(groups, "bucket")
     # Large groups are copies of one text for the most part, and go on as they are.
     large = members.where(F.col("members") > GROUP_SIZE).select("bucket", "set_key", "part")
     small = members.where(F.col("members") <= GROUP_SIZE).join(sets.select("set_key", "size", "bitmap"), "set_key")
@@ -273,8 +309,8 @@ def _links_in_group(keys: np.ndarray, parts: np.ndarray, sets: list[np.ndarray],
     return links
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the sets of each ``bucket``; members has bucket, set_key and part."""
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of each ``bucket``; members has bucket, set_key, part and shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "bucket"):
@@ -289,16 +325,21 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             columns = [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
-    rows = members.join(sets.select("set_key", "shingles"), "set_key").select("bucket", "set_key", "part", "shingles")
+    rows = members.select("bucket", "set_key", "part", "shingles")
     return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "a long, b long")
 
 
-def _near_sets(docs: DataFrame, sketches: DataFrame, near: DataFrame, n: int) -> DataFrame:
-    """Shingles, and bitmaps with more room, of the sets that may link, each computed from one text."""
+def _near_sets(docs: DataFrame, sketches: DataFrame, first: DataFrame, n: int) -> DataFrame:
+    """The sets in ``first``, each computed from one text, with shingles and bitmaps with more room.
+
+    Texts aren't shuffled: those that no set needs are left out where they are read.
+    """
+    wanted = sketches.join(first.select("set_key"), "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    chosen = KeyFilter(wanted.select(F.xxhash64("doc_id")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch.filter(pa.array(chosen.may_hold(batch.column("doc_key").to_numpy())))):
                 sets = list(_shingle_sets(part.column("text"), n))
                 columns = [
                     pa.array([_set_key(s) for s in sets], pa.int64()),
@@ -308,13 +349,10 @@ def _near_sets(docs: DataFrame, sketches: DataFrame, near: DataFrame, n: int) ->
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["set_key", "size", "bitmap", "shingles"])
 
-    wanted = sketches.join(near.select("set_key").distinct(), "set_key", "left_semi")
-    first = wanted.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(first.select("doc_id").distinct(), "doc_id", "left_semi")
-    shingles = texts.select("text").mapInArrow(run, "set_key long, size long, bitmap binary, shingles array<long>")
-    # An id may stand for several texts; one row for each wanted set stays.
-    found = shingles.join(first.select("set_key"), "set_key", "left_semi")
-    return stage_table(found.dropDuplicates(["set_key"]), "near-shingles")
+    texts = docs.select(F.xxhash64("doc_id").alias("doc_key"), "text")
+    shingles = texts.mapInArrow(run, "set_key long, size long, bitmap binary, shingles array<long>")
+    # Several texts may give one set; one row of each stays.
+    return stage_table(shingles.dropDuplicates(["set_key"]).join(first, "set_key"), "near-shingles")
 
 
 def link_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -329,9 +367,8 @@ def link_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """
     sketches = _sketches(docs, n, percent)
     filled = sketches.where("size > 0")
-    sets = filled.select("set_key", "size", "bitmap", "firsts").dropDuplicates(["set_key"])
+    sets = stage_table(filled.select("set_key", "size", "bitmap", "firsts").dropDuplicates(["set_key"]), "shingle-sets")
     near = _meetings(sets, percent)
-    shingles = _near_sets(docs, sketches, near, n)
 
     # First every set meets the others of its largest group only.  Large groups are
     # dealt out, with one common member that can tie the shares together.
@@ -340,9 +377,10 @@ def link_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     shares = F.ceil(F.col("members") / GROUP_SIZE).cast("int")
     own = F.array(F.pmod(F.xxhash64("set_key"), shares.cast("long")).cast("int"))
     share = F.when(F.col("set_key") == F.col("common"), F.sequence(F.lit(0), shares - 1)).otherwise(own)
-    first = main.join(common, "bucket").select("bucket", "set_key", F.explode(share).alias("share"))
-    first = first.select(F.xxhash64("bucket", "share").alias("bucket"), "set_key", F.col("set_key").alias("part"))
-    links = stage_table(_links(first, shingles, percent), "links")
+    first = main.join(common, "bucket").select("set_key", F.transform(share, lambda k: F.xxhash64("bucket", k)).alias("buckets"))
+    shingles = _near_sets(docs, sketches, stage_table(first, "first-groups"), n)
+    first = shingles.select(F.explode("buckets").alias("bucket"), "set_key", F.col("set_key").alias("part"), "shingles")
+    links = stage_table(_links(first, percent), "links")
     known = stage_table(connected_components(links), "parts")
 
     # Then all groups whose members aren't yet in one part, share against share.  The
@@ -356,7 +394,8 @@ def link_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     second = _near_members(second.join(shingles.select("set_key", "size", "bitmap"), "set_key"), percent)
     second = stage_table(second, "near-sets")
     second = second.join(_distinct_groups(second).select("bucket"), "bucket")
-    more = _links(second, shingles, percent).unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    second = second.join(shingles.select("set_key", "shingles"), "set_key")
+    more = _links(second, percent).unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
     parts = connected_components(more)
 
     joined = sketches.select("doc_id", "size", "set_key").join(parts.withColumnRenamed("node", "set_key"), "set_key", "left")
