@@ -251,7 +251,7 @@ def _near_members(members: DataFrame, percent: int) -> DataFrame:
 def _distinct_groups(members: DataFrame) -> DataFrame:
     """bucket and members (their number): of groups with the same members, one stays."""
     groups = members.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).alias("key")
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_key")).alias("key")
     )
     groups = groups.where("members > 1").groupBy("members", "key").agg(F.min("bucket").alias("bucket"))
     return groups.select("bucket", "members")
