@@ -107,8 +107,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "spans",
         start,
         lambda s, x: F.struct(
-            (x["start"] + x["size"]).alias("end"),
-            (s["hit"] + x["start"] + x["size"] - F.greatest(s["end"], x["start"])).alias("hit"),
+            # A short window may lie inside a longer one before it.
+            F.greatest(s["end"], x["start"] + x["size"]).alias("end"),
+            (s["hit"] + F.greatest(F.lit(0), x["start"] + x["size"] - F.greatest(s["end"], x["start"]))).alias("hit"),
         ),
         lambda s: s["hit"].cast("long"),
     )

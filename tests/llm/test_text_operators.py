@@ -95,6 +95,14 @@ def test_contamination(spark, docs):
     assert decontamination.drop_contaminated(docs, benchmark).columns == docs.columns
 
 
+def test_short_items_inside_long_ones(spark):
+    words = [f"w{i}" for i in range(200)]
+    cuts = [(49, 62), (51, 53), (60, 64), (100, 103), (100, 101)]
+    benchmark = spark.createDataFrame([(i, " ".join(words[a:b])) for i, (a, b) in enumerate(cuts)], "item_id long, text string")
+    row = decontamination.find_contamination(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), benchmark).first()
+    assert row.n_hit == len({k for a, b in cuts for k in range(a, b)}) and row.contaminated
+
+
 def test_personal_data(spark, docs):
     made = [(i, f"{w} Zorblatt wrote from zed@mail.example about {w}{w}") for i, w in enumerate(WORDS[:8])]
     made += [(100 + i, f"other text {i} about fruit and things") for i in range(400)]
