@@ -3,8 +3,9 @@
 A name that always stands beside one e-mail address reveals it as well as the
 address itself.  So the corpus is asked which words near a protected value tell
 most about it: a term is disclosing if it appears with one value in several
-independent contexts, if most texts with the term hold that value, and if the
-term raises the value's probability by MIN_BITS bits or more.  Such terms are
+independent texts, if most texts with the term hold that value, and if the
+term raises the value's probability by MIN_BITS bits or more.  Near copies of a
+text count once, however many there are.  Such terms are
 removed wherever they stand, and protected values are replaced by their kind.
 """
 
@@ -17,14 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchup_analytics.llm.columns import free_name, lookup_table, lower_ascii, may_hold, plain_words
+from matchup_analytics.llm.jaccard_join import link_documents
 from matchup_analytics.session import stage_table
 from matchup_analytics.sources.tables import read_table
 
 #: Words on either side of a protected value that may disclose it.
 NEIGHBOURS = 4
 CONTEXT_CHARS = 120
-MIN_CONTEXTS = 5
-#: Share of a term's texts with the value, and of distinct contexts among them (copies share one).
+#: Independent texts that must show a term beside a value.
+MIN_SOURCES = 5
+#: Share of a term's independent texts with the value beside it.
 MIN_SHARE = 0.5
 MIN_BITS = 5.0
 
@@ -112,6 +115,19 @@ def _term_spans(text: Column, words: Column, table: Column) -> Column:
     return F.flatten(F.transform(terms, places))
 
 
+def _near_copies(docs: DataFrame) -> DataFrame:
+    """text_key and source, the text that stands for its group, of every other text of a group of near copies."""
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("doc_id"), "text")
+    linked = link_documents(texts, n=5, percent=80).where("doc_id <> component_id")
+    return stage_table(linked.select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("source")).distinct(), "near-copies")
+
+
+def _by_source(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """``rows`` with the source of each text in place of its text_key."""
+    found = rows.distinct().join(copies, "text_key", "left")
+    return found.withColumn("source", F.coalesce("source", "text_key")).drop("text_key")
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Terms of the corpus that reveal a protected value: term, key, bits."""
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).where(F.col("text").rlike("[0-9@]"))
@@ -135,30 +151,34 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         F.slice(left, F.greatest(F.size(left) - NEIGHBOURS + 1, F.lit(1)), F.lit(NEIGHBOURS)),
         F.slice(right, F.lit(1), F.lit(NEIGHBOURS)),
     )
-    contexts = values.select("text_key", F.xxhash64("value").alias("value"), near.alias("near"))
-    pairs = contexts.select("text_key", "value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term"))
+    contexts = stage_table(values.select("text_key", F.xxhash64("value").alias("value"), near.alias("near")), "value-contexts")
+    none = docs.sparkSession.createDataFrame([], "term string, key long, bits double")
+    pairs = contexts.select("text_key", "value", F.explode("near").alias("term"))
     pairs = pairs.where(F.col("term").rlike("^[^0-9]{3,}$"))
-    counted = pairs.groupBy("value", "term").agg(
-        F.count_distinct("text_key").alias("texts"), F.count_distinct("context").alias("contexts")
-    )
-    candidates = stage_table(
-        counted.where(
-            (F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") >= MIN_SHARE * F.col("texts"))
-        ),
-        "disclosure-candidates",
-    )
-    none = candidates.select("term", F.xxhash64("term").alias("key"), F.lit(0.0).alias("bits"))
+    often = pairs.groupBy("value", "term").agg(F.count_distinct("text_key").alias("texts"))
+    if often.where(F.col("texts") >= MIN_SOURCES).isEmpty():
+        return none
+    copies = _near_copies(docs)
+    pairs = _by_source(pairs, copies)
+    counted = pairs.groupBy("value", "term").agg(F.count_distinct("source").alias("sources"))
+    # A term has at least the sources that show it beside any value, which rules out common words early.
+    least = pairs.groupBy("term").agg(F.count_distinct("source").alias("least"))
+    candidates = counted.where(F.col("sources") >= MIN_SOURCES).join(least, "term")
+    candidates = stage_table(candidates.where(F.col("sources") >= MIN_SHARE * F.col("least")), "disclosure-candidates")
     if candidates.isEmpty():
         return none
-    # How many texts hold each candidate at all, and each value.
+    # How many sources hold each candidate at all, and each value.
     table = lookup_table(candidates.select(F.xxhash64("term").alias("key")).distinct())
     held = docs.select(F.xxhash64("text").alias("text_key"), plain_words(F.col("text")).alias("words"))
     held = held.select("text_key", F.explode(F.filter(F.array_distinct("words"), lambda w: may_hold(table, F.xxhash64(w)))).alias("term"))
-    totals = held.groupBy("term").agg(F.count_distinct("text_key").alias("term_texts"))
-    value_texts = contexts.groupBy("value").agg(F.count_distinct("text_key").alias("value_texts"))
-    share = F.col("texts") / F.col("term_texts")
-    bits = F.log2(share * F.lit(docs.count()) / F.col("value_texts"))
-    judged = candidates.join(totals, "term").join(value_texts, "value").select("term", share.alias("share"), bits.alias("bits"))
+    totals = _by_source(held, copies).groupBy("term").agg(F.count_distinct("source").alias("term_sources"))
+    value_sources = _by_source(contexts.select("text_key", "value"), copies).groupBy("value").agg(
+        F.count_distinct("source").alias("value_sources")
+    )
+    all_sources = docs.select(F.xxhash64("text")).distinct().count() - copies.count()
+    share = F.col("sources") / F.col("term_sources")
+    bits = F.log2(share * F.lit(all_sources) / F.col("value_sources"))
+    judged = candidates.join(totals, "term").join(value_sources, "value").select("term", share.alias("share"), bits.alias("bits"))
     judged = judged.where((F.col("share") >= MIN_SHARE) & (F.col("bits") >= MIN_BITS))
     terms = judged.groupBy("term").agg(F.max("bits").alias("bits"))
     return stage_table(terms.select("term", F.xxhash64("term").alias("key"), "bits"), "disclosing-terms")

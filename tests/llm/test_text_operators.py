@@ -113,6 +113,18 @@ def test_personal_data(spark, docs):
     assert clean[83] == "[EMAIL] [PHONE] [IP]" and clean[75] is None and len(clean) == docs.count()
 
 
+def test_terms_in_copies_and_signatures(spark):
+    rng = random.Random(5)
+    bodies = [[f"w{rng.randrange(9000)}" for _ in range(60)] for _ in range(30)]
+    bodies += [[*bodies[0][:k % 50], f"edit{k}", *bodies[0][k % 50 + 1 :]] for k in range(100)]
+    ends = ["glimmer" if k == 0 or k >= 30 else "" for k in range(130)]
+    made = [f"{' '.join(b)} yours sincerely Doctor Zorblatt zed@mail.example {e}" for b, e in zip(bodies, ends)]
+    made += [f"other text {i} about fruit and things" for i in range(1500)]
+    frame = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    terms = {r.term for r in personal_data.disclosing_terms(frame).collect()}
+    assert "zorblatt" in terms and "glimmer" not in terms
+
+
 def test_language_scores(docs):
     rows = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     learned = [i for i in rows if not rows[i].held_out]
