@@ -5,7 +5,8 @@ address itself.  So the corpus is asked which words near a protected value tell
 most about it: a term is disclosing if it appears with one value in several
 independent texts, if most texts with the term hold that value, and if the
 term raises the value's probability by MIN_BITS bits or more.  Near copies of a
-text count once, however many there are.  Such terms are
+text count once, however many there are.  Every word outside the protected
+values is judged, user names with digits and names of one character too.  Such terms are
 removed wherever they stand, and protected values are replaced by their kind.
 """
 
@@ -80,6 +81,19 @@ def _matches(text: Column, kind: Kind) -> tuple[Column, Column]:
     return F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
 
 
+def _without_values(texts: Column) -> Column:
+    """An array of texts with a space in place of each protected value."""
+
+    def cut(kind: Kind, text: Column) -> Column:
+        matches, pieces = _matches(text, kind)
+        parts = F.zip_with(pieces, matches, partial(_generalised, kind, F.lit(" ")))
+        return F.when(text.rlike(kind.needs), F.array_join(parts, "")).otherwise(text)
+
+    for kind in KINDS:
+        texts = F.transform(texts, partial(cut, kind))
+    return texts
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Valid matches as (kind, start, end) in code points."""
     matches, pieces = _matches(text, kind)
@@ -102,7 +116,7 @@ def _term_spans(text: Column, words: Column, table: Column) -> Column:
     terms = F.filter(F.array_distinct(words), lambda w: may_hold(table, F.xxhash64(w)))
 
     def places(term: Column) -> Column:
-        # A word made of letters only needs no quoting in a pattern.
+        # Letters, digits and non-ASCII characters need no quoting in a pattern.
         alone = F.concat(F.lit(r"(?<![0-9a-z\x{80}-\x{10FFFF}])"), term, F.lit(r"(?![0-9a-z\x{80}-\x{10FFFF}])"))
         gaps = F.transform(F.split(lowered, alone, -1), F.length)
         sums = F.aggregate(
@@ -146,7 +160,9 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     values = found[0]
     for rows in found[1:]:
         values = values.unionByName(rows)
-    left, right = plain_words(F.col("before")), plain_words(F.col("after"))
+    sides = F.transform(_without_values(F.array("before", "after")), plain_words)
+    values = values.select("text_key", "value", sides.alias("sides"))
+    left, right = F.col("sides")[0], F.col("sides")[1]
     near = F.concat(
         F.slice(left, F.greatest(F.size(left) - NEIGHBOURS + 1, F.lit(1)), F.lit(NEIGHBOURS)),
         F.slice(right, F.lit(1), F.lit(NEIGHBOURS)),
@@ -154,7 +170,6 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     contexts = stage_table(values.select("text_key", F.xxhash64("value").alias("value"), near.alias("near")), "value-contexts")
     none = docs.sparkSession.createDataFrame([], "term string, key long, bits double")
     pairs = contexts.select("text_key", "value", F.explode("near").alias("term"))
-    pairs = pairs.where(F.col("term").rlike("^[^0-9]{3,}$"))
     often = pairs.groupBy("value", "term").agg(F.count_distinct("text_key").alias("texts"))
     if often.where(F.col("texts") >= MIN_SOURCES).isEmpty():
         return none
@@ -230,9 +245,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
-def _generalised(kind: Kind, piece: Column, match: Column) -> Column:
+def _generalised(kind: Kind, label: Column, piece: Column, match: Column) -> Column:
     """A piece of text and the match after it, which may be null, with the match replaced if valid."""
-    label = F.lit(f"[{kind.name.upper()}]")
     return F.concat(piece, F.when(match.isNull(), "").when(kind.valid(match), label).otherwise(match))
 
 
@@ -244,7 +258,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     for kind in KINDS:
         matches, pieces = _matches(text, kind)
-        parts = F.zip_with(pieces, matches, partial(_generalised, kind))
+        parts = F.zip_with(pieces, matches, partial(_generalised, kind, F.lit(f"[{kind.name.upper()}]")))
         text = F.when(text.rlike(kind.needs), F.array_join(parts, "")).otherwise(text)
     added = free_name(docs, "terms")
     marked = _with_disclosures(docs, disclosing_terms(docs), added)

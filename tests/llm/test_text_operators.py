@@ -125,6 +125,13 @@ def test_terms_in_copies_and_signatures(spark):
     assert "zorblatt" in terms and "glimmer" not in terms
 
 
+def test_short_terms_and_user_names(spark):
+    made = [f"{w} Li 李 jdoe42 zed@mail.example 10.77.0.7 on {w}{w}" for w in WORDS[:8]]
+    made += [f"other text {i} on fruit and things" for i in range(400)]
+    frame = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    assert {r.term for r in personal_data.disclosing_terms(frame).collect()} == {"li", "李", "jdoe42"}
+
+
 def test_language_scores(docs):
     rows = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     learned = [i for i in rows if not rows[i].held_out]
