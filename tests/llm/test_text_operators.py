@@ -12,11 +12,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from matchup_analytics.llm import bpe, decontamination, jaccard_join, language_id, language_model
 from matchup_analytics.llm import personal_data, repetition, toxicity, url_filter
+from matchup_analytics.llm.text_arrays import texts_of
 
 WORDS = "the of and river stone green walks under bright old tower sings while rain falls on quiet town".split()
 SCHEMA = "doc_id long, text string, lang string, size int, terms string"
@@ -143,6 +146,21 @@ def test_language_scores(docs):
         assert rows[i].base_score == pytest.approx(base) and rows[i].n_tokens == len(words)
 
 
+def test_network_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE", 0)
+    trained = []
+    new = language_model.Attention.new
+    monkeypatch.setattr(language_model.Attention, "new", lambda counts: trained.append(new(counts)) or trained[0])
+    texts = [f"{w} {w}{i} tower" for i, w in enumerate(WORDS)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in language_model.score_documents(frame).collect()}
+    before = new(np.zeros(language_model.PIECES)).weights["first"]
+    changed = (trained[0].weights["first"] != before).any(axis=1)
+    for i, text in enumerate(texts):
+        tokens = language_model.Tokens.of(texts_of(pa.array([text]), lower=True))
+        assert rows[i].held_out or changed[tokens.first[:-1]].all()
+
+
 def test_urls(spark):
     urls = ["https://A.org/x?q", "http://m.example.org/es/1", None, "no scheme", "http://a.net/é", "http://a.com/de/1", "http://b.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
