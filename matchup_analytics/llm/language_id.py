@@ -64,18 +64,40 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str]) -> LanguageModel:
-    """Fits the model; every fifth text only sets the temperature."""
+def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """How many texts of ``docs`` hold each slot, and the number of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(SLOTS + 1, dtype=np.int64)  # the last one counts texts
+        for batch in batches:
+            for part in slices(batch):
+                texts = texts_of(part.column("text"), lower=True)
+                pairs, triples = _ngrams(texts)
+                for a, b in zip(texts.offsets[:-1], texts.offsets[1:]):
+                    found[np.unique(np.concatenate([pairs[a:b], triples[a:b]]))] += 1
+                found[SLOTS] += part.num_rows
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], ["slot", "n"])
+
+    found = np.zeros(SLOTS + 1)
+    counts = docs.select("text").mapInArrow(run, "slot long, n long")
+    for row in counts.groupBy("slot").agg(F.sum("n").alias("n")).collect():  # SLOTS + 1 rows at most
+        found[row.slot] = row.n
+    return found[:SLOTS], int(found[SLOTS])
+
+
+def train(texts: list[str], labels: list[str], found: np.ndarray, total: int) -> LanguageModel:
+    """Fits the model; every fifth text only sets the temperature.
+
+    ``found`` of ``total`` texts hold each slot, in the whole training corpus.
+    """
     languages = sorted(set(labels))
     rows = []
     for text in texts:
         slots = np.concatenate(_ngrams(texts_of(pa.array([text]), lower=True)))
         index, count = np.unique(slots, return_counts=True)
         rows.append((index, count / max(len(slots) / 2, 1)))
-    found = np.zeros(SLOTS)
-    for index, _ in rows:
-        found[index] += 1
-    idf = np.log((1 + len(rows)) / (1 + found)) + 1
+    idf = np.log((1 + total) / (1 + found)) + 1
     scale = 30.0  # brings shares of n-grams to the size of usual features
     k = len(languages)
     z, n, weights = np.zeros((SLOTS, k)), np.zeros((SLOTS, k)), np.zeros((SLOTS, k))
@@ -149,7 +171,10 @@ def identify_languages(docs: DataFrame, folds: int = 3, held_out: int = 1) -> Da
     docs = docs.select("doc_id", "text", "lang", own.alias("held_out"))
     known = docs.where("not held_out and doc_id is not null and text is not null")
     rows = label_sample(known, "lang", SAMPLE).select("text", "lang").collect()
-    model = train([r.text for r in rows], [r.lang for r in rows]) if rows else None
+    model = None
+    if rows:
+        found, total = document_frequencies(known.where("lang is not null"))
+        model = train([r.text for r in rows], [r.lang for r in rows], found, total)
     return predict_languages(docs, model)
 
 

@@ -170,6 +170,18 @@ def test_urls(spark):
     assert (got[2].host, got[3].path) == ("", "") and all(r.verdict in ("allow", "block") for r in got.values())
 
 
+def test_language_frequencies_cover_all_texts(spark, monkeypatch):
+    given, train = [], language_id.train
+    monkeypatch.setattr(language_id, "SAMPLE", 10)
+    monkeypatch.setattr(language_id, "train", lambda *args: given.append(args) or train(*args))
+    frame = spark.createDataFrame([(i, f"text {w}", "en") for i, w in enumerate(WORDS * 9)], "doc_id long, text string, lang string")
+    learned = [r.doc_id for r in language_id.identify_languages(frame).collect() if not r.held_out]
+    found = np.zeros(language_id.SLOTS)
+    for i in learned:
+        found[np.unique(np.concatenate(language_id._ngrams(texts_of(pa.array([f"text {(WORDS * 9)[i]}"]), lower=True))))] += 1
+    assert given[0][3] == len(learned) and (given[0][2] == found).all()
+
+
 def test_languages_and_toxicity_of_odd_rows(spark, docs, empty):
     found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs).collect()}
     assert found[75] == found[76] == "und" and found[0] == "en"
