@@ -25,10 +25,9 @@ from ..functions.stats import t_two_sided_p
 from ..session import stage_table
 
 LABEL = "label"
-# Buckets used to give every row an exact position in a seeded random order:
-# at least this many, and enough that a bucket holds at most ROWS_PER_BUCKET rows.
-ORDER_BUCKETS = 256
-ROWS_PER_BUCKET = 1_000_000
+# Buckets used to give every row an exact position in a seeded random order.
+# Their number is fixed, so that folds don't depend on the number of rows.
+ORDER_BUCKETS = 65_536
 
 
 def training_set(features: DataFrame, feature_cols=FEATURES, label_col: str = "point_differential",
@@ -45,7 +44,7 @@ def dropped_rows(features: DataFrame, training: DataFrame) -> int:
     return features.count() - training.count()
 
 
-def kfold_assign(training: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED, buckets: int | None = None) -> DataFrame:
+def kfold_assign(training: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED, buckets: int = ORDER_BUCKETS) -> DataFrame:
     """Each row gets one fold in 0..k-1; fold sizes differ by at most one.
 
     Rows are put in a seeded random order (a hash of seed and row content)
@@ -54,8 +53,8 @@ def kfold_assign(training: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED, b
 
     * copies are counted per content hash first (map-side partial
       aggregation, so a row stored a million times becomes one count);
-    * distinct hashes are ordered inside hash buckets (as many as needed for
-      at most ``ROWS_PER_BUCKET`` each) and offset by the sizes of the earlier
+    * distinct hashes are ordered inside a fixed number of hash buckets
+      and offset by the sizes of the earlier
       buckets, a table with one row per bucket;
     * each copy's index among its copies comes from per-(hash, input
       partition) counts plus a row number inside one input partition.
@@ -70,8 +69,6 @@ def kfold_assign(training: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED, b
     rows = stage_table(
         training.withColumns({"_h": h, "_pid": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
         "fold_rows")
-    if buckets is None:
-        buckets = max(ORDER_BUCKETS, -(-rows.count() // ROWS_PER_BUCKET))
     # Start of every distinct content in the seeded order.
     copies = rows.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).withColumn(
         "_b", F.pmod(F.col("_h"), F.lit(buckets)))

@@ -92,6 +92,14 @@ def test_folds_partition_rows_evenly_and_repeat(training):
     assert first == again
 
 
+def test_folds_use_a_fixed_number_of_buckets(training):
+    first, fixed = (
+        sorted((r.game_url, r.row_key, r.fold) for r in folded.collect())
+        for folded in (mdl.kfold_assign(training), mdl.kfold_assign(training, buckets=65_536))
+    )
+    assert first == fixed
+
+
 def test_cross_validation_matches_per_fold_fits(training):
     folded = mdl.kfold_assign(training).cache()
     pdf = folded.select(*FEATURES, "label", "fold").toPandas()
