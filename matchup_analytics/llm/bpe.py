@@ -13,7 +13,6 @@ unfinished character, and gives text as soon as it is complete.
 
 from __future__ import annotations
 
-import codecs
 import hashlib
 import json
 import os
@@ -62,7 +61,6 @@ class Bpe:
         self.tokens = {i: t for t, i in self.all_ids.items()}
         self.ranks = {tuple(pair): k for k, pair in enumerate(spec["model"]["merges"])}
         self.signs = _byte_signs()
-        self.bytes = {s: bytes([b]) for b, s in self.signs.items()}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         pattern = split["pattern"]["Regex"]
         self.pieces = regex.compile(pattern)
@@ -75,7 +73,6 @@ class Bpe:
         self.lookahead = max(len(self.symbols(a + b)) for a, b in self.ranks)
         self.fits = lru_cache(maxsize=1 << 16)(self._fits)
         self.known: dict[str, str] = {}
-        self.written: dict[str, str] = {}
 
     def symbols(self, token: str) -> list[str]:
         if token.endswith(_WORD_END) and len(token) > len(_WORD_END):
@@ -178,15 +175,13 @@ class Bpe:
     def _learn(self, pieces: list[str]) -> None:
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-            self.written.clear()
         for piece in pieces:
             if piece not in self.known:
                 tokens = [piece] if piece in self.special else list(self.tokenize(piece))
                 self.known[piece] = " ".join([self.decimal[t] for t in tokens])
-                self.written[piece] = " ".join(tokens)
 
-    def encode(self, text: str) -> Iterator[tuple[str, str]]:
-        """Blocks of a text as decimal ids and as written tokens, both joined by spaces."""
+    def encode(self, text: str) -> Iterator[str]:
+        """Blocks of a text as decimal ids, joined by spaces."""
         for block in self.blocks(text):
             pieces = self.split(block)
             try:
@@ -195,24 +190,15 @@ class Bpe:
                 self._learn(pieces)
                 ids = " ".join(map(self.known.__getitem__, pieces))
             if pieces:
-                yield ids, " ".join(map(self.written.__getitem__, pieces))
-
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text of a stream of ids: word ends become spaces, bytes become characters."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        for i in ids:
-            token = self.tokens[i]
-            if i in self.special.values():
-                yield decoder.decode(b"", True) + token
-                decoder.reset()
-                continue
-            ended = token.endswith(_WORD_END) and token != _WORD_END
-            body = token[: -len(_WORD_END)] if ended else token
-            text = decoder.decode(b"".join(self.bytes[s] for s in body))
-            if text or ended:
-                yield text + " " * ended
-        if rest := decoder.decode(b"", True):
-            yield rest
+                yield ids
+
+    def decode(self, blocks: Iterable[Iterable[int]]) -> Iterator[str]:
+        """Text of a stream of ids, block by block: the vocabulary's tokens joined by spaces."""
+        gap = ""
+        for ids in blocks:
+            if text := " ".join(map(self.tokens.__getitem__, ids)):
+                yield gap + text
+                gap = " "
 
 
 _loaded: dict[str, Bpe] = {}
@@ -248,16 +234,32 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """doc_id and ``ids``, the token ids of the whole text; null or blank texts have none."""
 
     def encode(bpe: Bpe, texts: Iterable[str]) -> dict:
-        ids = [[int(i) for block, _ in bpe.encode(t) for i in block.split()] for t in texts]
+        ids = [[int(i) for block in bpe.encode(t) for i in block.split()] for t in texts]
         return {"ids": (ids, pa.list_(pa.int32()))}
 
     return _map_texts(docs, vocabulary_path, encode, "ids array<int>")
 
 
+def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
+    """doc_id and ``text``, decoded from the column ``ids``; null ids give a null text."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        shared = encoded.sparkSession.sparkContext.broadcast(file.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load(shared.value)
+        for batch in batches:
+            rows = (ids.as_py() for ids in batch.column("ids"))
+            texts = [None if ids is None else "".join(bpe.decode([ids])) for ids in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    id_type = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {id_type}, text string")
+
+
 def encoding_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Per document: the number of tokens and SHA-256 digests of the ids and of the decoding.
 
-    The vocabulary defines no decoder, so its decoding is the written tokens
+    The vocabulary defines no decoder, so its decoding is the tokens of the ids
     joined by spaces.  A null, empty or blank text has no tokens: the digests
     are those of an empty string.  Repeated rows give repeated results, and
     columns other than doc_id and text are ignored.
@@ -267,11 +269,16 @@ def encoding_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         counts, ids_digests, text_digests = [], [], []
         for text in texts:
             n, ids_hash, text_hash = 0, hashlib.sha256(), hashlib.sha256()
-            for ids, written in bpe.encode(text):
-                gap = " " if n else ""
-                n += ids.count(" ") + 1
-                ids_hash.update((gap + ids).encode())
-                text_hash.update((gap + written).encode())
+
+            def emitted() -> Iterator[Iterable[int]]:
+                nonlocal n
+                for ids in bpe.encode(text):
+                    ids_hash.update(((" " if n else "") + ids).encode())
+                    n += ids.count(" ") + 1
+                    yield map(int, ids.split(" "))
+
+            for piece in bpe.decode(emitted()):
+                text_hash.update(piece.encode())
             counts.append(n)
             ids_digests.append(ids_hash.hexdigest())
             text_digests.append(text_hash.hexdigest())

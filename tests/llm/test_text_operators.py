@@ -71,6 +71,15 @@ def test_encoding_matches_the_library(docs):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_decoding_of_ids_matches_the_library(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
+    library = Tokenizer.from_file(path)
+    encoded = bpe.encode_documents(docs, path)
+    ids = {r.doc_id: r.ids for r in encoded.collect()}
+    got = {r.doc_id: r.text for r in bpe.decode_documents(encoded, path).collect()}
+    assert got == {i: library.decode(x, skip_special_tokens=False) for i, x in ids.items()}
+
+
 def test_jaccard_components(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_documents(docs, 4, 85).collect()}
     sets = []
