@@ -34,10 +34,12 @@ def lookup_table(keys: DataFrame) -> Column:
     are, and at most TABLE_SLOTS numbers reach the driver.
     """
     key = F.col(keys.columns[0])
-    slots = keys.select(F.explode(_slots(key)).alias("slot")).distinct()
+    slots = keys.select(F.explode(_slots(key)).alias("slot"))
+    found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, slot & 63))").alias("bits"))
     table = bytearray(TABLE_SLOTS)
-    for row in slots.toLocalIterator():
-        table[row.slot] = 1
+    for word, bits in found.collect():
+        for k in range(64):
+            table[64 * word + k] = bits >> k & 1
     return F.lit(table)
 
 
@@ -47,6 +49,22 @@ def may_hold(table: Column, key: Column) -> Column:
     return F.forall(_slots(key), lambda slot: F.substring(table, slot + 1, F.lit(1)) == one)
 
 
+def running_sums(numbers: Column) -> Column:
+    """The sum of each entry and all entries before it.
+
+    Each round adds the sums that end 1, 2, 4, ... entries earlier, so the work
+    hardly grows faster than the array.
+    """
+    rounds = F.ceil(F.log2(F.size(numbers).cast("double"))).cast("int")
+    steps = F.when(F.size(numbers) > 1, F.sequence(F.lit(0), rounds - 1)).otherwise(F.array().cast("array<int>"))
+
+    def add(sums: Column, k: Column) -> Column:
+        step = F.pow(F.lit(2.0), k).cast("int")
+        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0)))
+
+    return F.aggregate(steps, numbers, add)
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of the frame has it."""
     taken = {column.lower() for column in frame.columns}

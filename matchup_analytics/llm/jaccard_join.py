@@ -216,9 +216,10 @@ def _may_link(sizes: np.ndarray, bitmaps: list[bytes], parts: np.ndarray, percen
     order = np.argsort(sizes, kind="stable")
     marked = np.zeros(len(sizes), dtype=bool)
     widths = np.array([len(b) // 8 for b in bitmaps])[order]
-    # Linked sets have bitmaps of one width, or of two neighbouring ones.
+    # Widths are sizes rounded up to a power of two, and linked sizes differ by this factor at most.
+    reach = 1 << (-(-100 // percent) - 1).bit_length()
     for width in np.unique(widths):
-        own = order[(widths == width) | (widths == 2 * width)]
+        own = order[(widths >= width) & (widths <= reach * width)]
         if len(own) > 1:
             bits = np.concatenate([_fold(np.frombuffer(bitmaps[i], np.uint64)[None, :], width) for i in own])
             a, b = Signatures(sizes[own], bits).pairs(percent)
@@ -410,13 +411,26 @@ def link_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, all columns unchanged.
+    """``docs`` with one row of each group of near-duplicates, all columns unchanged.
 
-    The document with the group's smallest id stays.  Rows that repeat an id share
-    its fate; documents without words, or without an id, all stay.
+    The row with the group's smallest id stays; nulls come first.  Rows are told
+    apart by id and text together, so a text isn't lost because its id repeats
+    that of a copy.  Of rows equal in both, one stays.  Documents without words
+    all stay.
     """
-    drop = link_documents(docs, n, percent).where("n_shingles > 0 and doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(drop, docs["doc_id"] == drop["doc_id"], "left_anti")
+    key = F.xxhash64("doc_id", "text")
+    linked = link_documents(docs.select(key.alias("doc_id"), "text"), n, percent).where("n_shingles > 0")
+    linked = linked.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("part"), F.count("*").alias("rows"))
+    ids = docs.select(key.alias("key"), F.struct("doc_id", key.alias("key")).alias("place")).distinct()
+    linked = stage_table(linked.join(ids, "key"), "near-duplicates")
+    first = linked.groupBy("part").agg(F.min("place").alias("first"))
+    drop = linked.join(first, "part").where("key <> first.key").select("key")
+    kept = docs.join(drop, F.xxhash64(docs["doc_id"], docs["text"]) == drop["key"], "left_anti")
+    again = linked.where("rows > 1").select("key")
+    if again.isEmpty():
+        return kept
+    same = F.xxhash64(kept["doc_id"], kept["text"]) == again["key"]
+    return kept.join(again, same, "left_anti").unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,22 @@ A name that always stands beside one e-mail address reveals it as well as the
 address itself.  So the corpus is asked which words near a protected value tell
 most about it: a term is disclosing if it appears with one value in several
 independent texts, if most texts with the term hold that value, and if the
-term raises the value's probability by MIN_BITS bits or more.  Near copies of a
-text count once, however many there are.  Every word outside the protected
+term raises the value's probability by MIN_BITS bits or more.  Texts that mostly
+repeat another count once with it, however many there are.  Every word outside the protected
 values is judged, user names with digits and names of one character too.  Such terms are
 removed wherever they stand, and protected values are replaced by their kind.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup_analytics.llm.columns import free_name, lookup_table, lower_ascii, may_hold, plain_words
-from matchup_analytics.llm.jaccard_join import link_documents
+from matchup_analytics.llm.columns import free_name, lookup_table, lower_ascii, may_hold, plain_words, running_sums
 from matchup_analytics.session import stage_table
 from matchup_analytics.sources.tables import read_table
 
@@ -32,7 +32,15 @@ MIN_SOURCES = 5
 MIN_SHARE = 0.5
 MIN_BITS = 5.0
 
+#: Texts that share this part of their word shingles are one source: edited copies aren't independent.
+SAME_SOURCE = 0.5
+SHINGLE_WORDS = 5
+#: Shingle hashes that are kept of a text, and those at which it meets others.
+SKETCH = 64
+MEETING_SHINGLES = 16
+
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
+_CONTEXTS = "array<struct<value:bigint,before:string,after:string>>"
 
 
 @dataclass(frozen=True)
@@ -97,17 +105,25 @@ def _without_values(texts: Column) -> Column:
 def _spans(text: Column, kind: Kind) -> Column:
     """Valid matches as (kind, start, end) in code points."""
     matches, pieces = _matches(text, kind)
-    steps = F.zip_with(pieces, matches, lambda p, m: F.struct(F.length(p).alias("gap"), F.coalesce(F.length(m), F.lit(0)).alias("size"), F.coalesce(kind.valid(m), F.lit(False)).alias("valid")))
     none = F.array().cast(_SPANS)
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + x["size"]).alias("end"))
-        found = F.when(x["valid"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct((start + x["size"]).alias("at"), found.cast(_SPANS).alias("found"))
+    def located(found: Column) -> Column:
+        gaps = F.zip_with(found["pieces"], found["matches"], lambda p, m: F.length(p) + F.coalesce(F.length(m), F.lit(0)))
+        ends = F.slice(running_sums(gaps), F.lit(1), F.size(found["matches"]))
+        spans = F.zip_with(
+            found["matches"],
+            ends,
+            lambda m, end: F.when(kind.valid(m), F.struct(F.lit(kind.name).alias("kind"), (end - F.length(m)).alias("start"), end.alias("end"))),
+        )
+        return F.filter(spans, lambda s: s.isNotNull()).cast(_SPANS)
+
+    found = F.struct(matches.alias("matches"), pieces.alias("pieces"))
+    return F.when(text.rlike(kind.needs), _bind(found, located)).otherwise(none)
+
 
-    first = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(kind.needs), F.aggregate(steps, first, step, lambda s: s["found"])).otherwise(none)
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _term_spans(text: Column, words: Column, table: Column) -> Column:
@@ -118,22 +134,43 @@ def _term_spans(text: Column, words: Column, table: Column) -> Column:
     def places(term: Column) -> Column:
         # Letters, digits and non-ASCII characters need no quoting in a pattern.
         alone = F.concat(F.lit(r"(?<![0-9a-z\x{80}-\x{10FFFF}])"), term, F.lit(r"(?![0-9a-z\x{80}-\x{10FFFF}])"))
-        gaps = F.transform(F.split(lowered, alone, -1), F.length)
-        sums = F.aggregate(
-            F.slice(gaps, F.lit(1), F.size(gaps) - 1),
-            F.array().cast("array<int>"),
-            lambda ends, gap: F.concat(ends, F.array(F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0)) + gap + F.length(term))),
-        )
-        return F.transform(sums, lambda end: F.struct(F.xxhash64(term).alias("key"), (end - F.length(term)).alias("start"), end.alias("end")))
+        gaps = F.transform(F.split(lowered, alone, -1), lambda piece: F.length(piece) + F.length(term))
+        ends = _bind(gaps, lambda g: F.slice(running_sums(g), F.lit(1), F.size(g) - 1))
+        return F.transform(ends, lambda end: F.struct(F.xxhash64(term).alias("key"), (end - F.length(term)).alias("start"), end.alias("end")))
 
     return F.flatten(F.transform(terms, places))
 
 
-def _near_copies(docs: DataFrame) -> DataFrame:
-    """text_key and source, the text that stands for its group, of every other text of a group of near copies."""
-    texts = docs.where("text is not null").select(F.xxhash64("text").alias("doc_id"), "text")
-    linked = link_documents(texts, n=5, percent=80).where("doc_id <> component_id")
-    return stage_table(linked.select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("source")).distinct(), "near-copies")
+def _sketch(text: Column) -> Column:
+    """The SKETCH smallest hashes of a text's distinct word shingles, in order; protected values are left out."""
+
+    def smallest(words: Column) -> Column:
+        last = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))
+        shingles = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, F.lit(SHINGLE_WORDS))))
+        return F.slice(F.array_sort(F.array_distinct(shingles)), 1, SKETCH)
+
+    return _bind(plain_words(_without_values(F.array(text))[0]), smallest)
+
+
+def _agreement(a: Column, b: Column) -> Column:
+    """The share of shingles that two texts have in common, estimated from their sketches."""
+    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    return F.size(F.array_intersect(smallest, F.array_intersect(a, b))) / F.size(smallest)
+
+
+def _copies(sketches: DataFrame) -> DataFrame:
+    """text_key and source, an earlier text that it mostly repeats, for each text that has one.
+
+    Texts meet at the first text of each of their smallest shingles, never pair by
+    pair, so a group of n copies costs n rows for each of these.
+    """
+    places = sketches.select("text_key", F.explode(F.slice("sketch", 1, MEETING_SHINGLES)).alias("shingle"))
+    leads = places.groupBy("shingle").agg(F.min("text_key").alias("source"), F.max("text_key").alias("last"))
+    met = places.join(leads.where("source < last").select("shingle", "source"), "shingle")
+    met = met.where("source < text_key").select("text_key", "source").distinct()
+    other = sketches.select(F.col("text_key").alias("source"), F.col("sketch").alias("other"))
+    near = met.join(sketches, "text_key").join(other, "source").where(_agreement(F.col("sketch"), F.col("other")) >= SAME_SOURCE)
+    return near.groupBy("text_key").agg(F.min("source").alias("source"))
 
 
 def _by_source(rows: DataFrame, copies: DataFrame) -> DataFrame:
@@ -142,39 +179,58 @@ def _by_source(rows: DataFrame, copies: DataFrame) -> DataFrame:
     return found.withColumn("source", F.coalesce("source", "text_key")).drop("text_key")
 
 
+def _value_contexts(docs: DataFrame) -> DataFrame:
+    """text_key, sketch and values, an array of (value, near), of each text with protected values.
+
+    ``near`` has up to NEIGHBOURS words before and after the value.
+    """
+
+    def around(kind: Kind) -> Column:
+        matches, pieces = _matches(F.col("text"), kind)
+
+        def sides(found: Column) -> Column:
+            return F.transform(
+                found["matches"],
+                lambda m, i: F.when(
+                    kind.valid(m),
+                    F.struct(
+                        F.xxhash64(m).alias("value"),
+                        F.substring(F.get(found["pieces"], i), -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+                        F.substring(F.get(found["pieces"], i + 1), 1, CONTEXT_CHARS).alias("after"),
+                    ),
+                ),
+            )
+
+        found = _bind(F.struct(matches.alias("matches"), pieces.alias("pieces")), sides)
+        return F.when(F.col("text").rlike(kind.needs), F.filter(found, lambda x: x.isNotNull())).otherwise(F.array().cast(_CONTEXTS))
+
+    def words(value: Column) -> Column:
+        sides = F.transform(_without_values(F.array(value["before"], value["after"])), plain_words)
+        near = _bind(sides, lambda s: F.concat(F.reverse(F.slice(F.reverse(s[0]), 1, NEIGHBOURS)), F.slice(s[1], 1, NEIGHBOURS)))
+        return F.struct(value["value"].alias("value"), near.alias("near"))
+
+    def row(values: Column) -> Column:
+        return F.when(F.size(values) > 0, F.struct(F.transform(values, words).alias("values"), _sketch(F.col("text")).alias("sketch")))
+
+    # An exploded array drops texts without values, without computing the values again for a filter.
+    rows = F.filter(F.transform(F.array(F.concat(*map(around, KINDS))), row), lambda r: r.isNotNull())
+    texts = docs.where(F.col("text").rlike("[0-9@]"))
+    return texts.select(F.xxhash64("text").alias("text_key"), F.inline(rows)).dropDuplicates(["text_key"])
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Terms of the corpus that reveal a protected value: term, key, bits."""
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).where(F.col("text").rlike("[0-9@]"))
-    found = []
-    for kind in KINDS:
-        matches, pieces = _matches(F.col("text"), kind)
-        before = F.transform(pieces, lambda p: F.substring(p, -CONTEXT_CHARS, CONTEXT_CHARS))
-        after = F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), lambda p: F.substring(p, 1, CONTEXT_CHARS))
-        around = F.zip_with(
-            F.arrays_zip(before.alias("before"), after.alias("after")),
-            matches,
-            lambda x, m: F.struct(m.alias("value"), x["before"].alias("before"), x["after"].alias("after")),
-        )
-        rows = texts.where(F.col("text").rlike(kind.needs)).select("text_key", F.inline(around))
-        found.append(rows.where(F.col("value").isNotNull() & kind.valid(F.col("value"))))
-    values = found[0]
-    for rows in found[1:]:
-        values = values.unionByName(rows)
-    sides = F.transform(_without_values(F.array("before", "after")), plain_words)
-    values = values.select("text_key", "value", sides.alias("sides"))
-    left, right = F.col("sides")[0], F.col("sides")[1]
-    near = F.concat(
-        F.slice(left, F.greatest(F.size(left) - NEIGHBOURS + 1, F.lit(1)), F.lit(NEIGHBOURS)),
-        F.slice(right, F.lit(1), F.lit(NEIGHBOURS)),
-    )
-    contexts = stage_table(values.select("text_key", F.xxhash64("value").alias("value"), near.alias("near")), "value-contexts")
+    contexts = stage_table(_value_contexts(docs), "value-contexts")
+    values = contexts.select("text_key", F.explode("values").alias("v")).select("text_key", "v.*")
+    pairs = values.select("text_key", "value", F.explode("near").alias("term"))
     none = docs.sparkSession.createDataFrame([], "term string, key long, bits double")
-    pairs = contexts.select("text_key", "value", F.explode("near").alias("term"))
-    often = pairs.groupBy("value", "term").agg(F.count_distinct("text_key").alias("texts"))
-    if often.where(F.col("texts") >= MIN_SOURCES).isEmpty():
+    often = pairs.groupBy("value", "term").agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= MIN_SOURCES)
+    terms = stage_table(often.select("term").distinct(), "frequent-terms")
+    if terms.isEmpty():
         return none
-    copies = _near_copies(docs)
-    pairs = _by_source(pairs, copies)
+    pairs = pairs.join(terms, "term")
+    copies = stage_table(_copies(contexts.select("text_key", "sketch")), "near-copies")
+    pairs = stage_table(_by_source(pairs, copies).distinct(), "disclosure-pairs")
     counted = pairs.groupBy("value", "term").agg(F.count_distinct("source").alias("sources"))
     # A term has at least the sources that show it beside any value, which rules out common words early.
     least = pairs.groupBy("term").agg(F.count_distinct("source").alias("least"))
@@ -184,15 +240,24 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         return none
     # How many sources hold each candidate at all, and each value.
     table = lookup_table(candidates.select(F.xxhash64("term").alias("key")).distinct())
-    held = docs.select(F.xxhash64("text").alias("text_key"), plain_words(F.col("text")).alias("words"))
-    held = held.select("text_key", F.explode(F.filter(F.array_distinct("words"), lambda w: may_hold(table, F.xxhash64(w)))).alias("term"))
-    totals = _by_source(held, copies).groupBy("term").agg(F.count_distinct("source").alias("term_sources"))
-    value_sources = _by_source(contexts.select("text_key", "value"), copies).groupBy("value").agg(
+
+    def holds(words: Column) -> Column:
+        found = F.filter(F.array_distinct(words), lambda w: may_hold(table, F.xxhash64(w)))
+        return _bind(found, lambda f: F.when(F.size(f) > 0, F.struct(f.alias("terms"), _sketch(F.col("text")).alias("sketch"))))
+
+    rows = F.filter(F.transform(F.array(plain_words(F.col("text"))), holds), lambda r: r.isNotNull())
+    held = docs.select(F.xxhash64("text").alias("text_key"), F.inline(rows)).dropDuplicates(["text_key"])
+    held = stage_table(held, "candidate-texts")
+    holders = held.select("text_key", F.explode("terms").alias("term"))
+    totals = _by_source(holders, _copies(held.select("text_key", "sketch"))).groupBy("term").agg(
+        F.count_distinct("source").alias("term_sources")
+    )
+    value_sources = _by_source(values.select("text_key", "value"), copies).groupBy("value").agg(
         F.count_distinct("source").alias("value_sources")
     )
-    all_sources = docs.select(F.xxhash64("text")).distinct().count() - copies.count()
-    share = F.col("sources") / F.col("term_sources")
-    bits = F.log2(share * F.lit(all_sources) / F.col("value_sources"))
+    all_texts = docs.select(F.xxhash64("text")).distinct().count()
+    share = F.least(F.col("sources") / F.col("term_sources"), F.lit(1.0))
+    bits = F.log2(share * F.lit(all_texts) / F.col("value_sources"))
     judged = candidates.join(totals, "term").join(value_sources, "value").select("term", share.alias("share"), bits.alias("bits"))
     judged = judged.where((F.col("share") >= MIN_SHARE) & (F.col("bits") >= MIN_BITS))
     terms = judged.groupBy("term").agg(F.max("bits").alias("bits"))
