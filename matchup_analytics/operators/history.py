@@ -46,6 +46,24 @@ def with_row_key(games: DataFrame) -> DataFrame:
     return games.withColumn("row_key", F.xxhash64(*cols))
 
 
+def with_ordered_row_key(games: DataFrame) -> DataFrame:
+    """Adds ``row_key``, which numbers the differing copies of a game in the order of their content.
+
+    Copies are compared by all columns in table order, nulls lowest; exact copies
+    share a number.  Only games with differing copies are compared, so few rows
+    are shuffled as a whole.
+    """
+    content = F.struct(*games.columns)
+    hashed = games.withColumn("_hash", F.xxhash64(*games.columns))
+    spread = hashed.groupBy("game_url").agg(F.min("_hash").alias("low"), F.max("_hash").alias("high"))
+    differing = hashed.join(spread.where("low <> high").select("game_url"), "game_url", "left_semi")
+    versions = differing.groupBy("game_url", "_hash").agg(F.first(content).alias("content"))
+    order = Window.partitionBy("game_url").orderBy("content")
+    numbers = versions.select("game_url", "_hash", F.row_number().over(order).cast("bigint").alias("_number"))
+    keyed = hashed.join(numbers, ["game_url", "_hash"], "left")
+    return keyed.select(*games.columns, F.coalesce("_number", F.lit(0).cast("bigint")).alias("row_key"))
+
+
 def _view(side: str, other: str) -> dict[str, Column]:
     return {
         "team": F.col(f"{side}_team"),

@@ -256,6 +256,76 @@ def cross_validate(folded: DataFrame, alpha: float = RIDGE_ALPHA, feature_cols=F
     return per_fold.unionByName(mean)
 
 
+# ---------------------------------------------------------------------------
+# Fits from sums of parts
+
+
+def season_sums(training: DataFrame, feature_cols=FEATURES) -> DataFrame:
+    """One row per season with the sums that a fit needs; sums of several seasons can be added."""
+    return training.where(F.col("season").isNotNull()).groupBy("season").agg(*_gram_aggs(feature_cols))
+
+
+def rolling_coefficients(sums: DataFrame, years: int = 5, alpha: float = RIDGE_ALPHA, feature_cols=FEATURES) -> DataFrame:
+    """season, feature, rows and coef of ridge fits on each season and the years before it.
+
+    ``sums`` comes from ``season_sums``: one row per season, so the driver solves
+    small systems only.
+    """
+    stats = {r["season"]: _unpack(r, len(feature_cols)) for r in sums.collect()}
+    found = []
+    for season in sorted(stats):
+        window = combine_stats([s for year, s in stats.items() if season - years < year <= season])
+        weights, intercept = solve_ridge(window, alpha)
+        coefs = zip([*feature_cols, "intercept"], [*weights, intercept])
+        found += [(int(season), name, int(window["n"]), float(c)) for name, c in coefs]
+    return sums.sparkSession.createDataFrame(found, "season int, feature string, rows bigint, coef double")
+
+
+# Random parts of the training rows whose sums the bootstrap draws from, and the number of draws.
+BOOTSTRAP_PARTS = 8192
+RESAMPLES = 2000
+
+
+def coefficient_intervals(training: DataFrame, alpha: float = RIDGE_ALPHA, feature_cols=FEATURES,
+                          parts: int = BOOTSTRAP_PARTS, resamples: int = RESAMPLES, seed: int = FOLD_SEED) -> DataFrame:
+    """feature, coef, and low and high, the 2.5 % and 97.5 % quantiles of the coefficient over resamples.
+
+    Rows are dealt into many random parts, whose sums one aggregation builds;
+    each resample adds up as many parts as there are, drawn with replacement.  A
+    small table has hardly two rows in a part, which is the plain bootstrap; in a
+    large one the parts vary just as much as the rows they stand for.  The driver
+    holds a fixed number of sums, whatever the number of rows.  ``training`` must
+    be a stored table, so that a repeated task deals its rows alike.
+    """
+    p = len(feature_cols)
+    dealt = training.withColumn("_part", F.floor(F.rand(seed) * parts))
+    sums = dealt.groupBy("_part").agg(*_gram_aggs(feature_cols)).drop("_part").toArrow()
+    spark = training.sparkSession
+    if not sums.num_rows:
+        return spark.createDataFrame([], "feature string, coef double, low double, high double")
+    table = np.column_stack([sums[c].to_numpy().astype(float) for c in sums.column_names])
+    place = {c: k for k, c in enumerate(sums.column_names)}
+    pairs = [[place[f"sxx{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)]
+    rng = np.random.default_rng(seed)
+
+    def fit(rows: np.ndarray) -> np.ndarray:
+        """Ridge coefficients and intercept for each row of sums."""
+        n = rows[:, [place["n"]]]
+        means = rows[:, [place[f"sx{i}"] for i in range(p)]] / n
+        label = rows[:, [place["sy"]]] / n
+        squares = rows[:, pairs] - n[:, :, None] * means[:, :, None] * means[:, None, :]
+        products = rows[:, [place[f"sxy{i}"] for i in range(p)]] - n * means * label
+        weights = np.linalg.solve(squares + alpha * np.eye(p), products[:, :, None])[:, :, 0]
+        return np.column_stack([weights, label[:, 0] - (means * weights).sum(axis=1)])
+
+    even = np.full(len(table), 1 / len(table))
+    drawn = [fit(rng.multinomial(len(table), even, size=100) @ table) for _ in range(0, resamples, 100)]
+    low, high = np.quantile(np.concatenate(drawn), [0.025, 0.975], axis=0)
+    coefs = fit(table.sum(axis=0, keepdims=True))[0]
+    rows = [(name, *map(float, x)) for name, *x in zip([*feature_cols, "intercept"], coefs, low, high)]
+    return spark.createDataFrame(rows, "feature string, coef double, low double, high double")
+
+
 # ---------------------------------------------------------------------------
 # Least squares with p-values
 

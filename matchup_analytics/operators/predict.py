@@ -20,6 +20,9 @@ from .history import team_games, team_records, with_opponent_record
 # Extra team-view columns used by form: name -> (home-side column, away-side column)
 FORM_VIEW = {
     "total_yds": ("home_total_yds", "away_total_yds"),
+    "opp_total_yds": ("away_total_yds", "home_total_yds"),
+    "opp_rush_attempts": ("away_rush_attempts", "home_rush_attempts"),
+    "opp_pass_attempts": ("away_pass_attempts", "home_pass_attempts"),
     "rush_attempts": ("home_rush_attempts", "away_rush_attempts"),
     "pass_attempts": ("home_pass_attempts", "away_pass_attempts"),
     "rush_yards": ("home_rush_yards", "away_rush_yards"),
@@ -49,21 +52,18 @@ def form_view(games: DataFrame) -> DataFrame:
 def recent_games(tg: DataFrame, n: int = N_GAMES) -> DataFrame:
     """Each team's latest n games (date, then game_url, descending) with position 1..n.
 
-    Copies of one game that differ in content are ordered by season and
-    scores, then by their content hash, so the cut at n never depends on how
-    rows arrive.
+    Copies of one game are ordered by row_key, so the cut at n never depends on
+    how rows arrive; ``history.with_ordered_row_key`` makes that the order of
+    their content.
     """
-    order = [F.col("date").desc(), F.col("game_url").desc()]
-    for c in ("season", "points_for", "points_against", "row_key"):
-        if c in tg.columns:
-            order.append(F.col(c).desc_nulls_last())
+    order = [F.col(c).desc() for c in ("date", "game_url", "row_key")]
     w = Window.partitionBy("team").orderBy(*order)
     return tg.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= n)
 
 
 FORM_COLUMNS = [
     "team", "win_pct", "points_for", "points_against", "strength_of_schedule", "interaction_term",
-    "ypp", "completion_pct", "critical_down_rate", "turnover_differential",
+    "ypp", "defense_ypp", "completion_pct", "critical_down_rate", "turnover_differential",
     "sacks_per_game", "sack_differential", "sacks_against_per_game",
 ]
 
@@ -72,7 +72,7 @@ def team_form(games: DataFrame, n: int = N_GAMES, aligned: bool = False) -> Data
     """Thirteen current-form numbers per team from its latest n games.
 
     The default follows the prediction formulas: ypp is total yards over
-    rush plus pass attempts, completion and critical-down rates are means of
+    rush plus pass attempts (the opponents' in defense_ypp), completion and critical-down rates are means of
     per-game ratios on 0..1 (0 for a zero or missing denominator), turnover
     differential is the mean of opponent minus own turnovers, and the sack
     differential is the mean of away minus home sacks in every game.
@@ -86,6 +86,7 @@ def team_form(games: DataFrame, n: int = N_GAMES, aligned: bool = False) -> Data
     records = team_records(tg)
     recent = with_opponent_record(recent_games(tg, n), records)
     plays = F.col("rush_attempts") + F.col("pass_attempts")
+    defense = F.avg(ratio_or_zero("opp_total_yds", F.col("opp_rush_attempts") + F.col("opp_pass_attempts")))
     crit_conv = F.col("third_conv") + F.col("fourth_conv")
     crit_att = F.col("third_att") + F.col("fourth_att")
     if aligned:
@@ -106,6 +107,7 @@ def team_form(games: DataFrame, n: int = N_GAMES, aligned: bool = False) -> Data
         F.avg("points_against").alias("points_against"),
         F.avg("opp_win_pct").alias("strength_of_schedule"),
         ypp.alias("ypp"),
+        defense.alias("defense_ypp"),
         completion.alias("completion_pct"),
         critical.alias("critical_down_rate"),
         turnover.alias("turnover_differential"),
@@ -144,7 +146,13 @@ def matchup_features(matchups: DataFrame, form: DataFrame, feature_cols=FEATURES
     Names are trimmed (case kept); a request with an unknown or missing team
     gets no row.  A side's defensive yards per play is the other team's ypp.
     """
-    req = clean_requests(matchups)
+    req = with_form(clean_requests(matchups), form)
+    return req.select("request_id", "home_team", "away_team", *feature_cols)
+
+
+def with_form(games: DataFrame, form: DataFrame) -> DataFrame:
+    """``games`` between two teams with known form, with both teams' form as model features."""
+    req = games
     cols = {}
     for side in ("home", "away"):
         f = form.select(F.col("team").alias(f"{side}_team"),
@@ -152,8 +160,7 @@ def matchup_features(matchups: DataFrame, form: DataFrame, feature_cols=FEATURES
         req = req.join(f, f"{side}_team", "inner")
     cols["home_defense_ypp"] = F.col("away_ypp")
     cols["away_defense_ypp"] = F.col("home_ypp")
-    req = req.withColumns(cols)
-    return req.select("request_id", "home_team", "away_team", *feature_cols)
+    return req.withColumns(cols)
 
 
 def favorites(predictions: DataFrame) -> DataFrame:
@@ -178,3 +185,16 @@ def request_status(matchups: DataFrame, known_teams: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return req.select("request_id", "home_team", "away_team", status.alias("status"))
+
+
+def unpredicted_reasons(fixtures: DataFrame, form: DataFrame) -> DataFrame:
+    """Why fixtures have no prediction: an unknown club, missing form, or no games to learn from."""
+    known = form.select("team", F.forall(F.array(*FORM_TO_FEATURE.values()), lambda c: c.isNotNull()).alias("whole"))
+    for side in ("home", "away"):
+        fixtures = fixtures.join(known.select(F.col("team").alias(f"{side}_team"), F.col("whole").alias(f"_{side}")), f"{side}_team", "left")
+    reason = (
+        F.when(F.col("_home").isNull() | F.col("_away").isNull(), "unknown club")
+        .when(~(F.col("_home") & F.col("_away")), "incomplete form")
+        .otherwise("no training rows")
+    )
+    return fixtures.select("game_url", "season", "date", "home_team", "away_team", reason.alias("reason"))

@@ -134,6 +134,12 @@ def played_games(rows_with_urls: DataFrame) -> DataFrame:
     return games.where(F.col("p").isNotNull()).select("game_url", "season", "p.*")
 
 
+def upcoming_games(rows_with_urls: DataFrame) -> DataFrame:
+    """Fixtures of the combined schedule that no row gives points for."""
+    scored = rows_with_urls.where(F.col("home_points").isNotNull() | F.col("away_points").isNotNull())
+    return combine_schedules(rows_with_urls).join(scored.select("game_url").distinct(), "game_url", "left_anti")
+
+
 def select_schedule(schedule: DataFrame, first_season: int, last_season: int,
                     start_week: int = 0, end_week: int = 0) -> DataFrame:
     """Fixtures of an inclusive season range and optional inclusive week bounds.

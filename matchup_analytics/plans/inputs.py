@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import box_scores
+from ..operators.history import with_ordered_row_key
 from ..operators.html_tables import parse_pages
 from ..operators.schedule import combine_schedules, schedule_rows, with_game_urls
 from ..sources.game_log import clean_game_rows
@@ -17,6 +18,11 @@ def game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_game_rows(read_table(spark, data_dir, "game_log"))
 
 
+def ordered_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``game_log`` with a row_key that puts differing copies of a game in order of content."""
+    return with_ordered_row_key(game_log(spark, data_dir))
+
+
 def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables of the chosen copy of every box-score URL."""
     return parse_pages(latest_good_pages(read_table(spark, data_dir, "game_pages")))

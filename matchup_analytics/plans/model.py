@@ -13,19 +13,21 @@ from ..config import FEATURES, FOLD_SEED, N_FOLDS, N_GAMES, RIDGE_ALPHA
 from ..operators import model as mdl
 from ..operators.pregame import pregame_features
 from ..session import scratch_path, stage_table
+from ..sources.game_log import write_games
 from . import inputs
 from .features import game_features_from
 
 
 def training_rows(spark: SparkSession, data_dir: str, n: int = N_GAMES,
-                  first_season: int | None = None, last_season: int | None = None) -> DataFrame:
-    """Training rows of all stored seasons, or of an inclusive range."""
-    games = inputs.game_log(spark, data_dir)
+                  first_season: int | None = None, last_season: int | None = None,
+                  extra=()) -> DataFrame:
+    """Training rows of all stored seasons, or of an inclusive range, with ``extra`` game columns."""
+    games = inputs.ordered_game_log(spark, data_dir)
     if first_season is not None:
         games = games.where(F.col("season") >= first_season)
     if last_season is not None:
         games = games.where(F.col("season") <= last_season)
-    return mdl.training_set(game_features_from(games, n))
+    return mdl.training_set(game_features_from(games, n, extra), keep=("game_url", "row_key", *extra))
 
 
 TRAINING_SHOWN = ["game_url", "home_ypp", "away_defense_ypp", "home_sack_differential", "label"]
@@ -94,7 +96,7 @@ def load_model(spark: SparkSession, path: str):
 def _training_with_drop_count(spark: SparkSession, data_dir: str, n: int):
     """Stored training rows of seasons 2010-2024 and the number of feature
     rows dropped for missing values, counted while the rows are written."""
-    games = inputs.game_log(spark, data_dir).where(F.col("season").between(2010, 2024))
+    games = inputs.ordered_game_log(spark, data_dir).where(F.col("season").between(2010, 2024))
     seen = Observation("feature_rows")
     feats = game_features_from(games, n).observe(seen, F.count(F.lit(1)).alias("rows"))
     train = store_rows(mdl.training_set(feats))
@@ -155,6 +157,37 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "game_url", "prediction", "reloaded_prediction", F.lit(n).alias("n_games"))
 
 
+# ---------------------------------------------------------------------------
+# Fits from stored sums
+
+
+def write_season_sums(rows: DataFrame, path: str) -> None:
+    """Stores what a fit needs of the training rows of each season; seasons without new rows keep theirs."""
+    write_games(mdl.season_sums(rows), path)
+
+
+def run_season_sums(spark: SparkSession, data_dir: str, out_dir: str, n: int = N_GAMES) -> str:
+    """Stores the sums of all seasons of the game log; returns their folder."""
+    path = os.path.join(out_dir, "season_sums")
+    write_season_sums(training_rows(spark, data_dir, n, extra=("season",)), path)
+    return path
+
+
+def rolling_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's coefficients season by season, each fitted on five years of games.
+
+    A season can be refreshed with ``write_season_sums`` and its new training rows
+    alone: the fits read the stored sums, never the games of other seasons.
+    """
+    path = run_season_sums(spark, data_dir, scratch_path(spark, "rolling_model_coefficients"))
+    return mdl.rolling_coefficients(spark.read.parquet(path))
+
+
+def coefficient_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coefficient of the model with its 95 % bootstrap interval."""
+    return mdl.coefficient_intervals(store_rows(training_rows(spark, data_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Backtests
 

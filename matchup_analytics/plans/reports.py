@@ -100,3 +100,26 @@ def live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = run_live_scores(spark, data_dir, scratch_path(spark, "live_scores"))
     return current_scores(spark, root)
+
+
+def incremental_game_ingest_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the fetches into a games log, compacts it, and returns the fetch picked for each game."""
+    from ..streaming.ingest import compact_log, current_picks, run_incremental_ingest
+
+    root = run_incremental_ingest(spark, data_dir, scratch_path(spark, "compacted_ingest"), compact_every=1)
+    compact_log(spark, root)
+    return current_picks(spark, root)
+
+
+def incremental_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the fetches into the feature table of the whole history and returns it."""
+    from ..streaming.features import current_features, run_incremental_features
+
+    return current_features(spark, run_incremental_features(spark, data_dir, scratch_path(spark, "incremental_features")))
+
+
+def live_score_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the fetches and returns every change of each game's score."""
+    from ..streaming.score_timeline import current_timeline, run_score_timeline
+
+    return current_timeline(spark, run_score_timeline(spark, data_dir, scratch_path(spark, "score_timeline")))

@@ -1,6 +1,35 @@
 -- Both teams' current form under the training feature names, per request with two known teams.
-WITH tg AS (
-  SELECT game_url, season, CAST(date AS DATE) AS date, home_team AS team, away_team AS opponent,
+WITH copies AS (
+  -- copies of a game in the order of all columns, nulls lowest
+  SELECT *, dense_rank() OVER (PARTITION BY game_url ORDER BY
+           season NULLS FIRST, week NULLS FIRST, date NULLS FIRST, home_team NULLS FIRST, away_team NULLS FIRST,
+           game_url NULLS FIRST, home_score NULLS FIRST, away_score NULLS FIRST, roof NULLS FIRST,
+           surface NULLS FIRST, CASE WHEN NOT isnan(spread) THEN spread END NULLS FIRST, favored_team NULLS FIRST,
+           CASE WHEN NOT isnan(vegas_total) THEN vegas_total END NULLS FIRST, attendance NULLS FIRST,
+           CASE WHEN NOT isnan(home_possession_pct) THEN home_possession_pct END NULLS FIRST,
+           home_third_down_converted NULLS FIRST, home_third_down_attempts NULLS FIRST,
+           home_fourth_down_converted NULLS FIRST, home_fourth_down_attempts NULLS FIRST, home_penalties NULLS FIRST,
+           home_penalties_yds NULLS FIRST, home_turnovers NULLS FIRST, home_sacked NULLS FIRST,
+           home_sacked_yds NULLS FIRST, home_total_yds NULLS FIRST, home_fumbles NULLS FIRST,
+           home_fumbles_lost NULLS FIRST, home_rush_attempts NULLS FIRST, home_rush_yards NULLS FIRST,
+           home_rush_tds NULLS FIRST, home_pass_completions NULLS FIRST, home_pass_attempts NULLS FIRST,
+           home_pass_yards NULLS FIRST, home_pass_tds NULLS FIRST, home_pass_ints NULLS FIRST,
+           CASE WHEN NOT isnan(away_possession_pct) THEN away_possession_pct END NULLS FIRST,
+           away_third_down_converted NULLS FIRST, away_third_down_attempts NULLS FIRST,
+           away_fourth_down_converted NULLS FIRST, away_fourth_down_attempts NULLS FIRST, away_penalties NULLS FIRST,
+           away_penalties_yds NULLS FIRST, away_turnovers NULLS FIRST, away_sacked NULLS FIRST,
+           away_sacked_yds NULLS FIRST, away_total_yds NULLS FIRST, away_fumbles NULLS FIRST,
+           away_fumbles_lost NULLS FIRST, away_rush_attempts NULLS FIRST, away_rush_yards NULLS FIRST,
+           away_rush_tds NULLS FIRST, away_pass_completions NULLS FIRST, away_pass_attempts NULLS FIRST,
+           away_pass_yards NULLS FIRST, away_pass_tds NULLS FIRST, away_pass_ints NULLS FIRST,
+           home_drives NULLS FIRST, home_total_plays NULLS FIRST, home_punts NULLS FIRST,
+           home_field_goals NULLS FIRST, home_touchdowns NULLS FIRST, vis_drives NULLS FIRST,
+           vis_total_plays NULLS FIRST, vis_punts NULLS FIRST, vis_field_goals NULLS FIRST,
+           vis_touchdowns NULLS FIRST) AS copy
+  FROM game_log
+),
+tg AS (
+  SELECT game_url, copy, CAST(date AS DATE) AS date, home_team AS team, away_team AS opponent,
          home_score AS pf, away_score AS pa, CASE WHEN home_score > away_score THEN 1 ELSE 0 END AS win,
          away_sacked AS sm, home_sacked AS sa,
          home_total_yds AS total_yds, home_rush_attempts AS rush_att, home_pass_attempts AS pass_att,
@@ -10,9 +39,9 @@ WITH tg AS (
          home_turnovers AS own_to, away_turnovers AS opp_to,
          home_pass_ints + home_fumbles_lost AS own_give, away_pass_ints + away_fumbles_lost AS opp_give,
          away_sacked - home_sacked AS game_sack_diff
-  FROM game_log
+  FROM copies
   UNION ALL
-  SELECT game_url, season, CAST(date AS DATE), away_team, home_team,
+  SELECT game_url, copy, CAST(date AS DATE), away_team, home_team,
          away_score, home_score, CASE WHEN away_score > home_score THEN 1 ELSE 0 END,
          home_sacked, away_sacked,
          away_total_yds, away_rush_attempts, away_pass_attempts,
@@ -22,13 +51,12 @@ WITH tg AS (
          away_turnovers, home_turnovers,
          away_pass_ints + away_fumbles_lost, home_pass_ints + home_fumbles_lost,
          away_sacked - home_sacked
-  FROM game_log
+  FROM copies
 ),
 rec AS (SELECT team, avg(win) AS wp FROM tg GROUP BY team),
 recent AS (
   SELECT * FROM (
-    SELECT tg.*, row_number() OVER (PARTITION BY team ORDER BY date DESC, game_url DESC, season DESC NULLS LAST,
-                                                       pf DESC NULLS LAST, pa DESC NULLS LAST) AS pos FROM tg
+    SELECT tg.*, row_number() OVER (PARTITION BY team ORDER BY date DESC, game_url DESC, copy DESC) AS pos FROM tg
   ) WHERE pos <= 10
 ),
 form AS (
