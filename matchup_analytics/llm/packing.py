@@ -14,14 +14,18 @@ lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from matchup_analytics.llm import bpe
 from matchup_analytics.llm.text_arrays import slices
@@ -37,6 +41,36 @@ BATCH_BYTES = 1 << 22
 _ID_BYTES = 4
 
 
+class Encoder(dict):
+    """Token ids of pieces (words, digits, runs of signs), merged by the tokenizers library when first met."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self.rules = bpe.Bpe(vocabulary)
+        self.model = Tokenizer.from_str(vocabulary).model
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= bpe.KNOWN_PIECES:
+            self.clear()
+        if piece in self.rules.special:
+            ids = [self.rules.special[piece]]
+        else:
+            signs = self.rules.signs
+            ids = [t.id for t in self.model.tokenize("".join([signs[b] for b in piece.encode()]))]
+        self[piece] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian 32-bit numbers."""
+        pieces = (map(self.__getitem__, self.rules.split(block)) for block in self.rules.blocks(text))
+        return b"".join(chain.from_iterable(pieces))
+
+
+@lru_cache(maxsize=1)
+def load_encoder(vocabulary: str) -> Encoder:
+    """The encoder of a vocabulary file's content, kept for later tasks of the process."""
+    return Encoder(vocabulary)
+
+
 @dataclass
 class Piece:
     """A run of a document's tokens, from ``start`` on; ids are little-endian 32-bit numbers."""
@@ -170,9 +204,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, size: int = WINDOW_TOK
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = bpe.load(shared.value), Packer(size)
+        encoder, packer = load_encoder(shared.value), Packer(size)
         sequence_id = TaskContext.get().partitionId() << 32
-        end = np.array([END_ID], dtype="<u4")
+        end = struct.pack("<I", END_ID)
         id_type = pa.null()
 
         def sequences() -> Iterator[list[Piece]]:
@@ -181,9 +215,8 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, size: int = WINDOW_TOK
                 id_type = batch.column("doc_id").type
                 for part in slices(batch):
                     for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
-                        blocks = [np.fromstring(ids, dtype="<u4", sep=" ") for ids in encoder.encode(text.as_py() or "")]
-                        ids = np.concatenate([*blocks, end])
-                        yield from packer.add(Piece(doc_id, 0, ids.tobytes(), len(ids)))
+                        ids = encoder.encode(text.as_py() or "") + end
+                        yield from packer.add(Piece(doc_id, 0, ids, len(ids) // _ID_BYTES))
             yield from packer.finish()
 
         rows, held = [], 0
