@@ -29,6 +29,8 @@ from matchup_analytics.sources.tables import read_table
 
 #: Terms in a task's stripes before they are handed on.
 STRIPES = 200_000
+#: Up to so many pairs of language and source, their totals are sent to every executor.
+BROADCAST_SOURCES = 100_000
 SCALE_STEPS = 3
 #: Shares are parts of a billion.
 SCALE = 1000**SCALE_STEPS
@@ -50,23 +52,30 @@ class Stripes:
 
     def add(self, text: bytes, lang: str, source: str) -> None:
         own = self.terms[lang]
-        own[None][source] += 0  # the source exists, even without terms
+        for key in (None, source):
+            own[None][key] += 0  # the source exists, even without terms
         for term, n in Counter(text.translate(_TERM_BYTES).split()).items():
             stripe = own[term]
-            stripe[None] += 1
+            stripe[None] += 1  # first, as batches() expects
             stripe[source] += n
 
     def batches(self) -> Iterator[pa.RecordBatch]:
+        """A row for each source of each term; the first of a term has its number of documents, the others 0."""
         for lang, own in self.terms.items():
-            sizes = [len(stripe) for stripe in own.values()]
+            sizes = np.array([len(stripe) for stripe in own.values()])
+            counts = np.array([n for stripe in own.values() for n in stripe.values()], dtype=np.int64)
+            first = np.cumsum(sizes) - sizes
+            documents = np.zeros(len(counts), dtype=np.int64)
+            documents[first + 1] = counts[first]
             terms = pa.array(list(own), pa.binary()).cast(pa.string())
             columns = [
-                pa.repeat(lang, sum(sizes)),
-                terms.take(pa.array(np.repeat(np.arange(len(own)), sizes))),
-                pa.array([s for stripe in own.values() for s in stripe], pa.string()),
-                pa.array([n for stripe in own.values() for n in stripe.values()], pa.int64()),
+                pa.repeat(lang, len(counts) - len(own)),
+                terms.take(pa.array(np.repeat(np.arange(len(own)), sizes - 1))),
+                pa.array([s for stripe in own.values() for s in stripe if s is not None], pa.string()),
+                pa.array(np.delete(documents, first)),
+                pa.array(np.delete(counts, first)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "source", "n"])
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "source", "documents", "n"])
 
 
 def term_stripes(docs: DataFrame) -> DataFrame:
@@ -87,12 +96,11 @@ def term_stripes(docs: DataFrame) -> DataFrame:
         yield from stripes.batches()
 
     filled = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    parts = filled.mapInArrow(run, "lang string, term string, source string, n long")
+    parts = filled.mapInArrow(run, "lang string, term string, source string, documents long, n long")
     # Entries are added up before they meet in their term's stripe, so a common word costs a row per source.
-    entries = parts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+    entries = parts.groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
     return entries.groupBy("lang", "term").agg(
-        F.coalesce(F.sum(F.when(F.col("source").isNull(), F.col("n"))), F.lit(0)).alias("documents"),
-        F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "n"))).alias("counts"),
+        F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("counts")
     )
 
 
@@ -161,9 +169,12 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top: int = 200) -
     kept = F.col("term").isNull() | (F.col("documents") >= min_documents)
     stripes = stage_table(term_stripes(docs).where(kept), "term-stripes")
     totals = stripes.select("lang", F.explode("counts").alias("c")).groupBy("lang", "c.source").agg(F.sum("c.n").alias("total"))
-    groups = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("groups"))
     sizes = stripes.groupBy("lang").agg(F.count("term").alias("vocabulary"))
-    joined = stripes.join(groups.join(sizes, "lang"), "lang").select("lang", "term", "counts", "groups", "vocabulary")
+    groups = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("groups"))
+    groups = stage_table(groups.join(sizes, "lang"), "source-totals")
+    few = (groups.agg(F.sum(F.size("groups"))).first()[0] or 0) <= BROADCAST_SOURCES
+    joined = stripes.join(F.broadcast(groups) if few else groups, "lang")
+    joined = joined.select("lang", "term", "counts", "groups", "vocabulary")
     schema = "lang string, source string, part string, item string, value long"
     found = stage_table(joined.mapInArrow(_divergences, schema), "divergences")
     terms = _ranked(found.where("part = 'term'")).where(F.col("rank") <= top)
