@@ -126,19 +126,18 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _term_spans(text: Column, words: Column, table: Column) -> Column:
-    """Places of the words that a lookup table may hold, with the hash of each word."""
+def _term_spans(text: Column, terms: Column) -> Column:
+    """Places of some terms in a text as (start, end, term), in order."""
     lowered = lower_ascii(text)
-    terms = F.filter(F.array_distinct(words), lambda w: may_hold(table, F.xxhash64(w)))
 
     def places(term: Column) -> Column:
         # Letters, digits and non-ASCII characters need no quoting in a pattern.
         alone = F.concat(F.lit(r"(?<![0-9a-z\x{80}-\x{10FFFF}])"), term, F.lit(r"(?![0-9a-z\x{80}-\x{10FFFF}])"))
         gaps = F.transform(F.split(lowered, alone, -1), lambda piece: F.length(piece) + F.length(term))
         ends = _bind(gaps, lambda g: F.slice(running_sums(g), F.lit(1), F.size(g) - 1))
-        return F.transform(ends, lambda end: F.struct(F.xxhash64(term).alias("key"), (end - F.length(term)).alias("start"), end.alias("end")))
+        return F.transform(ends, lambda end: F.struct((end - F.length(term)).alias("start"), end.alias("end"), term.alias("term")))
 
-    return F.flatten(F.transform(terms, places))
+    return F.array_sort(F.flatten(F.transform(terms, places)))
 
 
 def _sketch(text: Column) -> Column:
@@ -218,17 +217,13 @@ def _value_contexts(docs: DataFrame) -> DataFrame:
     return texts.select(F.xxhash64("text").alias("text_key"), F.inline(rows)).dropDuplicates(["text_key"])
 
 
-def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """Terms of the corpus that reveal a protected value: term, key, bits."""
+def _judge_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The disclosing terms (term, bits), and the candidates that each text holds (text_key, term)."""
     contexts = stage_table(_value_contexts(docs), "value-contexts")
     values = contexts.select("text_key", F.explode("values").alias("v")).select("text_key", "v.*")
     pairs = values.select("text_key", "value", F.explode("near").alias("term"))
-    none = docs.sparkSession.createDataFrame([], "term string, key long, bits double")
     often = pairs.groupBy("value", "term").agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= MIN_SOURCES)
-    terms = stage_table(often.select("term").distinct(), "frequent-terms")
-    if terms.isEmpty():
-        return none
-    pairs = pairs.join(terms, "term")
+    pairs = pairs.join(often.select("term").distinct(), "term")
     copies = stage_table(_copies(contexts.select("text_key", "sketch")), "near-copies")
     pairs = stage_table(_by_source(pairs, copies).distinct(), "disclosure-pairs")
     counted = pairs.groupBy("value", "term").agg(F.count_distinct("source").alias("sources"))
@@ -236,8 +231,6 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     least = pairs.groupBy("term").agg(F.count_distinct("source").alias("least"))
     candidates = counted.where(F.col("sources") >= MIN_SOURCES).join(least, "term")
     candidates = stage_table(candidates.where(F.col("sources") >= MIN_SHARE * F.col("least")), "disclosure-candidates")
-    if candidates.isEmpty():
-        return none
     # How many sources hold each candidate at all, and each value.
     table = lookup_table(candidates.select(F.xxhash64("term").alias("key")).distinct())
 
@@ -260,28 +253,21 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     bits = F.log2(share * F.lit(all_texts) / F.col("value_sources"))
     judged = candidates.join(totals, "term").join(value_sources, "value").select("term", share.alias("share"), bits.alias("bits"))
     judged = judged.where((F.col("share") >= MIN_SHARE) & (F.col("bits") >= MIN_BITS))
-    terms = judged.groupBy("term").agg(F.max("bits").alias("bits"))
-    return stage_table(terms.select("term", F.xxhash64("term").alias("key"), "bits"), "disclosing-terms")
-
-
-def _disclosures(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """doc_id, text_key and the places of disclosing terms, for texts that have any."""
-    table = lookup_table(terms.select("key"))
-    words = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), plain_words(F.col("text")).alias("words"))
-    hits = words.select("doc_id", "text_key", F.explode(_term_spans(F.col("text"), F.col("words"), table)).alias("hit"))
-    hits = hits.select("doc_id", "text_key", "hit.*").distinct().join(terms.select("key", "term"), "key")
-    return hits.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "term"))).alias("terms")
-    )
+    return stage_table(judged.groupBy("term").agg(F.max("bits").alias("bits")), "disclosing-terms"), holders
+
+
+def disclosing_terms(docs: DataFrame) -> DataFrame:
+    """Terms of the corpus that reveal a protected value: term, bits."""
+    return _judge_terms(docs)[0]
 
 
-def _with_disclosures(docs: DataFrame, terms: DataFrame, name: str) -> DataFrame:
-    """``docs`` with the places of disclosing terms as column ``name``; null where there are none."""
-    if terms.isEmpty():
-        return docs.withColumn(name, F.lit(None).cast("array<struct<start:int,end:int,term:string>>"))
-    hits = _disclosures(docs, terms).withColumnRenamed("terms", name)
-    same = docs["doc_id"].eqNullSafe(hits["doc_id"]) & (F.xxhash64(docs["text"]) == hits["text_key"])
-    return docs.join(hits, same, "left").select(docs["*"], hits[name])
+def _with_disclosures(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the disclosing terms of each text as column ``name``; null where there are none."""
+    terms, holders = _judge_terms(docs)
+    found = holders.join(terms, "term").groupBy("text_key").agg(F.sort_array(F.collect_set("term")).alias(name))
+    # Few texts have any.  A stored table has a known size, so Spark sends it to the texts, not the texts to it.
+    found = stage_table(found, "disclosing-texts")
+    return docs.join(found, F.xxhash64(docs["text"]) == found["text_key"], "left").select(docs["*"], found[name])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -295,7 +281,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*(_spans(text, kind) for kind in KINDS))
-    spans = _with_disclosures(docs, disclosing_terms(docs), "terms").select("doc_id", "terms", base.alias("base"))
+    terms = F.when(F.col("terms").isNotNull(), _term_spans(text, F.col("terms")))
+    spans = _with_disclosures(docs, "terms").select("doc_id", terms.alias("terms"), base.alias("base"))
 
     def count(kind: Kind) -> Column:
         return F.size(F.filter("base", lambda s: s["kind"] == kind.name)).cast("long").alias(f"n_{kind.name}")
@@ -326,10 +313,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
         parts = F.zip_with(pieces, matches, partial(_generalised, kind, F.lit(f"[{kind.name.upper()}]")))
         text = F.when(text.rlike(kind.needs), F.array_join(parts, "")).otherwise(text)
     added = free_name(docs, "terms")
-    marked = _with_disclosures(docs, disclosing_terms(docs), added)
-    names = F.array_distinct(F.transform(added, lambda s: s["term"]))
-    alone = F.concat(F.lit(r"(?iu)(?<![0-9a-z\x{80}-\x{10FFFF}])("), F.array_join(names, "|"), F.lit(r")(?![0-9a-z\x{80}-\x{10FFFF}])"))
-    text = F.when(F.size(added) > 0, F.regexp_replace(text, alone, F.lit("[TERM]"))).otherwise(text)
+    marked = _with_disclosures(docs, added)
+    alone = F.concat(F.lit(r"(?iu)(?<![0-9a-z\x{80}-\x{10FFFF}])("), F.array_join(added, "|"), F.lit(r")(?![0-9a-z\x{80}-\x{10FFFF}])"))
+    text = F.when(F.col(added).isNotNull(), F.regexp_replace(text, alone, F.lit("[TERM]"))).otherwise(text)
     return marked.withColumn("text", text).drop(added)
 
 
