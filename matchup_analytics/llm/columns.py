@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Slots of a lookup table; fixed, so its size doesn't depend on the data.
 TABLE_SLOTS = 1 << 18
+#: Four slots share a byte, whose value stays in the ASCII range, which ``ascii`` reads.
+_BYTE_SLOTS = 4
 
 
 def lower_ascii(text: Column) -> Column:
@@ -36,17 +38,21 @@ def lookup_table(keys: DataFrame) -> Column:
     key = F.col(keys.columns[0])
     slots = keys.select(F.explode(_slots(key)).alias("slot"))
     found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, slot & 63))").alias("bits"))
-    table = bytearray(TABLE_SLOTS)
+    table = bytearray(TABLE_SLOTS // _BYTE_SLOTS)
     for word, bits in found.collect():
-        for k in range(64):
-            table[64 * word + k] = bits >> k & 1
+        for k in range(64 // _BYTE_SLOTS):
+            table[64 // _BYTE_SLOTS * word + k] = bits >> _BYTE_SLOTS * k & 15
     return F.lit(table)
 
 
 def may_hold(table: Column, key: Column) -> Column:
     """Whether a hash may be among the keys of a lookup table."""
-    one = F.lit(bytearray(b"\x01"))
-    return F.forall(_slots(key), lambda slot: F.substring(table, slot + 1, F.lit(1)) == one)
+
+    def is_set(slot: Column) -> Column:
+        byte = F.ascii(F.substring(table, F.shiftright(slot, 2) + 1, F.lit(1)).cast("string"))
+        return F.call_function("shiftright", byte, slot.bitwiseAND(F.lit(3))).bitwiseAND(F.lit(1)) == 1
+
+    return F.forall(_slots(key), is_set)
 
 
 def running_sums(numbers: Column) -> Column:
