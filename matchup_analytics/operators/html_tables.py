@@ -51,6 +51,15 @@ PARSED_SCHEMA = StructType([
 
 _SECTIONS = {"thead", "tbody", "tfoot"}
 
+# A run of text and of plain, well-formed tags that neither open nor close a
+# table.  Where such a run has no bearing on a wanted table, it is passed over
+# in one match; any other markup goes through the parser.
+_PLAIN_TAGS = "a|b|br|caption|col|colgroup|div|em|h[1-6]|i|img|li|ol|p|small|span|strong|sup|tbody|td|tfoot|th|thead|tr|ul"
+_PLAIN_RUN = re.compile(
+    rf"""(?:[^<]++|</(?:{_PLAIN_TAGS})>|<(?:{_PLAIN_TAGS})(?:[ \t\r\n]++[a-z][a-z0-9_-]*+="[^"]*+")*+[ \t\r\n]*+>)*+""",
+    re.IGNORECASE,
+)
+
 
 class _Cell:
     __slots__ = ("tag", "attrs", "parts", "link_parts", "link_depth", "depth", "link_done")
@@ -82,13 +91,21 @@ class _Table:
         self.row_section = None
         self.cell = None
 
+    def name(self) -> str:
+        return self.table_id if self.table_id is not None else f"Table_{self.pos}"
+
 
 class TableCollector(HTMLParser):
-    """Collects the tables of one page while the standard parser walks it."""
+    """Collects the tables of one page while the standard parser walks it.
 
-    def __init__(self, mode: str = "stats"):
+    With ``wanted`` ids, the cells of other tables are passed over where the
+    markup is plain, so only wanted tables come out complete.
+    """
+
+    def __init__(self, mode: str = "stats", wanted=None):
         super().__init__(convert_charrefs=True)
         self.mode = mode
+        self.wanted = wanted
         self.stack: list[_Table] = []
         self.done: list[_Table] = []
         self.count = 0
@@ -134,6 +151,24 @@ class TableCollector(HTMLParser):
         t.rows.append(row)
         t.links.append(links)
 
+    # -- passing over unwanted markup -------------------------------------
+    def _pass_over(self, end: int) -> int:
+        """Where to go on after a tag that ends at ``end``."""
+        if not self.wanted or end < 0 or self.cdata_elem:
+            return end
+        if self.stack and self.stack[-1].name() in self.wanted:
+            return end
+        return _PLAIN_RUN.match(self.rawdata, end).end()
+
+    def parse_starttag(self, i):
+        return self._pass_over(super().parse_starttag(i))
+
+    def parse_endtag(self, i):
+        return self._pass_over(super().parse_endtag(i))
+
+    def updatepos(self, i, j):
+        return j  # line numbers are not needed
+
     # -- parser callbacks -----------------------------------------------
     def handle_starttag(self, tag, attrs):
         if tag == "table":
@@ -209,15 +244,18 @@ class TableCollector(HTMLParser):
         return self.done
 
 
-def extract_tables(html: str, mode: str = "stats"):
-    """All tables of one page: (number of table elements, list of table dicts)."""
-    collector = TableCollector(mode)
+def extract_tables(html: str, mode: str = "stats", wanted=None):
+    """Tables of one page: (number of table elements, list of table dicts).
+
+    With ``wanted`` ids, only these tables are listed.
+    """
+    collector = TableCollector(mode, wanted)
     collector.feed(html)
     tables = collector.finish()
     out = {}
     for t in tables:
-        table_id = t.table_id if t.table_id is not None else f"Table_{t.pos}"
-        if mode == "stats" and not t.rows:
+        table_id = t.name()
+        if (wanted and table_id not in wanted) or (mode == "stats" and not t.rows):
             continue
         entry = {
             "pos": t.pos,
@@ -245,11 +283,10 @@ def _parse_one(body, mode, wanted=None, whole_if_none=True):
     """Tables of one page.  With ``wanted`` ids, other tables are left out unless
     no wanted table survives (and ``whole_if_none``), so a page whose only valid
     tables are other ones is still seen to have one."""
-    n, found = extract_tables(body or "", mode)
-    if not wanted:
-        return n, found
-    kept = [t for t in found if t["table_id"] in wanted]
-    return n, kept if not whole_if_none or any(_survives(t) for t in kept) else found
+    n, found = extract_tables(body or "", mode, wanted)
+    if wanted and whole_if_none and not any(_survives(t) for t in found):
+        return extract_tables(body or "", mode)
+    return n, found
 
 
 def _parse_batches(batches, mode, carry=(), wanted=None, whole_if_none=True):

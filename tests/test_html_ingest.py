@@ -104,6 +104,22 @@ def test_broken_markup_is_read_leniently():
 # Fitting headers to rows (Spark)
 
 
+def test_wanted_tables_read_alike_whatever_surrounds_them():
+    # Deliberately broken markup, made up for the test, around and inside one wanted table.
+    wanted = table("scoring", ["quarter", "home_team_score"], [["1", "3"], ["2", "10 &amp; up"]])
+    other = table("plays", ["detail"], [["<a href='/x'>run</a> for 5"], ["pass <b>deep"]])
+    bits = ["", other, "<table id='open'><tr><td>", "</table>", "<!-- <table> ", "-->", "<script>'<table>'</script>", "<td a=\"<table>\">",
+            "<td / x>", "text < 5 & more", "<textarea>", "<tr/>", other.replace("</td>", ""), table(None, ["a"], [["b"]])]
+    cut = wanted.index("<td")
+    for before in bits:
+        for inside in bits:
+            for after in bits:
+                html = other + before + wanted[:cut] + inside + wanted[cut:] + after + other
+                count, tables = extract_tables(html)
+                expected = [t for t in tables if t["table_id"] == "scoring"]
+                assert extract_tables(html, wanted={"scoring"}) == (count, expected), html
+
+
 def test_page_rows_fit_headers_to_width(spark):
     pages = {
         "p1": page(
