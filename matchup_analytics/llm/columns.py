@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Slots of a lookup table; fixed, so its size doesn't depend on the data.
-TABLE_SLOTS = 1 << 18
-#: Four slots share a byte, whose value stays in the ASCII range, which ``ascii`` reads.
-_BYTE_SLOTS = 4
+#: Bits of a lookup table for each key, and in all at most (1.4 MB).
+KEY_BITS = 32
+MAX_TABLE_BITS = 10_000_000
+#: Seven bits share a byte, whose value stays in the ASCII range, which ``ascii`` reads.
+_BYTE_BITS = 7
+_WORD_BITS = 8 * _BYTE_BITS
 
 
 def lower_ascii(text: Column) -> Column:
@@ -23,36 +28,41 @@ def plain_words(text: Column) -> Column:
     return F.coalesce(words, F.array().cast("array<string>"))
 
 
-def _slots(key: Column) -> Column:
-    """Four table slots of a 64-bit hash, from different bits."""
-    return F.array(*(F.pmod(F.shiftright(key, k), F.lit(TABLE_SLOTS)).cast("int") for k in (0, 15, 30, 45)))
+def _places(key: Column, size: Column) -> list[Column]:
+    """Four places below ``size`` for a 64-bit hash, from its two halves."""
+    low, high = key.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(key, 32)
+    return [F.pmod(low + high * k, size).cast("int") for k in range(4)]
 
 
 def lookup_table(keys: DataFrame) -> Column:
     """A table of the 64-bit hashes in the only column of ``keys``.
 
-    ``may_hold`` tests membership with it: never false for a member, rarely
-    true for another key.  The table has a fixed size, however many keys there
-    are, and at most TABLE_SLOTS numbers reach the driver.
+    ``may_hold`` tests membership with it: never false for a member, true for
+    one in 5,000 other keys.  The table grows with the keys up to
+    MAX_TABLE_BITS, from where on more others pass (one in eighty at a million
+    keys), so an exact join has to follow.
     """
-    key = F.col(keys.columns[0])
-    slots = keys.select(F.explode(_slots(key)).alias("slot"))
-    found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, slot & 63))").alias("bits"))
-    table = bytearray(TABLE_SLOTS // _BYTE_SLOTS)
-    for word, bits in found.collect():
-        for k in range(64 // _BYTE_SLOTS):
-            table[64 // _BYTE_SLOTS * word + k] = bits >> _BYTE_SLOTS * k & 15
+    words = min(KEY_BITS * keys.count(), MAX_TABLE_BITS) // _WORD_BITS + 1
+    places = F.explode(F.array(*_places(F.col(keys.columns[0]), F.lit(words * _WORD_BITS))))
+    found = keys.select(places.alias("place")).groupBy(F.expr(f"place div {_WORD_BITS}").alias("word"))
+    table = bytearray(words * 8)
+    for word, bits in found.agg(F.expr(f"bit_or(shiftleft(1L, place % {_WORD_BITS}))").alias("bits")).collect():
+        for k in range(8):
+            table[8 * word + k] = bits >> _BYTE_BITS * k & 127
     return F.lit(table)
 
 
 def may_hold(table: Column, key: Column) -> Column:
     """Whether a hash may be among the keys of a lookup table."""
 
-    def is_set(slot: Column) -> Column:
-        byte = F.ascii(F.substring(table, F.shiftright(slot, 2) + 1, F.lit(1)).cast("string"))
-        return F.call_function("shiftright", byte, slot.bitwiseAND(F.lit(3))).bitwiseAND(F.lit(1)) == 1
+    def is_set(place: Column) -> Column:
+        at = F.floor(place / _BYTE_BITS).cast("int")
+        byte = F.ascii(F.substring(table, at + 1, F.lit(1)).cast("string"))
+        return F.getbit(byte, place % _BYTE_BITS) == 1
 
-    return F.forall(_slots(key), is_set)
+    size = F.octet_length(table) * _BYTE_BITS
+    # The array of one key keeps its hash from being computed for every place.
+    return F.exists(F.array(key), lambda k: reduce(and_, map(is_set, _places(k, size))))
 
 
 def running_sums(numbers: Column) -> Column:

@@ -9,6 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from matchup_analytics.llm import jaccard_join, personal_data
+from matchup_analytics.llm.columns import lookup_table, may_hold
 
 SCHEMA = "doc_id long, text string, key string"
 
@@ -46,3 +47,12 @@ def test_spans_of_long_texts_match_brute_force(spark):
 
     found(10)
     assert found(40_000) < 20
+
+
+def test_lookup_tables_of_any_size(spark):
+    for n_keys in (0, 1, 1000, 1_000_000):
+        table = lookup_table(spark.range(n_keys).select(F.xxhash64("id").alias("key")))
+        found = spark.range(n_keys + 20_000).select("id", may_hold(table, F.xxhash64("id")).alias("found"))
+        members, others = F.col("id") < n_keys, F.col("id") >= n_keys
+        row = found.agg(F.count_if(members & F.col("found")), F.count_if(others & F.col("found"))).first()
+        assert row[0] == n_keys and row[1] < 0.05 * 20_000
