@@ -94,7 +94,7 @@ def _cells(table_id: str) -> str:
 
 
 def prepare(fitted: DataFrame) -> DataFrame:
-    """Stages the rows of each used table, the usable team-stat rows and the
+    """Stages the rows of each used table, the team-stat values and the
     numbered starters as columns, so later expressions read them once."""
     if "_t_scoring" in fitted.columns:
         return fitted
@@ -102,6 +102,10 @@ def prepare(fitted: DataFrame) -> DataFrame:
         f"_t_{t}": F.expr(f"get(filter(fitted, t -> t.table_id = '{t}'), 0).cells") for t in TABLE_IDS
     })
     staged = staged.withColumn("_stat_rows", F.expr(_STAT_ROWS_EXPR))
+    staged = staged.withColumns({
+        _stat_value(label, side): _last_valid(label, cell, pattern)
+        for label, (pattern, _) in STAT_LABELS.items() for side, cell in SIDES.items()
+    })
     for side in ("home", "vis"):
         staged = staged.withColumn(f"_st_{side}", F.expr(_starter_rows_expr(side)))
     for side in ("home", "vis"):
@@ -196,11 +200,16 @@ def _last_valid(label: str, cell: str, pattern: str):
     )
 
 
+def _stat_value(label: str, side: str) -> str:
+    """The staged column with a side's value of one label."""
+    return f"_v_{side}_{STAT_LABELS[label][1][0]}"
+
+
 def team_stat_cols():
     cols = {}
     for label, (pattern, measures) in STAT_LABELS.items():
-        for side, cell in SIDES.items():
-            value = _last_valid(label, cell, pattern)
+        for side in SIDES:
+            value = F.col(_stat_value(label, side))
             for i, measure in enumerate(measures, start=1):
                 cols[f"{side}_{measure}"] = F.regexp_extract(value, pattern, i).try_cast("int")
     # Possession: the last row where both clocks read MM:SS and the total is positive.
