@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as rep
 from ..operators import teams
+from ..operators import strength
 from ..operators.schedule import played_games
 from ..session import scratch_path, stage_table
 from ..sources.game_log import write_games
@@ -80,6 +81,11 @@ def team_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_rating_history(games)
 
 
+def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength of every team in a season, solved jointly with that of its opponents and the home edge."""
+    return strength.opponent_adjusted_ratings(rep.one_row_per_game(inputs.game_log(spark, data_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Streaming jobs, drained to completion
 
