@@ -69,3 +69,15 @@ def test_snapshot_counts_cover_every_good_fetch_with_scores(spark, sf_dir):
     counted = latest_scores(snapshots(fetches)).agg(F.sum("snapshots")).first()[0]
     good = good_fetch(fetches).count()
     assert 0 < counted <= good
+
+
+def test_fetches_in_a_folder_of_files_are_streamed(spark, small_dir):
+    """A table can be one file or a folder of files; the stream reads both."""
+    folder = tempfile.mkdtemp(prefix="fetch-folder-")
+    os.rename(split_fetches(small_dir, 3), os.path.join(folder, "game_pages.parquet"))
+    for files_per_batch in (1, None):
+        root = run_live_scores(spark, folder, tempfile.mkdtemp(prefix="live-"), files_per_batch)
+        cols = ["page_url", "fetched_at", "home_score", "away_score", "snapshots"]
+        expected = latest_scores(snapshots(read_table(spark, small_dir, "game_pages")))
+        found = rows(current_scores(spark, root), cols)
+        assert found and found == rows(expected, cols)
