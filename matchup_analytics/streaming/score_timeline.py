@@ -47,7 +47,7 @@ def score_timeline(scores: DataFrame) -> DataFrame:
     return changes.select("page_url", "seq", F.col("fetched_at").alias("changed_at"), "home_score", "away_score", "is_final")
 
 
-def run_score_timeline(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 1,
+def run_score_timeline(spark: SparkSession, data_dir: str, root: str, files_per_batch: int | None = 1,
                        source_dir: str | None = None, pattern: str = "game_pages*.parquet") -> str:
     """Drains the fetch stream into the log of scores under ``root``."""
     schema = read_table(spark, data_dir, "game_pages").schema
