@@ -37,11 +37,15 @@ def season_pairs(games_one: DataFrame) -> DataFrame:
 
 
 def _with_opponents(pairs: DataFrame, teams: DataFrame, value: str) -> DataFrame:
-    """Adds ``opponents``: the sum of ``value`` over a team's opponents, one met twice counted twice."""
+    """Adds ``opponents``: the sum of ``value`` over a team's opponents, one met twice counted twice.
+
+    Every step joins all teams, so they are merged on the executors; broadcasts
+    would pass them through the driver each time.
+    """
     theirs = teams.select("season", F.col("team").alias("opponent"), F.col(value).alias("_theirs"))
-    sums = pairs.join(theirs, ["season", "opponent"]).groupBy("season", "team").agg(
+    sums = pairs.join(theirs.hint("merge"), ["season", "opponent"]).groupBy("season", "team").agg(
         F.sum(F.col("games") * F.col("_theirs")).alias("opponents"))
-    return teams.join(sums, ["season", "team"])
+    return teams.join(sums.hint("merge"), ["season", "team"])
 
 
 def _step_sizes(teams: DataFrame, games: dict, tolerance: float) -> list[tuple]:

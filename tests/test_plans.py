@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from matchup_analytics.plans import features, ingest, predict, reports
+from matchup_analytics.operators import strength
+from matchup_analytics.operators.reports import one_row_per_game
+from matchup_analytics.plans import features, ingest, inputs, predict, reports
 
 NO_PYTHON = [
     features.game_features, features.historical_win_pct, features.historical_scoring,
@@ -51,3 +54,14 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     seasons = features.available_seasons(spark, sf_dir)
     pushed = seasons._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(season), GreaterThanOrEqual(season,2010), LessThanOrEqual(season,2024)]" in pushed
+
+
+def test_tables_that_grow_with_the_games_are_not_broadcast(spark, small_dir):
+    """A broadcast passes through Spark's driver, so joins of game-sized tables are merged."""
+    games = one_row_per_game(inputs.game_log(spark, small_dir))
+    pairs = strength.season_pairs(games)
+    teams = pairs.groupBy("season", "team").agg(F.sum("margin").alias("margin"))
+    for df in (strength._with_opponents(pairs, teams, "margin"), features.historical_scoring(spark, small_dir)):
+        df.collect()
+        text = plan_text(df)
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
