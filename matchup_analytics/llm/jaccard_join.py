@@ -136,6 +136,16 @@ class KeyFilter:
         return (self._table.value[place >> 6] >> (place & 63)) & 1 == 1
 
 
+def _held(sets: DataFrame, keys: KeyFilter) -> DataFrame:
+    """set_key and shingles of the sets that may be in ``keys``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keys.may_hold(batch.column("set_key").to_numpy())))
+
+    return sets.select("set_key", "shingles").mapInArrow(run, "set_key long, shingles array<long>")
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows sorted by ``key``, cut so that no group is divided."""
     rest: list[pa.RecordBatch] = []
@@ -394,8 +404,9 @@ def link_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     second = members.join(divided.select("bucket"), "bucket").select(F.explode(meets).alias("bucket"), "set_key", "part")
     second = _near_members(second.join(shingles.select("set_key", "size", "bitmap"), "set_key"), percent)
     second = stage_table(second, "near-sets")
-    second = second.join(_distinct_groups(second).select("bucket"), "bucket")
-    second = second.join(shingles.select("set_key", "shingles"), "set_key")
+    second = stage_table(second.join(_distinct_groups(second).select("bucket"), "bucket"), "near-sets")
+    # Most sets are in one part by now; their shingles aren't shuffled again.
+    second = second.join(_held(shingles, KeyFilter(second.select("set_key"))), "set_key")
     more = _links(second, percent).unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
     parts = connected_components(more)
 

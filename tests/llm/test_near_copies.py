@@ -27,6 +27,12 @@ def test_a_unique_text_survives_a_shared_id(spark):
     assert sorted(r.key for r in kept) == ["a", "c", "e", "f", "g", "h"]
 
 
+def test_sets_no_group_needs_are_left_out_before_a_shuffle(spark):
+    sets = spark.createDataFrame([(k, [k, k + 1]) for k in range(50)], "set_key long, shingles array<long>")
+    keys = jaccard_join.KeyFilter(sets.select("set_key").where("set_key % 10 = 3"))
+    assert sorted((r.set_key, r.shingles) for r in jaccard_join._held(sets, keys).collect()) == [(k, [k, k + 1]) for k in range(3, 50, 10)]
+
+
 def test_links_of_low_similarity(spark):
     words = _text(5, 300).split()
     rows = [(1, " ".join(words), ""), (2, " ".join(words[:130]), ""), (3, " ".join(words[:50]), "")]
