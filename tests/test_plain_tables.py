@@ -33,6 +33,20 @@ def test_plain_tables_need_no_parser_callbacks(monkeypatch):
     assert extract_tables(TABLE)[1][0]["rows"] == [["A & B c", "1.50"], ["Lee <3, Kim", ""]]
 
 
+def test_rows_of_bare_cells_are_read_in_one_step(monkeypatch):
+    # Made-up cells: values given apart, padding, and brackets inside an attribute.
+    row = '<tr><th data-stat="a"> x </th><td data-value=" 1.50" data-stat="b">1.5</td><td></td></tr>'
+    nested = '<tr><td title="a>b">y</td><td><b>2</b> z</td><td data-value="">3</td></tr>'
+    page = f'<table id="t"><tbody>{row * 2}{nested}</tbody></table>'
+    expected = [["x", " 1.50", ""]] * 2 + [["y", "2 z", ""]]
+    taken, bare = [], html_tables._bare_cells
+    monkeypatch.setattr(html_tables, "_bare_cells", lambda r: taken.append(bare(r)) or taken[-1])
+    assert extract_tables(page)[1][0]["rows"] == expected
+    assert taken == [*expected[:2], None]
+    monkeypatch.setattr(TableCollector, "_read_plain", lambda *_: None)
+    assert extract_tables(page)[1][0]["rows"] == expected
+
+
 def test_tables_of_many_pages_leave_in_small_batches():
     n = 100
     pages = pa.RecordBatch.from_pydict({"page_url": [f"u{i}" for i in range(n)], "fetch_id": list(range(n)), "html": [TABLE] * n})
