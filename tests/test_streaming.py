@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchup_analytics.plans.ingest import built_games
-from matchup_analytics.sources.pages import good_fetch
+from matchup_analytics.plans.reports import incremental_game_ingest_compaction
+from matchup_analytics.sources.pages import good_fetch, latest_page_copy
 from matchup_analytics.sources.tables import read_table
 from matchup_analytics.streaming.ingest import current_games, run_incremental_ingest
 from matchup_analytics.streaming.live_scores import current_scores, latest_scores, run_live_scores, snapshots
@@ -81,3 +82,13 @@ def test_fetches_in_a_folder_of_files_are_streamed(spark, small_dir):
         expected = latest_scores(snapshots(read_table(spark, small_dir, "game_pages")))
         found = rows(current_scores(spark, root), cols)
         assert found and found == rows(expected, cols)
+
+
+def test_picks_of_a_folder_of_files_are_compacted(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="fetch-folder-")
+    os.rename(split_fetches(small_dir, 3), os.path.join(folder, "game_pages.parquet"))
+    for name in ("season_pages", "team_codes"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    cols = ["fetch_id", "fetched_at"]
+    found = rows(incremental_game_ingest_compaction(spark, folder), ["game_url", *cols])
+    assert found and found == rows(latest_page_copy(read_table(spark, small_dir, "game_pages")), ["page_url", *cols])
