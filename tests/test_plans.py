@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from matchup_analytics.operators import strength
 from matchup_analytics.operators.reports import one_row_per_game
 from matchup_analytics.plans import features, ingest, inputs, predict, reports
+from matchup_analytics.sources.pages import latest_good_pages
+from matchup_analytics.sources.tables import read_table
 
 NO_PYTHON = [
     features.game_features, features.historical_win_pct, features.historical_scoring,
@@ -65,3 +67,15 @@ def test_tables_that_grow_with_the_games_are_not_broadcast(spark, small_dir):
         df.collect()
         text = plan_text(df)
         assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
+def test_pages_are_filtered_where_they_are_read(spark, small_dir, monkeypatch):
+    """Pages are far larger than their ids, so no join may shuffle or sort them, however many ids there are."""
+    pages = read_table(spark, small_dir, "game_pages")
+    monkeypatch.setattr("matchup_analytics.sources.pages.spread_pages", lambda found, scan: found)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_text(latest_good_pages(pages, wanted=pages.select("page_url")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert any("BroadcastHashJoin [fetch_id" in line for line in plan.splitlines()[:4])
