@@ -79,3 +79,13 @@ def test_pages_are_filtered_where_they_are_read(spark, small_dir, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert any("BroadcastHashJoin [fetch_id" in line for line in plan.splitlines()[:4])
+
+
+@pytest.mark.parametrize("query, table", [
+    (ingest.final_scores, "scoring"),
+])
+def test_pages_are_read_only_for_the_tables_a_query_uses(spark, small_dir, monkeypatch, query, table):
+    asked, parse = [], inputs.parse_pages
+    monkeypatch.setattr(inputs, "parse_pages", lambda pages, **options: asked.append(options) or parse(pages, **options))
+    query(spark, small_dir)
+    assert [t for options in asked for t in options["only_tables"] if table not in t] == [] and asked
