@@ -85,6 +85,7 @@ def test_pages_are_filtered_where_they_are_read(spark, small_dir, monkeypatch):
     (ingest.final_scores, "scoring"),
     (ingest.possession_share, "team_stats"),
     (ingest.schedule_coverage, "scoring"),
+    (reports.renamed_team_links, "scoring"),
 ])
 def test_pages_are_read_only_for_the_tables_a_query_uses(spark, small_dir, monkeypatch, query, table):
     asked, parse = [], inputs.parse_pages
