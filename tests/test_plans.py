@@ -83,6 +83,8 @@ def test_pages_are_filtered_where_they_are_read(spark, small_dir, monkeypatch):
 
 @pytest.mark.parametrize("query, table", [
     (ingest.final_scores, "scoring"),
+    (ingest.game_info, "game_info"),
+    (ingest.betting_lines, "game_info"),
     (ingest.possession_share, "team_stats"),
     (ingest.schedule_coverage, "scoring"),
     (reports.renamed_team_links, "scoring"),
