@@ -89,6 +89,7 @@ def test_pages_are_filtered_where_they_are_read(spark, small_dir, monkeypatch):
     (ingest.stat_values, "team_stats"),
     (ingest.team_stats, "team_stats"),
     (ingest.drive_summary, "drives"),
+    (ingest.drive_outcomes, "drives"),
     (ingest.schedule_coverage, "scoring"),
     (reports.renamed_team_links, "scoring"),
 ])
