@@ -91,6 +91,7 @@ def test_pages_are_filtered_where_they_are_read(spark, small_dir, monkeypatch):
     (ingest.drive_summary, "drives"),
     (ingest.drive_outcomes, "drives"),
     (ingest.schedule_coverage, "scoring"),
+    (ingest.rejected_games, "scoring"),
     (reports.renamed_team_links, "scoring"),
 ])
 def test_pages_are_read_only_for_the_tables_a_query_uses(spark, small_dir, monkeypatch, query, table):
