@@ -82,17 +82,10 @@ def test_pages_are_filtered_where_they_are_read(spark, small_dir, monkeypatch):
 
 
 @pytest.mark.parametrize("query, table", [
-    (ingest.final_scores, "scoring"),
-    (ingest.game_info, "game_info"),
-    (ingest.betting_lines, "game_info"),
-    (ingest.possession_share, "team_stats"),
-    (ingest.stat_values, "team_stats"),
-    (ingest.team_stats, "team_stats"),
-    (ingest.drive_summary, "drives"),
-    (ingest.drive_outcomes, "drives"),
-    (ingest.schedule_coverage, "scoring"),
-    (ingest.rejected_games, "scoring"),
-    (reports.renamed_team_links, "scoring"),
+    (ingest.final_scores, "scoring"), (ingest.game_info, "game_info"), (ingest.betting_lines, "game_info"),
+    (ingest.possession_share, "team_stats"), (ingest.stat_values, "team_stats"), (ingest.team_stats, "team_stats"),
+    (ingest.drive_summary, "drives"), (ingest.drive_outcomes, "drives"), (ingest.starter_appearances, "starters"),
+    (ingest.schedule_coverage, "scoring"), (ingest.rejected_games, "scoring"), (reports.renamed_team_links, "scoring"),
 ])
 def test_pages_are_read_only_for_the_tables_a_query_uses(spark, small_dir, monkeypatch, query, table):
     asked, parse = [], inputs.parse_pages
