@@ -94,7 +94,7 @@ def test_pages_are_read_only_for_the_tables_a_query_uses(spark, small_dir, monke
     assert [t for options in asked for t in options["only_tables"] if table not in t] == [] and asked
 
 
-@pytest.mark.parametrize("query", [ingest.game_records, ingest.final_scores])
+@pytest.mark.parametrize("query", [ingest.page_rows, ingest.game_records, ingest.final_scores])
 def test_cells_are_named_once_for_each_page(spark, small_dir, query):
     """Spark moves filters below the step that names cells, and those that need its result repeat it."""
     plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
