@@ -10,6 +10,7 @@ from matchup_analytics.operators.reports import one_row_per_game
 from matchup_analytics.plans import features, ingest, inputs, predict, reports
 from matchup_analytics.sources.pages import latest_good_pages
 from matchup_analytics.sources.tables import read_table
+from matchup_analytics.streaming import ingest as stream
 
 NO_PYTHON = [
     features.game_features, features.historical_win_pct, features.historical_scoring,
@@ -81,6 +82,20 @@ def test_pages_are_filtered_where_they_are_read(spark, small_dir, monkeypatch):
     assert any("BroadcastHashJoin [fetch_id" in line for line in plan.splitlines()[:4])
 
 
+def test_streamed_pages_are_filtered_where_they_are_read(spark, small_dir, monkeypatch, tmp_path):
+    """A batch of fetches is not shuffled or sorted by fetch either to find the newest copy of each page."""
+    read, parse = [], stream.parse_pages
+    monkeypatch.setattr(stream, "parse_pages", lambda pages, **options: read.append(pages) or parse(pages, **options))
+    monkeypatch.setattr(stream, "spread_pages", lambda found, scan: found, raising=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        stream.upsert_batch(spark, read_table(spark, small_dir, "game_pages"), 0, str(tmp_path), inputs.schedule(spark, small_dir))
+        plan = plan_text(read[0])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [fetch_id" in plan and "SortMergeJoin [fetch_id" not in plan
+
+
 @pytest.mark.parametrize("query, table", [
     (ingest.final_scores, "scoring"), (ingest.game_info, "game_info"), (ingest.betting_lines, "game_info"),
     (ingest.possession_share, "team_stats"), (ingest.stat_values, "team_stats"), (ingest.team_stats, "team_stats"),
