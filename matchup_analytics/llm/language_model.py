@@ -1,11 +1,11 @@
-"""Language-model scores from word counts and a causal self-attention network.
+"""Language-model scores from a small transformer over subword ids, and word counts.
 
 Every word has two subword ids, for its first and its last bytes.  The network
-reads the ids of the words before and predicts the class of the next word, a
-frequent beginning or a group of rare ones.  Within a class, words share its
+reads the ids of the words before and predicts the first id of the next word,
+as a distribution over all ids.  Words that begin with the same id share its
 probability by their counts over all training documents:
 
-    P(word | context) = base(word) * P(class | context) / base(class)
+    P(word | context) = P(id | context) * base(word) / base(id)
 
 The counts come from the whole corpus.  They are gathered by word and brought
 back to chunks of documents, so no task holds more than a chunk's words.  The
@@ -35,10 +35,11 @@ SAMPLE = 3000
 SAMPLE_CHARS = 4000
 PIECES = 4096
 PIECE_BYTES = 3
-CLASSES, OWN_CLASSES = 64, 48
+GROUP = 64  # ids in one group of the softmax
 #: Words scored at once, and words before them that each block can see at least.
 BLOCK = 16
 WIDTH = 16
+HIDDEN = 32
 END = 0  # piece of the text's end; its hash is that of no word
 START = 1
 SMOOTHING = 0.1
@@ -107,74 +108,130 @@ class Blocks:
 _CAUSAL = np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK
 
 
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """a @ b as a single product of two matrices, which is faster than one for each block."""
+    return (a.reshape(-1, a.shape[-1]) @ b).reshape(*a.shape[:-1], b.shape[-1])
+
+
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The sum over all places of the outer products of two arrays' last dimensions."""
     return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
 
 
+def _sums(a: np.ndarray) -> np.ndarray:
+    """Sums along the last dimension, as a product, which is faster than ``sum`` for short rows."""
+    return a @ np.ones(a.shape[-1], dtype=a.dtype)
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Probabilities along the last dimension, written over ``logits``."""
+    logits -= logits.max(axis=-1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= _sums(logits)[..., None]
+    return logits
+
+
+def _log_chosen(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log of one probability of each row."""
+    logits -= logits.max(axis=-1, keepdims=True)
+    found = logits[np.arange(len(logits)), chosen]
+    return found - np.log(_sums(np.exp(logits, out=logits)))
+
+
 @dataclass
 class Attention:
-    """One layer of causal self-attention over subword ids, with a softmax over classes."""
+    """One transformer layer over subword ids: causal self-attention, a feed-forward layer and a softmax over all ids.
+
+    The softmax has two levels: it gives the id's group, then the id among the
+    members of that group.  Ids of similar frequency share a group.
+    """
 
-    classes: np.ndarray  # piece -> class
+    ranks: np.ndarray  # id -> GROUP * its group + its place there
     weights: dict[str, np.ndarray]
 
     @classmethod
     def new(cls, piece_counts: np.ndarray) -> Attention:
-        order = np.argsort(-piece_counts, kind="stable")
-        classes = OWN_CLASSES + np.arange(PIECES) % (CLASSES - OWN_CLASSES)
-        classes[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
+        ranks = np.empty(PIECES, dtype=np.int64)
+        ranks[np.argsort(-piece_counts, kind="stable")] = np.arange(PIECES)
         rng = np.random.default_rng(11)
         shapes = {"first": (PIECES, WIDTH), "last": (PIECES, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH)}
-        shapes |= {"v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "distance": (3 * BLOCK,), "bias": (CLASSES,)}
+        shapes |= {"v": (WIDTH, WIDTH), "distance": (3 * BLOCK,), "up": (WIDTH, HIDDEN), "threshold": (HIDDEN,)}
+        shapes |= {"down": (HIDDEN, WIDTH), "groups": (WIDTH, PIECES // GROUP), "members": (PIECES, WIDTH)}
         weights = {k: (rng.normal(size=s) * 0.2).astype(np.float32) for k, s in shapes.items()}
-        return cls(classes, weights)
+        # Before any training, ids are about as likely as they are frequent.
+        counts = np.sort(piece_counts)[::-1] + SMOOTHING
+        weights["group_bias"] = np.log(counts.reshape(-1, GROUP).sum(axis=1) / counts.sum()).astype(np.float32)
+        weights["member_bias"] = np.log(counts / counts.mean()).astype(np.float32)
+        return cls(ranks, weights)
 
     def forward(self, first: np.ndarray, last: np.ndarray, visible: np.ndarray) -> dict[str, np.ndarray]:
-        """Probabilities ``p`` of all classes at each scored place, and what led to them."""
+        """The state ``y`` that predicts the id at each scored place, and what led to it."""
         w = self.weights
-        x = w["first"][first] + w["last"][last]
-        q, k, v = x[:, BLOCK:] @ w["q"], x @ w["k"], x @ w["v"]
+        x = w["first"].take(first, axis=0)
+        x += w["last"].take(last, axis=0)
+        own = x[:, BLOCK:]
+        q, k, v = _times(own, w["q"]), _times(x, w["k"]), _times(x, w["v"])
         distance = np.maximum(np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK), 0)
-        scores = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + w["distance"][distance]
-        scores = np.where(_CAUSAL & visible[:, None, :], scores, np.float32(-1e9))
-        scores -= scores.max(axis=-1, keepdims=True)
-        a = np.exp(scores)
-        a /= a.sum(axis=-1, keepdims=True)
-        h = a @ v + x[:, BLOCK:]
-        logits = h @ w["out"] + w["bias"]
-        logits -= logits.max(axis=-1, keepdims=True)
-        p = np.exp(logits)
-        total = p.sum(axis=-1, keepdims=True)
-        p /= total
-        return {"x": x, "q": q, "k": k, "v": v, "a": a, "h": h, "p": p, "logits": logits, "total": total, "distance": distance}
+        scores = q @ k.transpose(0, 2, 1)
+        scores *= np.float32(WIDTH**-0.5)
+        scores += np.where(_CAUSAL, w["distance"][distance], np.float32(-1e9))
+        scores += np.where(visible, np.float32(0), np.float32(-1e9))[:, None, :]
+        a = _softmax(scores)
+        h = a @ v + own
+        inner = np.maximum(_times(h, w["up"]) + w["threshold"], 0)
+        y = h + _times(inner, w["down"])
+        return {"x": x, "q": q, "k": k, "v": v, "a": a, "h": h, "inner": inner, "y": y, "distance": distance}
+
+    def _by_group(self, ranks: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Members of each group that occurs, and the places of its ids in ``ranks``."""
+        groups = (ranks // GROUP).astype(np.int16)  # short integers are sorted in linear time
+        order = np.argsort(groups, kind="stable")
+        ends = np.cumsum(np.bincount(groups, minlength=PIECES // GROUP))
+        for group, (start, end) in enumerate(zip([0, *ends], ends)):
+            if end > start:
+                yield slice(group * GROUP, (group + 1) * GROUP), order[start:end]
 
     def gradients(self, first: np.ndarray, last: np.ndarray, visible: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean loss; a target of -1 isn't scored."""
         w, f = self.weights, self.forward(first, last, visible)
-        scored = target >= 0
-        d = f["p"]
-        d[~scored] = 0
-        n, place = np.nonzero(scored)
-        d[n, place, target[n, place]] -= 1
-        d /= np.float32(max(len(n), 1))
-        g = {"out": _products(f["h"], d), "bias": d.sum(axis=(0, 1))}
-        dh = d @ w["out"].T
+        scored = np.flatnonzero(target.ravel() >= 0)
+        ranks = self.ranks[target.ravel()[scored]]
+        y = f["y"].reshape(-1, WIDTH)[scored]
+        share = np.float32(1 / max(len(scored), 1))
+        d = _softmax(y @ w["groups"] + w["group_bias"])
+        d[np.arange(len(d)), ranks // GROUP] -= 1
+        d *= share
+        g = {"groups": y.T @ d, "group_bias": d.sum(axis=0)}
+        g |= {name: np.zeros_like(w[name]) for name in ("members", "member_bias")}
+        dscored = d @ w["groups"].T
+        for members, places in self._by_group(ranks):
+            own = y.take(places, axis=0)
+            d = _softmax(own @ w["members"][members].T + w["member_bias"][members])
+            d[np.arange(len(d)), ranks[places] % GROUP] -= 1
+            d *= share
+            g["members"][members], g["member_bias"][members] = d.T @ own, d.sum(axis=0)
+            dscored[places] += d @ w["members"][members]
+        dy = np.zeros_like(f["y"])
+        dy.reshape(-1, WIDTH)[scored] = dscored
+        dinner = _times(dy, w["down"].T) * (f["inner"] > 0)
+        g |= {"down": _products(f["inner"], dy), "up": _products(f["h"], dinner), "threshold": dinner.sum(axis=(0, 1))}
+        dh = dy + _times(dinner, w["up"].T)
         da, dv = dh @ f["v"].transpose(0, 2, 1), f["a"].transpose(0, 2, 1) @ dh
-        ds = f["a"] * (da - (da * f["a"]).sum(axis=-1, keepdims=True))
+        da -= _sums(da * f["a"])[..., None]
+        ds = np.multiply(da, f["a"], out=da)
         g["distance"] = np.bincount(f["distance"].ravel(), weights=ds.sum(axis=0).ravel(), minlength=3 * BLOCK)
-        ds /= np.float32(WIDTH**0.5)
+        ds *= np.float32(WIDTH**-0.5)
         dq, dk = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"]
         x, own = f["x"], f["x"][:, BLOCK:]
         g |= {"q": _products(own, dq), "k": _products(x, dk), "v": _products(x, dv)}
-        dx = dk @ w["k"].T + dv @ w["v"].T
-        dx[:, BLOCK:] += dq @ w["q"].T + dh
+        dx = _times(dk, w["k"].T) + _times(dv, w["v"].T)
+        dx[:, BLOCK:] += _times(dq, w["q"].T) + dh
         for name, ids in (("first", first), ("last", last)):
-            ids = ids.astype(np.int16).ravel()  # short integers are sorted in linear time
+            ids = ids.astype(np.int16).ravel()
             order = np.argsort(ids, kind="stable")
             starts = np.flatnonzero(np.diff(ids[order], prepend=-1))
             g[name] = np.zeros_like(w[name])
-            g[name][ids[order[starts]]] = np.add.reduceat(dx.reshape(-1, WIDTH)[order], starts)
+            g[name][ids[order[starts]]] = np.add.reduceat(dx.reshape(-1, WIDTH).take(order, axis=0), starts)
         return g
 
     def train(self, texts: Texts, steps: int | None = None, batch: int = 128, rate: float = 0.02) -> int:
@@ -182,7 +239,7 @@ class Attention:
         tokens = Tokens.of(texts)
         blocks = Blocks.of(tokens)
         target = np.full(len(blocks.first) * BLOCK, -1)
-        target[blocks.place] = self.classes[tokens.first]
+        target[blocks.place] = tokens.first
         target = target.reshape(-1, BLOCK)
         rng = np.random.default_rng(5)
         if steps is None:
@@ -197,23 +254,31 @@ class Attention:
             for name, g in self.gradients(blocks.first[own], blocks.last[own], blocks.visible[own], target[own]).items():
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
-                unbiased = mean[name] / (1 - 0.9**step), square[name] / (1 - 0.99**step)
-                self.weights[name] -= (now * unbiased[0] / (np.sqrt(unbiased[1]) + 1e-8)).astype(np.float32)
+                change = np.sqrt(square[name] * np.float32(1 / (1 - 0.99**step)))
+                change += np.float32(1e-8)
+                np.divide(mean[name], change, out=change)
+                change *= np.float32(now / (1 - 0.9**step))
+                self.weights[name] -= change
         return len(target)
 
-    def class_scores(self, tokens: Tokens) -> np.ndarray:
-        """log10 P(class | context) of each token."""
-        blocks = Blocks.of(tokens)
-        target = np.zeros(len(blocks.first) * BLOCK, dtype=np.int64)
-        target[blocks.place] = self.classes[tokens.first]
-        target = target.reshape(-1, BLOCK)
-        scores = np.zeros(target.shape, dtype=np.float32)
-        for i in range(0, len(target), 256):
-            part = slice(i, i + 256)
-            found = self.forward(blocks.first[part], blocks.last[part], blocks.visible[part])
-            logits = np.take_along_axis(found["logits"], target[part][..., None], -1)
-            scores[part] = (logits - np.log(found["total"]))[..., 0]
-        return scores.ravel()[blocks.place] / np.log(10)
+    def id_scores(self, tokens: Tokens) -> np.ndarray:
+        """log10 P(first subword id | context) of each token."""
+        w, blocks = self.weights, Blocks.of(tokens)
+        scores = np.zeros(len(tokens.first), dtype=np.float32)
+        ranks = self.ranks[tokens.first]
+        states = np.empty((len(blocks.first) * BLOCK, WIDTH), dtype=np.float32)
+        for i in range(0, len(blocks.first), 512):
+            part = slice(i, i + 512)
+            found = self.forward(blocks.first[part], blocks.last[part], blocks.visible[part])["y"]
+            states[i * BLOCK : (i + len(found)) * BLOCK] = found.reshape(-1, WIDTH)
+        states = states[blocks.place]
+        for i in range(0, len(states), 8192):
+            part = slice(i, i + 8192)
+            scores[part] = _log_chosen(states[part] @ w["groups"] + w["group_bias"], ranks[part] // GROUP)
+        for members, places in self._by_group(ranks):
+            logits = states[places] @ w["members"][members].T + w["member_bias"][members]
+            scores[places] += _log_chosen(logits, ranks[places] % GROUP)
+        return scores / np.log(10)
 
 
 def _chunked(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
@@ -254,7 +319,7 @@ def _train_on_all(network: Attention, docs: DataFrame) -> None:
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Attention(shared.value.classes, {k: v.copy() for k, v in shared.value.weights.items()})
+        own = Attention(shared.value.ranks, {k: v.copy() for k, v in shared.value.weights.items()})
         blocks = 0
         for batch in batches:
             for part in slices(batch):
@@ -309,12 +374,12 @@ def score_documents(docs: DataFrame, folds: int = 10, held_out: int = 0) -> Data
         network.train(texts_of(pa.array(texts, pa.string()), lower=True), steps=500)
     _train_on_all(network, learned)
     floor = total + SMOOTHING * (distinct + 1)
-    # A class weighs as much as its words and one unknown word, so that their probabilities add up to its own.
-    classes = np.bincount(network.classes, weights=pieces + SMOOTHING * words, minlength=CLASSES) + SMOOTHING
-    shared = docs.sparkSession.sparkContext.broadcast((network, np.log10(classes / floor)))
+    # An id weighs as much as its words and one unknown word, so that their probabilities add up to its own.
+    id_base = np.log10((pieces + SMOOTHING * (words + 1)) / floor)
+    shared = docs.sparkSession.sparkContext.broadcast((network, id_base))
 
     def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        network, class_base = shared.value
+        network, id_base = shared.value
         words = counts["word"].to_numpy().view(np.uint64)
         order = np.argsort(words)
         words, totals = words[order], counts["total"].to_numpy()[order]
@@ -324,7 +389,7 @@ def score_documents(docs: DataFrame, folds: int = 10, held_out: int = 0) -> Data
                 tokens = Tokens.of(texts_of(part.column("text"), lower=True))
                 c = totals[np.searchsorted(words, tokens.hashes)]
                 base = np.log10((c + SMOOTHING) / floor)
-                context = network.class_scores(tokens) - class_base[network.classes[tokens.first]]
+                context = network.id_scores(tokens) - id_base[tokens.first]
                 starts, sizes = tokens.offsets[:-1], np.diff(tokens.offsets)
                 sums = [np.add.reduceat(x, starts) for x in (base, base + context)]
                 found = np.add.reduceat((c > 0).astype(np.int64), starts)

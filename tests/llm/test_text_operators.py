@@ -170,6 +170,35 @@ def test_network_learns_from_every_text(spark, monkeypatch):
         assert rows[i].held_out or changed[tokens.first[:-1]].all()
 
 
+def test_network_predicts_subword_ids():
+    network = language_model.Attention.new(np.arange(language_model.PIECES) % 97.0)
+    tokens = language_model.Tokens.of(texts_of(pa.array(["the old tower sings on"]), lower=True))
+    total = 0
+    for piece in range(language_model.PIECES):
+        tokens.first[-1] = piece
+        total += 10.0 ** network.id_scores(tokens)[-1]
+    assert total == pytest.approx(1, abs=1e-4)
+
+
+def test_network_gradients():
+    network = language_model.Attention.new(np.arange(language_model.PIECES) % 97.0)
+    network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
+    tokens = language_model.Tokens.of(texts_of(pa.array([" ".join(WORDS), "rain falls"]), lower=True))
+    blocks = language_model.Blocks.of(tokens)
+    target = np.full(blocks.first[:, language_model.BLOCK :].shape, -1)
+    target.ravel()[blocks.place] = tokens.first
+    found = network.gradients(blocks.first, blocks.last, blocks.visible, target)
+    assert set(found) == set(network.weights)
+    for name, weight in network.weights.items():
+        at = np.unravel_index(np.argmax(np.abs(found[name])), weight.shape)
+        losses = []
+        for step in (2e-3, -4e-3):
+            weight[at] += step
+            losses.append(-network.id_scores(tokens).mean() * np.log(10))
+        assert (losses[0] - losses[1]) / 4e-3 == pytest.approx(found[name][at], rel=0.02), name
+        weight[at] += 2e-3
+
+
 def test_urls(spark):
     urls = ["https://A.org/x?q", "http://m.example.org/es/1", None, "no scheme", "http://a.net/é", "http://a.com/de/1", "http://b.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
