@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from matchup_analytics.plans import ingest
 from matchup_analytics.plans.ingest import run_build_games
 
 
@@ -53,3 +54,11 @@ def test_week_runs_stay_apart_and_add_up(spark, small_dir, tmp_path):
         single |= rows(spark, run_build_games(spark, small_dir, out, 2021, 2022, week, week)["games"])
     assert single == both
     assert rows(spark, seasons["games"]) == before
+
+
+def test_reasons_come_from_the_pages_as_first_read(spark, small_dir, tmp_path, monkeypatch):
+    rejected = {(r["game_url"], r["season"]): r["reason"] for r in ingest.rejected_games(spark, small_dir).collect()}
+    assert rejected
+    monkeypatch.setattr(ingest, "pick_page_copies", None)  # chooses and reads the pages once more
+    outcomes = rows(spark, run_build_games(spark, small_dir, str(tmp_path))["outcomes"])
+    assert {k: r["reason"] for k, r in outcomes.items() if r["reason"]} == rejected
