@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from matchup_analytics.plans import ingest
+from matchup_analytics.plans import ingest, inputs
 from matchup_analytics.plans.ingest import run_build_games
+from matchup_analytics.plans.reports import run_game_history
 
 
 def rows(spark, path):
@@ -62,3 +63,11 @@ def test_reasons_come_from_the_pages_as_first_read(spark, small_dir, tmp_path, m
     monkeypatch.setattr(ingest, "pick_page_copies", None)  # chooses and reads the pages once more
     outcomes = rows(spark, run_build_games(spark, small_dir, str(tmp_path))["outcomes"])
     assert {k: r["reason"] for k, r in outcomes.items() if r["reason"]} == rejected
+
+
+def test_history_parses_pages_of_scheduled_games_only(spark, small_dir, tmp_path, monkeypatch):
+    parsed, parse = [], inputs.parse_pages
+    monkeypatch.setattr(inputs, "parse_pages", lambda pages, **options: parsed.append(pages) or parse(pages, **options))
+    run_game_history(spark, small_dir, str(tmp_path))
+    scheduled = inputs.schedule(spark, small_dir).select(F.col("game_url").alias("page_url"))
+    assert len(parsed) == 1 and parsed[0].join(scheduled, "page_url", "left_anti").count() == 0
