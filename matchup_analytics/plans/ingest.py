rejected_games: choose page copies and compute the schedule once

Symptom: rejected_games read the box-score pages six times and parsed the season pages twice.
Evidence: Over ten times sf0.1, 119,174 rows were read, 16 MB were shuffled and 289 CPU seconds a GB were used; the plan had three equal choices of the newest copy and two parses of the season pages.
Fix: Both sides of the join use the same schedule with the same columns, and every choice of copies leaves out fetches without a URL at the same place, so Spark reuses one shuffle for each.
Effect: at 1 GB of input CPU 651 -> 507 s, shuffle 0.17 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 4.15 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 239 -> 139 MB; at 6 GB of input CPU 2479 -> 2255 s, shuffle 0.35 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 41.29 -> 24.78 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 300 -> 146 MB; with hot keys, at 1 GB of input CPU 633 -> 643 s, shuffle 0.17 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 4.15 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 239 -> 139 MB.

@@ -174,7 +174,11 @@ def rejected_from(schedule: DataFrame, pages: DataFrame, built: DataFrame) -> Da
     ``pages`` has page_url and has_tables of the chosen copies.
     """
     pages = pages.select(F.col("page_url").alias("game_url"), "has_tables")
-    missing = schedule.select("game_url", "season").join(built.select("game_url"), "game_url", "left_anti")
+    # A game has its season from the schedule.  With the same columns on both sides, a
+    # schedule that isn't stored is computed once.
+    games, built = (df.select("game_url", "season").alias(name) for df, name in ((schedule, "games"), (built, "built")))
+    is_built = (F.col("games.game_url") == F.col("built.game_url")) & F.col("games.season").eqNullSafe(F.col("built.season"))
+    missing = games.join(built, is_built, "left_anti")
     reason = (
         F.when(F.col("has_tables").isNull(), F.lit("no page"))
         .when(~F.col("has_tables"), F.lit("no tables"))
@@ -245,22 +249,24 @@ def read_games(spark: SparkSession, path: str) -> DataFrame:
 
 
 def built_games(spark: SparkSession, data_dir: str, tables=box_scores.TABLE_IDS,
-                schedule: DataFrame | None = None) -> DataFrame:
+                schedule: DataFrame | None = None, stored: bool = True) -> DataFrame:
     """Game rows of the ingest as a lazy plan (nothing written).
 
     Only columns from ``tables`` are filled.  Which games have a row doesn't
     depend on them, as a page without any of them is read whole.  With a stored
-    ``schedule``, pages of other games aren't parsed.
+    ``schedule``, pages of other games aren't parsed; one that isn't ``stored``
+    would be computed again for that.
     """
     if schedule is None:
         return build_games_from(inputs.schedule(spark, data_dir), inputs.fitted_pages(spark, data_dir, tables))
-    wanted = schedule.select(F.col("game_url").alias("page_url"))
-    return build_games_from(schedule, inputs.fitted_pages(spark, data_dir, tables, wanted=wanted))
+    wanted = schedule.select(F.col("game_url").alias("page_url")) if stored else None
+    return build_games_from(schedule, inputs.fitted_pages(spark, data_dir, tables, wanted=wanted, with_url=not stored))
 
 
 def rejected_games(spark: SparkSession, data_dir: str) -> DataFrame:
     sched = inputs.schedule(spark, data_dir)
-    return rejected_from(sched, pick_page_copies(read_table(spark, data_dir, "game_pages")), built_games(spark, data_dir, ["scoring"]))
+    built = built_games(spark, data_dir, ["scoring"], schedule=sched, stored=False)
+    return rejected_from(sched, pick_page_copies(read_table(spark, data_dir, "game_pages")), built)
 
 
 # ---------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import box_scores
 from ..operators.history import with_ordered_row_key
@@ -29,12 +30,16 @@ def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_pages(spark: SparkSession, data_dir: str, tables=box_scores.TABLE_IDS,
-                 whole_if_none: bool = True, wanted: DataFrame | None = None) -> DataFrame:
+                 whole_if_none: bool = True, wanted: DataFrame | None = None,
+                 with_url: bool = False) -> DataFrame:
     """Fitted tables of the chosen copies, reading only ``tables``, by default
     those game records use (plus every table of a page where none of those
     survives, unless ``whole_if_none`` is False).  With ``wanted(page_url)``,
-    only these pages are read."""
-    pages = latest_good_pages(read_table(spark, data_dir, "game_pages"), wanted)
+    only these pages are read; ``with_url`` leaves out fetches without a URL."""
+    game_pages = read_table(spark, data_dir, "game_pages")
+    if with_url:
+        game_pages = game_pages.where(F.col("page_url").isNotNull())
+    pages = latest_good_pages(game_pages, wanted)
     return box_scores.fit_tables(parse_pages(pages, only_tables=tables, whole_if_none=whole_if_none))
 
 

@@ -57,17 +57,21 @@ def _pick_latest(candidates: DataFrame, extra_aggs=()) -> DataFrame:
     )
 
 
+def _good_copies(game_pages: DataFrame) -> DataFrame:
+    """The narrow columns of the fetches that ``good_fetch`` keeps."""
+    return game_pages.select(
+        "page_url", "fetched_at", "fetch_id", "http_status",
+        F.col("html").isNotNull().alias("has_html"),
+    ).where((F.col("http_status") == 200) & F.col("has_html"))
+
+
 def latest_good_pages(game_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The chosen copy of every page URL, or of those in ``wanted(page_url)``, with its body.
 
     One row per page_url that has a status-200 fetch with a body.
     Columns: page_url, fetch_id, fetched_at, html.
     """
-    narrow = game_pages.select(
-        "page_url", "fetched_at", "fetch_id", "http_status",
-        F.col("html").isNotNull().alias("has_html"),
-    ).where((F.col("http_status") == 200) & F.col("has_html"))
-    picks = _pick_latest(narrow)
+    picks = _pick_latest(_good_copies(game_pages))
     if wanted is not None:
         picks = picks.join(wanted, "page_url", "left_semi")
     bodies = good_fetch(game_pages).select("fetch_id", "page_url", "fetched_at", "html")
@@ -77,12 +81,11 @@ def latest_good_pages(game_pages: DataFrame, wanted: DataFrame | None = None) ->
 def latest_page_copy(game_pages: DataFrame) -> DataFrame:
     """Per box-score URL: the chosen fetch, how often the URL was fetched, and
     whether the chosen body has any table element."""
-    narrow = game_pages.select(
-        "page_url", "fetch_id", "fetched_at", "http_status",
-        F.col("html").isNotNull().alias("has_html"),
-    )
-    counts = narrow.groupBy("page_url").agg(F.count(F.lit(1)).alias("fetches"))
-    picks = _pick_latest(narrow.where((F.col("http_status") == 200) & F.col("has_html")))
+    # The joins drop fetches without a URL.  Leaving them out here gives every use of
+    # the choice one plan, so Spark makes it once.
+    with_url = game_pages.where(F.col("page_url").isNotNull())
+    counts = with_url.groupBy("page_url").agg(F.count(F.lit(1)).alias("fetches"))
+    picks = _pick_latest(_good_copies(with_url))
     chosen = picks.select(
         "page_url",
         F.col("pick.fetch_id").alias("fetch_id"),

@@ -65,6 +65,13 @@ def test_reasons_come_from_the_pages_as_first_read(spark, small_dir, tmp_path, m
     assert {k: r["reason"] for k, r in outcomes.items() if r["reason"]} == rejected
 
 
+def test_a_built_game_without_a_season_is_not_rejected(spark):
+    schedule = spark.createDataFrame([("a", None), ("b", None), ("c", 2020), ("d", 2020)], "game_url string, season int")
+    pages = spark.createDataFrame([("a", True), ("b", True), ("c", True), (None, True)], "page_url string, has_tables boolean")
+    rejected = ingest.rejected_from(schedule, pages, schedule.where("game_url in ('a', 'c')"))
+    assert {tuple(r) for r in rejected.collect()} == {("b", None, "no valid table"), ("d", 2020, "no page")}
+
+
 def test_history_parses_pages_of_scheduled_games_only(spark, small_dir, tmp_path, monkeypatch):
     parsed, parse = [], inputs.parse_pages
     monkeypatch.setattr(inputs, "parse_pages", lambda pages, **options: parsed.append(pages) or parse(pages, **options))

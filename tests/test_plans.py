@@ -114,3 +114,11 @@ def test_cells_are_named_once_for_each_page(spark, small_dir, query):
     """Spark moves filters below the step that names cells, and those that need its result repeat it."""
     plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("map_from_arrays") == 1
+
+
+def test_rejected_games_chooses_copies_and_reads_the_schedule_once(spark, small_dir):
+    df = ingest.rejected_games(spark, small_dir)
+    df.collect()
+    plan = plan_text(df).split("== Initial Plan ==")[0]
+    assert plan.count("MapInArrow") == 2  # season pages and box-score pages
+    assert plan.count("partial_max(struct(fetched_at") == 2
