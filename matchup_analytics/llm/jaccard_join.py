@@ -268,6 +268,23 @@ def _distinct_groups(members: DataFrame) -> DataFrame:
     return groups.select("bucket", "members")
 
 
+def _merged_groups(members: DataFrame) -> DataFrame:
+    """bucket, set_key and part, with groups that largely overlap made one.
+
+    Near-copies meet in many groups with nearly the same members, and each group
+    needs its members' shingles.  Groups with the same smallest member are merged
+    where that takes no more comparisons than they take apart.  No pair is lost.
+    """
+    groups = members.groupBy("bucket").agg(F.min("set_key").alias("lead"), F.count("*").alias("n"))
+    led = members.join(groups.select("bucket", "lead"), "bucket")
+    merged = led.select("lead", "set_key", "part").distinct()
+    apart = groups.groupBy("lead").agg(F.sum(F.col("n") * F.col("n")).alias("pairs"))
+    sizes = merged.groupBy("lead").agg(F.count("*").alias("n")).join(apart, "lead")
+    leads = sizes.where((F.col("n") <= GROUP_SIZE) & (F.col("n") * F.col("n") <= F.col("pairs"))).select("lead")
+    merged = merged.join(leads, "lead").select(F.col("lead").alias("bucket"), "set_key", "part")
+    return merged.unionByName(led.join(leads, "lead", "left_anti").select("bucket", "set_key", "part"))
+
+
 def _postings(sets: DataFrame, buckets: KeyFilter) -> DataFrame:
     """bucket, set_key and part for each first shingle that may be in ``buckets``."""
 
@@ -402,6 +419,7 @@ def link_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     mine = F.pmod(F.xxhash64("set_key"), shares.cast("long")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), shares - 1), lambda k: F.xxhash64("bucket", F.least(mine, k), F.greatest(mine, k)))
     second = members.join(divided.select("bucket"), "bucket").select(F.explode(meets).alias("bucket"), "set_key", "part")
+    second = stage_table(_merged_groups(stage_table(second, "open-groups")), "open-groups")
     second = _near_members(second.join(shingles.select("set_key", "size", "bitmap"), "set_key"), percent)
     second = stage_table(second, "near-sets")
     second = stage_table(second.join(_distinct_groups(second).select("bucket"), "bucket"), "near-sets")

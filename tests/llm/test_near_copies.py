@@ -33,6 +33,16 @@ def test_sets_no_group_needs_are_left_out_before_a_shuffle(spark):
     assert sorted((r.set_key, r.shingles) for r in jaccard_join._held(sets, keys).collect()) == [(k, [k, k + 1]) for k in range(3, 50, 10)]
 
 
+def test_overlapping_groups_send_each_set_once_and_keep_all_pairs(spark):
+    groups = {100 + k: set(range(12)) - {k} for k in range(1, 12)}  # nearly the same members
+    groups |= {200 + k: {50, 50 + k} for k in range(1, 9)}  # strangers that meet one set each
+    rows = [(bucket, k, k) for bucket, members in groups.items() for k in members]
+    found = {}
+    for r in jaccard_join._merged_groups(spark.createDataFrame(rows, "bucket long, set_key long, part long")).collect():
+        found.setdefault(r.bucket, []).append(r.set_key)
+    assert sorted(map(sorted, found.values())) == [list(range(12)), *([50, 50 + k] for k in range(1, 9))]
+
+
 def test_links_of_low_similarity(spark):
     words = _text(5, 300).split()
     rows = [(1, " ".join(words), ""), (2, " ".join(words[:130]), ""), (3, " ".join(words[:50]), "")]
